@@ -253,3 +253,31 @@ def write_report(spark: SparkSession, folder: str) -> DataFrame:
         for name in ("prepared_a", "prepared_b")
     ]
     return counts.unionByName(prepared[0]).unionByName(prepared[1])
+
+
+# Sheets of the per-letter workbooks, in order.
+WORKBOOK_SHEETS = {"matches": "Matches", "only_a": "Only in A", "only_b": "Only in B",
+                   "differences": "Differences"}
+WORKBOOK_COLUMNS = ["match_status", "voucher_code", "tax_id", "entry_id", "record_id",
+                    "diff_columns", "amount_A", "amount_B"]
+
+
+def write_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """One workbook per voucher letter (A, B, C, Z or 'none') with the four report sheets.
+
+    Returns the manifest read back from the written files' plan: workbook, sheet
+    and its number of data rows.
+    """
+    from tallyspark.sources.workbook_writer import write_workbooks as write_books
+
+    tagged = tagged_sections(reconciliation(spark, folder)).withColumnRenamed(
+        "customer_tax_id", "tax_id")
+    last = F.substring(F.col("voucher_code"), -1, 1)
+    group = F.when(last.isin("A", "B", "C", "Z"), last).otherwise(F.lit("none"))
+    tagged = tagged.withColumn("__book", group)
+    path = output_dir(spark, "write_workbooks", folder)
+    manifest = write_books(
+        tagged, "__book", SECTION, ["voucher_code", "tax_id", "entry_id", "record_id"],
+        WORKBOOK_COLUMNS, WORKBOOK_SHEETS, f"{path}/books", f"{path}/parts",
+        highlight=["differences"])
+    return write_dataset(manifest, f"{path}/manifest")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -63,10 +65,47 @@ SESSION_SETTINGS = {
 }
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Jobs that parse files run Python inside tasks.  Unless the package is already
+    installed on the workers, it is zipped once per Spark context into the shared
+    folder and registered with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tallyspark_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    files = []
+    for root, _, names in os.walk(package):
+        for name in sorted(names):
+            if name.endswith(".py") or name.endswith(".sql"):
+                full = os.path.join(root, name)
+                files.append(full)
+                with open(full, "rb") as fh:
+                    digest.update(full.encode("utf-8") + fh.read())
+    folder = f"{shared_dir(spark)}/{_OUTPUT_ROOT}/_code"
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, f"tallyspark-{digest.hexdigest()[:12]}.zip")
+    if not os.path.exists(target):
+        partial = target + f".{os.getpid()}.part"
+        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as zf:
+            base = os.path.dirname(package)
+            for full in files:
+                zf.write(full, os.path.relpath(full, base))
+        os.replace(partial, target)
+    sc.addPyFile(target)
+    sc._tallyspark_shipped = True
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``SESSION_SETTINGS`` to the session and make sure checkpoints can be written."""
+    """Apply ``SESSION_SETTINGS``, make sure checkpoints can be written and ship the code."""
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     shared_dir(spark)
+    ship_package(spark)
     return spark
