@@ -6,10 +6,13 @@ key compares the ID form of tax and identity numbers, and an approximate key
 accepts texts where one contains the other.
 
 Exact keys give a many-to-many match: each A row pairs with every B row of equal
-key.  It is planned as an inner join plus two anti joins against the other side's
-distinct keys rather than one full outer join, because Spark's adaptive execution
-can split a skewed key of an inner or anti join across tasks but not of a full
-outer join.  Distinct keys are pre-aggregated on the map side before the shuffle.
+key, planned as one full outer join on the canonical keys, so each side is read
+and standardised once and shuffled once.  Each side carries a presence flag, and
+the views filter on those flags, which lets Catalyst turn the join into an inner
+or anti join (and broadcast a small side) when only some rows are wanted.  Rows
+that must not match (blank keys with ``match_blank_keys=False``) get a unique
+key that cannot occur on the other side, so they spread over all tasks instead
+of gathering on one null key.
 
 One approximate key switches the whole match to one-to-one: walking A in order,
 each row takes the first free B row, in B order, among its candidates (see
@@ -38,6 +41,19 @@ from tallyspark.operators.containment import containment_pairs
 STATUS = "match_status"
 BOTH, LEFT, RIGHT = "both", "left_only", "right_only"
 _FLAG = "__differs__"
+IN_A, IN_B = "__in_a", "__in_b"
+
+
+def _both_present() -> Column:
+    return F.col(IN_A).isNotNull() & F.col(IN_B).isNotNull()
+
+
+def _only_a() -> Column:
+    return F.col(IN_A).isNotNull() & F.col(IN_B).isNull()
+
+
+def _only_b() -> Column:
+    return F.col(IN_A).isNull() & F.col(IN_B).isNotNull()
 
 
 @dataclass(frozen=True)
@@ -87,22 +103,31 @@ class Reconciliation:
 
     @property
     def rows_with_flags(self) -> DataFrame:
+        """All rows with the per-column difference flags (``__differs__<column>``)."""
         return self._rows
 
+    def pairs_with_flags(self) -> DataFrame:
+        """Matched pairs with their difference flags."""
+        return self._rows.filter(_both_present())
+
     @property
     def rows(self) -> DataFrame:
-        flags = [c for c in self._rows.columns if c.startswith(_FLAG)]
-        return self._rows.drop(*flags)
+        internal = [c for c in self._rows.columns if c.startswith(_FLAG) or c in (IN_A, IN_B)]
+        return self._rows.drop(*internal)
+
+    def _public(self, df: DataFrame) -> DataFrame:
+        internal = [c for c in df.columns if c.startswith(_FLAG) or c in (IN_A, IN_B)]
+        return df.drop(*internal)
 
     def matches(self) -> DataFrame:
         """Pairs present on both sides, whether or not their values differ."""
-        return self.rows.filter(F.col(STATUS) == BOTH)
+        return self._public(self._rows.filter(_both_present()))
 
     def only_a(self) -> DataFrame:
-        return self.rows.filter(F.col(STATUS) == LEFT)
+        return self._public(self._rows.filter(_only_a()))
 
     def only_b(self) -> DataFrame:
-        return self.rows.filter(F.col(STATUS) == RIGHT)
+        return self._public(self._rows.filter(_only_b()))
 
     def differences(self, extra: Sequence[str] = ()) -> DataFrame:
         """One row per pair with any difference.
@@ -111,7 +136,7 @@ class Reconciliation:
         compared column, ``<name>_A`` and ``<name>_B`` as stored, filled only
         where that column differs in the row.
         """
-        pairs = self._rows.filter((F.col(STATUS) == BOTH) & (F.col("diff_columns") != ""))
+        pairs = self._rows.filter(_both_present() & (F.col("diff_columns") != ""))
         cols = [F.col(quoted(k)) for k in self.keys] + [F.col(quoted(c)) for c in extra]
         cols.append(F.col("diff_columns"))
         for name in self.compares:
@@ -123,7 +148,7 @@ class Reconciliation:
 
     def difference_counts(self) -> DataFrame:
         """One row per compared column: how many pairs differ in it."""
-        pairs = self._rows.filter(F.col(STATUS) == BOTH)
+        pairs = self._rows.filter(_both_present())
         if not self.compares:
             return pairs.sparkSession.createDataFrame([], "column_name string, pairs long")
         aggs = [F.count_if(F.col(quoted(_FLAG + n))).alias(f"c{i}") for i, n in enumerate(self.compares)]
@@ -168,16 +193,18 @@ def _diff_flag(df: DataFrame, out: str, a_col: str, b_col: str, cmp: ComparePair
     return add_values_differ(df, out, F.col(quoted(a_col)), F.col(quoted(b_col)))
 
 
-def _add_differences(matches: DataFrame, compares: Sequence[ComparePair],
+def _add_differences(rows: DataFrame, compares: Sequence[ComparePair],
                      value_columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """Difference flags and ``diff_columns`` for pairs; null for one-sided rows."""
     names = []
     for cmp in compares:
         a_col, b_col = value_columns[cmp.a]
-        matches = _diff_flag(matches, _FLAG + cmp.a, a_col, b_col, cmp)
+        rows = _diff_flag(rows, _FLAG + cmp.a, a_col, b_col, cmp)
+        rows = rows.withColumn(_FLAG + cmp.a, F.when(_both_present(), F.col(quoted(_FLAG + cmp.a))))
         names.append(cmp.a)
     listed = [F.when(F.col(quoted(_FLAG + n)), F.lit(n)) for n in names]
     diff = F.concat_ws(", ", *listed) if listed else F.lit("")
-    return matches.withColumn("diff_columns", diff)
+    return rows.withColumn("diff_columns", F.when(_both_present(), diff))
 
 
 def reconcile(
@@ -264,48 +291,54 @@ def reconcile(
         a_side = add_canonical(a_side, kp.a, F.col(quoted(kp.a)), kp.id_mode)
         b_side = add_canonical(b_side, kp.a, F.col(quoted(kp.a)), kp.id_mode)
 
-    if match_blank_keys:
-        a_join, b_join = a_side, b_side
-    else:
-        filled = reduce(lambda x, y: x & y, [F.col(quoted(k)) != "" for k in key_names])
-        a_join, b_join = a_side.filter(filled), b_side.filter(filled)
+    a_side = a_side.withColumn(IN_A, F.lit(True))
+    b_side = b_side.withColumn(IN_B, F.lit(True))
+    if not match_blank_keys:
+        a_side = _unmatchable_blanks(a_side, key_names, "a")
+        b_side = _unmatchable_blanks(b_side, key_names, "b")
+    rows = a_side.join(b_side, key_names, "full_outer")
+    if not match_blank_keys:
+        for k in key_names:
+            rows = rows.withColumn(
+                k, F.when(F.col(quoted(k)).startswith(_UNMATCHABLE), F.lit("")).otherwise(
+                    F.col(quoted(k))))
+    rows = _add_differences(rows, compares, value_columns)
+    return _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
+                   value_columns)
 
-    matches = a_join.join(b_join, key_names, "inner")
-    b_keys = b_join.select(*key_names).distinct()
-    a_keys = a_join.select(*key_names).distinct()
-    only_a = a_side.join(b_keys, key_names, "left_anti")
-    only_b = b_side.join(a_keys, key_names, "left_anti")
 
-    matches = _add_differences(matches, compares, value_columns)
-    return _assemble(matches, only_a, only_b, keys, a_names, b_names, a_raw, b_raw, b_keep,
-                     compare_names, value_columns)
+# Prefix of the keys given to rows that must not match; real canonical keys never
+# start with this control character.
+_UNMATCHABLE = "\u0000unmatchable:"
+
+
+def _unmatchable_blanks(side: DataFrame, key_names: list[str], tag: str) -> DataFrame:
+    """Give rows with a blank key part a unique key, so they find no partner."""
+    blank = reduce(lambda x, y: x | y, [F.col(quoted(k)) == "" for k in key_names])
+    unique = F.concat(F.lit(_UNMATCHABLE + tag), F.monotonically_increasing_id().cast("string"),
+                      F.lit(":"), F.spark_partition_id().cast("string"))
+    for k in key_names:
+        side = side.withColumn(k, F.when(blank, unique).otherwise(F.col(quoted(k))))
+    return side
 
 
-def _assemble(matches, only_a, only_b, keys, a_names, b_names, a_raw, b_raw, b_keep,
-              compare_names, value_columns) -> Reconciliation:
+def _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
+            value_columns) -> Reconciliation:
     key_names = [k.a for k in keys]
+    status = (F.when(_both_present(), F.lit(BOTH)).when(F.col(IN_A).isNotNull(), F.lit(LEFT))
+              .otherwise(F.lit(RIGHT)))
+    rows = rows.withColumn(STATUS, status)
     order = [STATUS]
     for k in key_names:
         order.append(k)
         if k in b_keep:
             order.append(b_keep[k])
-    order += [v for v in a_names.values()]
+    order += list(a_names.values())
     order += [a_raw[k] for k in key_names if k in a_raw]
-    order += [v for v in b_names.values()]
+    order += list(b_names.values())
     order += [b_raw[k] for k in key_names if k in b_raw]
     flags = [_FLAG + n for n in compare_names]
-    parts = [
-        matches.withColumn(STATUS, F.lit(BOTH)),
-        only_a.withColumn(STATUS, F.lit(LEFT)),
-        only_b.withColumn(STATUS, F.lit(RIGHT)),
-    ]
-    rows = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
-    if "diff_columns" not in rows.columns:
-        rows = rows.withColumn("diff_columns", F.lit(None).cast("string"))
-    for f in flags:
-        if f not in rows.columns:
-            rows = rows.withColumn(f, F.lit(None).cast("boolean"))
-    rows = rows.select(*[F.col(quoted(c)) for c in order + ["diff_columns"] + flags])
+    rows = rows.select(*[F.col(quoted(c)) for c in order + ["diff_columns"] + flags + [IN_A, IN_B]])
     return Reconciliation(rows, key_names, compare_names, value_columns)
 
 
@@ -317,13 +350,12 @@ def _reconcile_approximate(a, b_al, keys, compares, a_names, b_names, a_raw, b_r
     key_names = [k.a for k in keys]
     a_cols, b_cols = list(a.columns), list(b_al.columns)
 
-    def with_id(df: DataFrame, given: str | None) -> tuple[DataFrame, str]:
-        if given:
-            return df.withColumn("__rid", F.col(quoted(given))), "__rid"
-        return df.withColumn("__rid", F.monotonically_increasing_id()).checkpoint(eager=True), "__rid"
+    def with_id(df: DataFrame, given: str | None) -> DataFrame:
+        rid = F.col(quoted(given)) if given else F.monotonically_increasing_id()
+        return df.withColumn("__rid", rid)
 
-    a_in, _ = with_id(a, a_id)
-    b_in, _ = with_id(b_al, b_id)
+    a_in = with_id(a, a_id)
+    b_in = with_id(b_al, b_id)
     a_side = a_in.select(
         *[F.col(quoted(c)).alias(a_names.get(c, c)) for c in a_cols], "__rid",
         F.struct(*[F.col(quoted(c)) for c in a_order], F.col("__rid")).alias("__ord"),
@@ -349,6 +381,10 @@ def _reconcile_approximate(a, b_al, keys, compares, a_names, b_names, a_raw, b_r
         else:
             a_side = add_canonical(a_side, kp.a, F.col(quoted(kp.a)), kp.id_mode)
             b_side = add_canonical(b_side, kp.a, F.col(quoted(kp.a)), kp.id_mode)
+    # The sides feed the candidate search, the assignment and the final rows; a
+    # reliable checkpoint computes their keys once and fixes generated row ids.
+    a_side = a_side.checkpoint(eager=True)
+    b_side = b_side.checkpoint(eager=True)
 
     exact = [k.a for k in keys if not k.approximate]
     fuzzy = [k.a for k in keys if k.approximate]
@@ -388,18 +424,20 @@ def _reconcile_approximate(a, b_al, keys, compares, a_names, b_names, a_raw, b_r
         F.col("__ord").alias("ob"), F.col("__rid").alias("b_id"))
     pairs = first_free_assignment(a_rows, b_rows, edges, max_rounds=max_rounds)
 
-    b_payload = b_side.drop(*key_names).withColumnRenamed("__rid", "__rid_b").drop("__ord")
-    matches = (
-        a_side.drop("__ord")
-        .join(pairs.withColumnRenamed("a_id", "__rid"), "__rid")
-        .join(b_payload, F.col("b_id") == F.col("__rid_b"))
-        .drop("b_id", "__rid_b", "__rid")
+    b_keys_tmp = {k: f"__bkey{i}" for i, k in enumerate(key_names)}
+    a_rows = (
+        a_side.drop("__ord").withColumn(IN_A, F.lit(True))
+        .join(pairs.withColumnRenamed("a_id", "__rid"), "__rid", "left")
+        .drop("__rid")
     )
-    only_a = a_side.join(pairs.select(F.col("a_id").alias("__rid")), "__rid", "left_anti").drop(
-        "__rid", "__ord")
-    only_b = b_side.join(pairs.select(F.col("b_id").alias("__rid")), "__rid", "left_anti").drop(
-        "__rid", "__ord")
-    matches = _add_differences(matches, compares, value_columns)
+    b_rows = b_side.drop("__ord").withColumn(IN_B, F.lit(True))
+    for k, tmp in b_keys_tmp.items():
+        b_rows = b_rows.withColumnRenamed(k, tmp)
+    rows = a_rows.join(b_rows, F.col("b_id") == F.col("__rid"), "full_outer").drop("b_id", "__rid")
+    for k, tmp in b_keys_tmp.items():
+        rows = rows.withColumn(k, F.when(F.col(IN_A).isNotNull(), F.col(quoted(k))).otherwise(
+            F.col(tmp))).drop(tmp)
+    rows = _add_differences(rows, compares, value_columns)
     compare_names = [c.a for c in compares]
-    return _assemble(matches, only_a, only_b, keys, a_names, b_names, a_raw, b_raw, b_keep,
-                     compare_names, value_columns)
+    return _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
+                   value_columns)

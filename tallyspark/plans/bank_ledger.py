@@ -95,7 +95,7 @@ def reconcile_bank_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def diff_on_key(spark: SparkSession, folder: str) -> DataFrame:
     """Approximately matched pairs with their raw references and whether those differ."""
     r = bank_ledger_reconciliation(spark, folder, compare_key=True)
-    return r.rows_with_flags.filter(F.col(STATUS) == BOTH).select(
+    return r.pairs_with_flags().select(
         "line_id", "entry_id", "reference_A", "reference_B",
         F.col("__differs__reference").alias("differs"))
 

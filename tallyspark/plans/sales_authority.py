@@ -121,7 +121,7 @@ def reconcile_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def diff_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per matched pair: the sales amount, the register total and whether they differ."""
     r = reconciliation(spark, folder)
-    return r.rows_with_flags.filter(F.col(STATUS) == BOTH).select(
+    return r.pairs_with_flags().select(
         "entry_id", "record_id", F.col("amount_A").alias("amount"),
         F.col("amount_B").alias("total"), F.col("__differs__amount").alias("differs"),
     )
@@ -152,7 +152,7 @@ def diff_relaxed(spark: SparkSession, folder: str) -> DataFrame:
         [ComparePair("customer_tax_id", "counterpart_tax_id", id_mode=True),
          ComparePair("customer_name", "counterpart_name", approximate=True)],
     )
-    return r.rows_with_flags.filter(F.col(STATUS) == BOTH).select(
+    return r.pairs_with_flags().select(
         "entry_id", "record_id",
         F.col("__differs__customer_tax_id").alias("tax_id_differs"),
         F.col("__differs__customer_name").alias("name_differs"),
