@@ -10,6 +10,7 @@ from tallyspark.operators.formulas import Formula, Step, add_formulas
 from tallyspark.operators.profile import convert_types, detect_types, type_profile
 from tallyspark.operators.rules import Rule, filter_rows
 from tallyspark.sources.tables import read_table
+from tallyspark.plans.reference_sql import standardized
 
 # User overrides applied on top of the detected types.
 TYPE_OVERRIDES = {"type_code": "str", "counterpart_tax_id": "str"}
@@ -51,3 +52,16 @@ def filter_greater(spark: SparkSession, folder: str) -> DataFrame:
     df = register(spark, folder).select("record_id", "total")
     kept = filter_rows(df, [Rule("total", "greater", 100000)], types={"total": "float"})
     return add_number(kept, "total_value", "total")
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+REGISTER_TOTALS_ABOVE_100000_SQL = (
+    "SELECT record_id, total, t_num AS total_value FROM ("
+    + standardized("SELECT record_id, total FROM tax_authority_records", "total", "t")
+    + ") WHERE t_num > 100000")
+REGISTER_CHECK_AND_SHARE_SQL = (
+    "SELECT record_id, chk + 0.0 AS \"check\", CASE WHEN t_num <> 0 THEN chk / t_num + 0.0 END AS share "
+    "FROM (SELECT *, ((t_num - net_amount) - vat_amount) * 100 AS chk FROM ("
+    + standardized("SELECT record_id, total, net_amount, vat_amount FROM tax_authority_records",
+                   "total", "t") + "))")

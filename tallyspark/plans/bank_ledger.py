@@ -16,6 +16,7 @@ from tallyspark.operators.containment import containment_pairs
 from tallyspark.operators.reconcile import BOTH, LEFT, RIGHT, STATUS, ComparePair, KeyPair, reconcile
 from tallyspark.operators.rules import Rule, Transform, filter_rows
 from tallyspark.operators.updates import Update, apply_updates
+from tallyspark.plans.reference_sql import contains_pair, standardized, strip
 from tallyspark.plans.sales_authority import tagged_sections
 from tallyspark.session import output_dir
 from tallyspark.sources.sections import SECTION, read_section, write_sections
@@ -161,3 +162,48 @@ def filter_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger entries that carry a counterparty tax ID (an empty text counts)."""
     df = ledger(spark, folder).select("entry_id", "counterparty_tax_id")
     return filter_rows(df, [Rule("counterparty_tax_id", "not_null")])
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+BANK_DEBIT_LINES_SQL = "SELECT line_id, kind FROM bank_statement WHERE kind = 'DEBITO'"
+BANK_SMALL_AMOUNTS_SQL = (
+    "SELECT line_id, amount FROM bank_statement WHERE amount < 100 AND NOT isnan(amount)")
+BANK_TRANSFER_RECEIVED_SQL = (
+    "SELECT line_id, description FROM bank_statement "
+    "WHERE regexp_matches(description, 'transf\\.? recib', 'i')")
+BANK_ANY_RULE_SQL = (
+    "SELECT line_id, kind, amount, reference FROM bank_statement "
+    "WHERE kind = 'DEBITO' OR amount > 50000 OR reference IS NULL")
+LEDGER_SMALL_AMOUNTS_SQL = (
+    "SELECT entry_id, amount FROM ledger_entries WHERE amount BETWEEN -1000 AND 1000")
+LEDGER_WITH_COUNTERPARTY_SQL = (
+    "SELECT entry_id, counterparty_tax_id FROM ledger_entries WHERE counterparty_tax_id IS NOT NULL")
+BANK_AMOUNTS_UPDATED_SQL = (
+    "WITH s1 AS (SELECT line_id, currency, CASE WHEN kind = 'DEBITO' THEN amount * -1 + 0.0 "
+    "ELSE amount END AS amount FROM bank_statement), "
+    "s2 AS (SELECT line_id, CASE WHEN currency = 'USD' THEN amount * 1050 + 0.0 ELSE amount END "
+    "AS amount FROM s1) SELECT line_id, amount FROM s2")
+LEDGER_FILTERED_TRANSFORMED_SQL = (
+    "WITH kept AS (SELECT entry_id, CAST(amount AS DOUBLE) AS amount FROM ledger_entries "
+    "WHERE amount < 0 OR amount > 1000), "
+    "r1 AS (SELECT entry_id, CASE WHEN amount < 0 THEN amount * -1 + 0.0 ELSE amount END AS amount "
+    "FROM kept) SELECT entry_id, CASE WHEN amount > 1000 THEN amount / 1000 + 0.0 ELSE amount END "
+    "AS amount FROM r1")
+REFERENCE_PAIRS_SQL = (
+    "WITH a AS (" + standardized("SELECT line_id, reference FROM bank_statement", "reference", "r") + "), "
+    "b AS (" + standardized("SELECT entry_id, reference FROM ledger_entries", "reference", "r") + ") "
+    "SELECT a.line_id, b.entry_id, a.r_key AS reference FROM a JOIN b ON a.r_key = b.r_key "
+    "WHERE a.r_key <> ''")
+REFERENCES_WITHOUT_PARTNER_SQL = (
+    "WITH a AS (" + standardized("SELECT line_id, reference FROM bank_statement", "reference", "r") + "), "
+    "b AS (" + standardized("SELECT entry_id, reference FROM ledger_entries", "reference", "r") + ") "
+    "SELECT 'only_a' AS side, line_id AS row_id, reference FROM a "
+    "WHERE r_key = '' OR r_key NOT IN (SELECT r_key FROM b) "
+    "UNION ALL SELECT 'only_b', entry_id, reference FROM b "
+    "WHERE r_key = '' OR r_key NOT IN (SELECT r_key FROM a)")
+CONTAINED_REFERENCES_SQL = (
+    "WITH a AS (SELECT DISTINCT " + strip("reference") + " AS a_key FROM bank_statement "
+    "WHERE reference IS NOT NULL), b AS (SELECT DISTINCT " + strip("reference") + " AS b_key "
+    "FROM ledger_entries WHERE reference IS NOT NULL) "
+    "SELECT a_key, b_key FROM a, b WHERE " + contains_pair("a_key", "b_key"))

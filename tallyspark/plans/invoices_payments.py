@@ -18,6 +18,7 @@ from tallyspark.operators.align import align_columns
 from tallyspark.operators.formulas import Formula, Step, add_formulas
 from tallyspark.operators.reconcile import BOTH, LEFT, RIGHT, STATUS, ComparePair, KeyPair, reconcile
 from tallyspark.operators.rules import Rule, filter_rows, relative_day
+from tallyspark.plans.reference_sql import standardized
 from tallyspark.plans.sales_authority import tagged_sections
 from tallyspark.session import output_dir
 from tallyspark.sources.sections import SECTION, read_section, write_sections
@@ -173,3 +174,27 @@ def align_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     """Payments renamed to the invoice table's column names."""
     return align_payment_columns(spark, folder).select(
         "payment_id", "supplier_tax_id", "invoice_code", "paid_on", "amount", "method")
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+PAYMENT_REFERENCE_KEYS_SQL = (
+    "SELECT payment_id, payment_ref, k_key AS key_text FROM ("
+    + standardized("SELECT payment_id, payment_ref FROM supplier_payments", "payment_ref", "k") + ")")
+INVOICES_DUE_AFTER_JUNE_2026_SQL = (
+    "SELECT invoice_id, due_date FROM ("
+    + standardized("SELECT invoice_id, due_date FROM purchase_invoices", "due_date", "d")
+    + ") WHERE d_mom > TIMESTAMP '2026-06-30 00:00:00'")
+INVOICES_NOT_OPEN_SQL = (
+    "SELECT invoice_id, status FROM purchase_invoices WHERE status IS DISTINCT FROM 'open'")
+PAYMENTS_AFTER_LAST_MONTH_SQL = (
+    "SELECT payment_id, paid_on FROM supplier_payments WHERE paid_on > TIMESTAMP '2026-02-01 00:00:00'")
+INVOICE_CODE_OUTER_MATCH_SQL = (
+    "WITH a AS (" + standardized("SELECT invoice_id, invoice_code, amount FROM purchase_invoices",
+                                 "invoice_code", "k") + "), "
+    "b AS (" + standardized("SELECT payment_id, payment_ref, amount FROM supplier_payments",
+                            "payment_ref", "k") + ") "
+    "SELECT CASE WHEN a.invoice_id IS NOT NULL AND b.payment_id IS NOT NULL THEN 'both' "
+    "WHEN a.invoice_id IS NOT NULL THEN 'left_only' ELSE 'right_only' END AS match_status, "
+    "coalesce(a.k_key, b.k_key) AS invoice_code, a.invoice_id, b.payment_id, "
+    "a.amount AS amount_A, b.amount AS amount_B FROM a FULL OUTER JOIN b ON a.k_key = b.k_key")

@@ -11,6 +11,7 @@ from tallyspark.operators.rules import Rule, filter_rows
 from tallyspark.session import output_dir
 from tallyspark.sources.sections import SECTION, read_section, write_sections
 from tallyspark.sources.tables import read_table
+from tallyspark.plans.reference_sql import standardized
 
 
 def registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +63,12 @@ def reconcile_sellers_registry(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("string").alias("legal_name"), F.lit(False).alias("matched"))
     cols = ["seller_code", "entry_id", "registry_id", "tax_id", "legal_name", "matched"]
     return matched.select(*cols).unionByName(alone.select(*cols))
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+REGISTRY_ID_FORMS_SQL = (
+    "SELECT registry_id, tax_id, t_id AS id_text FROM ("
+    + standardized("SELECT registry_id, tax_id FROM taxpayer_registry", "tax_id", "t") + ")")
+REGISTRY_NAMES_ENDING_SA_SQL = (
+    "SELECT registry_id, legal_name FROM taxpayer_registry WHERE ends_with(legal_name, 'S.A.')")

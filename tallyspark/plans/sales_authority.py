@@ -281,3 +281,34 @@ def write_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         WORKBOOK_COLUMNS, WORKBOOK_SHEETS, f"{path}/books", f"{path}/parts",
         highlight=["differences"])
     return write_dataset(manifest, f"{path}/manifest")
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+def _sales_register_pairs_sql() -> str:
+    from tallyspark.plans.reference_sql import standardized, values_differ, voucher_code
+
+    a = standardized(standardized(standardized(voucher_code("SELECT * FROM sales_register"),
+                                               "voucher_code", "v"), "customer_tax_id", "t"),
+                     "amount", "m")
+    b = standardized(standardized(standardized("SELECT * FROM tax_authority_records",
+                                               "voucher_code", "v"), "counterpart_tax_id", "t"),
+                     "total", "m")
+    return (
+        f"WITH a AS ({a}), b AS ({b}), j AS (SELECT a.entry_id, b.record_id, a.amount, b.total, "
+        f"coalesce(a.v_key, b.v_key) AS voucher_code, coalesce(a.t_id, b.t_id) AS tax_id, "
+        f"a.entry_id IS NOT NULL AS in_a, b.record_id IS NOT NULL AS in_b, "
+        f"{values_differ('a.m', 'b.m')} AS differs "
+        f"FROM a FULL OUTER JOIN b ON a.v_key = b.v_key AND a.t_id = b.t_id) "
+    )
+
+
+SALES_REGISTER_MATCH_SQL = _sales_register_pairs_sql() + (
+    "SELECT CASE WHEN in_a AND in_b THEN 'both' WHEN in_a THEN 'left_only' ELSE 'right_only' END "
+    "AS match_status, voucher_code, tax_id, entry_id, record_id, "
+    "CASE WHEN in_a AND in_b THEN CASE WHEN differs THEN 'amount' ELSE '' END END AS diff_columns FROM j")
+SALES_REGISTER_COUNTS_SQL = _sales_register_pairs_sql() + (
+    "SELECT count_if(in_a AND in_b) AS matches, count_if(in_a AND NOT in_b) AS only_a, "
+    "count_if(in_b AND NOT in_a) AS only_b, count_if(in_a AND in_b AND differs) AS differences FROM j")
+SALES_REGISTER_AMOUNT_TEST_SQL = _sales_register_pairs_sql() + (
+    "SELECT entry_id, record_id, amount, total, differs FROM j WHERE in_a AND in_b")

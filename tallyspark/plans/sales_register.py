@@ -18,6 +18,8 @@ from tallyspark.operators.profile import numeric_columns as numeric_column_profi
 from tallyspark.operators.rules import Rule, filter_rows, rule_flags
 from tallyspark.operators.updates import Update, apply_updates
 from tallyspark.operators.vouchers import add_voucher_code, add_voucher_letter, voucher_problems
+from tallyspark.plans.reference_sql import standardized
+from tallyspark.plans.reference_sql import voucher_code as sql_voucher_code
 from tallyspark.plans.sales_authority import sales_with_codes
 from tallyspark.session import output_dir
 from tallyspark.sources.sections import write_dataset
@@ -149,3 +151,39 @@ def filter_sales_by_name_amount(spark: SparkSession, folder: str) -> DataFrame:
     rules = [Rule("customer_name", "contains", "ález"), Rule("amount_value", "greater", 10000)]
     kept = filter_rows(df, rules, "AND")
     return write_dataset(kept, output_dir(spark, "filter_sales_by_name_amount", folder))
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+SALES_AMOUNT_NUMBERS_SQL = (
+    "SELECT entry_id, amount, a_num AS amount_value FROM ("
+    + standardized("SELECT entry_id, amount FROM sales_register", "amount", "a") + ")")
+SALES_ISSUE_DAYS_SQL = (
+    "SELECT entry_id, issue_date, d_day AS issue_day FROM ("
+    + standardized("SELECT entry_id, issue_date FROM sales_register", "issue_date", "d") + ")")
+SALES_VOUCHER_LETTERS_SQL = (
+    "SELECT entry_id, voucher_type, letter FROM ("
+    + sql_voucher_code("SELECT entry_id, voucher_type, point_of_sale, voucher_number FROM sales_register")
+    + ")")
+SALES_VOUCHER_CODES_SQL = (
+    "SELECT entry_id, voucher_code FROM ("
+    + sql_voucher_code("SELECT entry_id, voucher_type, point_of_sale, voucher_number FROM sales_register")
+    + ")")
+SALES_ISSUED_BEFORE_JUNE_2025_SQL = (
+    "SELECT entry_id, issue_date FROM ("
+    + standardized("SELECT entry_id, issue_date FROM sales_register", "issue_date", "d")
+    + ") WHERE d_mom < TIMESTAMP '2025-06-01 00:00:00'")
+SALES_2026_PESOS_ABOVE_5000_SQL = (
+    "SELECT entry_id, issue_date, currency, amount FROM ("
+    + standardized(standardized("SELECT entry_id, issue_date, currency, amount FROM sales_register",
+                                "issue_date", "d"), "amount", "a")
+    + ") WHERE d_mom > TIMESTAMP '2025-12-31 00:00:00' AND currency = 'ARS' AND a_num > 5000")
+SALES_SELLER_K_SQL = (
+    "SELECT entry_id, seller_code FROM sales_register WHERE starts_with(seller_code, 'K')")
+SALES_WITHOUT_TAX_ID_SQL = (
+    "SELECT entry_id, loaded_at FROM sales_register WHERE customer_tax_id IS NULL")
+SALES_EXPORT_ROWS_SQL = (
+    "SELECT entry_id, voucher_code, customer_tax_id, currency, amount, amount_value FROM ("
+    "SELECT *, CASE WHEN currency = 'USD' THEN a_num * 1050 + 0.0 ELSE a_num END AS amount_value FROM ("
+    + standardized(sql_voucher_code("SELECT * FROM sales_register"), "amount", "a")
+    + ")) WHERE customer_tax_id IS NOT NULL AND amount_value > 100000")
