@@ -1,8 +1,9 @@
 """Mixed-format date text to days and moments, reading the day first.
 
-The text is rewritten into one fixed layout by a chain of regular-expression
-replacements and then parsed once.  Each step reads the previous one once, so
-the expression stays small however often Spark's optimizer copies it.
+A text has a date shape when it matches one of the layouts below; its digit
+groups are then extracted once, and the day is built from them, null when it
+does not exist.  Callers that use the result more than once should stage the
+shape as its own column (see ``staged``), since the day reads it several times.
 """
 
 from __future__ import annotations
@@ -14,50 +15,45 @@ from tallyspark.functions.text import strip_ws
 
 # Optional time after the date: ' ' or 'T', H:mm, optional :ss and fraction.
 _TIME = r"(?:[ T]([01]?[0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9])(?:\.([0-9]+))?)?)?$"
-_MARK = "\u0001"
 # Year first: yyyy-M-d or yyyy/M/d, the two separators alike.
 YEAR_FIRST = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})" + _TIME
-# Day first (d/M/yyyy or d-M-yyyy) when the middle field is a month.
-DAY_FIRST = r"^([0-9]{1,2})([-/])(0?[1-9]|1[0-2])\2([0-9]{4})" + _TIME
-# Month first when the middle field exceeds 12 and so cannot be a month.
-MONTH_FIRST = r"^([0-9]{1,2})([-/])(1[3-9]|[2-9][0-9])\2([0-9]{4})" + _TIME
-# The fixed layout the rewrites produce.
-LAYOUT = "yyyy-M-d H:m:s.SSSSSS"
+# Day first: d/M/yyyy or d-M-yyyy; month first when the middle field exceeds 12.
+DAY_FIRST = r"^([0-9]{1,2})([-/])([0-9]{1,2})\2([0-9]{4})" + _TIME
 
 
-def canonical_moment_text(s: Column) -> Column:
-    """'yyyy-M-d H:m:s.ffffff' for a stripped date text with a date shape, else null.
+def date_shape_of_stripped(s: Column) -> Column:
+    """Digit groups of a stripped date text, or null when it has no date shape.
 
-    Blank, 'nan' and 'none' have no date shape.  Whether the day exists is left
-    to the parser.
+    The array starts with '1' for year first or '0' for day first, followed by
+    the three date fields and any hour, minute, second and fraction.
     """
-    c = F.regexp_replace(s, YEAR_FIRST, _MARK + "$1-$3-$4 $5:$6:$7.$8")
-    c = F.regexp_replace(c, DAY_FIRST, _MARK + "$4-$3-$1 $5:$6:$7.$8")
-    c = F.regexp_replace(c, MONTH_FIRST, _MARK + "$4-$1-$3 $5:$6:$7.$8")
-    c = F.regexp_replace(c, r" ::\.$", " 0:0:0.0")
-    c = F.regexp_replace(c, r":\.$", ":0.0")
-    c = F.regexp_replace(c, r"\.$", ".0")
-    c = F.regexp_replace(c, r"(\.[0-9]{6})[0-9]+$", "$1")
-    return F.nullif(F.regexp_extract(c, "^" + _MARK + "(.+)$", 1), F.lit(""))
-
-
-def day_of_canonical(text: Column) -> Column:
-    """The day of a ``canonical_moment_text`` value; null when the day does not exist."""
-    return F.try_to_date(text, LAYOUT)
-
-
-def moment_of_canonical(text: Column) -> Column:
-    """The moment (timestamp without time zone) of a ``canonical_moment_text`` value."""
-    day = F.try_to_date(text, LAYOUT)
-    clock = F.regexp_extract(text, r" ([0-9]+):([0-9]+):([0-9]+\.[0-9]+)$", 0)
-    parts = F.split(F.trim(clock), "[:]")
-    offset = F.make_dt_interval(
-        F.lit(0),
-        F.try_element_at(parts, F.lit(1)).try_cast("int"),
-        F.try_element_at(parts, F.lit(2)).try_cast("int"),
-        F.try_element_at(parts, F.lit(3)).try_cast("decimal(18,6)"),
-    )
-    return day.cast("timestamp_ntz") + offset
+    first = F.substring(s, 1, 1)
+    maybe = (first >= "0") & (first <= "9") & ((F.instr(s, "/") > 0) | (F.instr(s, "-") > 0))
+    year_first = s.rlike(r"^[0-9]{4}[-/]")
+    matched = F.when(year_first, s.rlike(YEAR_FIRST)).otherwise(s.rlike(DAY_FIRST))
+    marker = F.when(year_first, F.lit("1")).otherwise(F.lit("0"))
+    parts = F.regexp_extract_all(s, F.lit("[0-9]+"), F.lit(0))
+    return F.when(maybe & matched, F.concat(F.array(marker), parts))
+
+
+def moment_of_shape(shape: Column) -> Column:
+    """Timestamp (no time zone) from ``date_shape_of_stripped``; null if impossible."""
+
+    def part(i: int) -> Column:
+        return F.try_element_at(shape, F.lit(i + 1)).try_cast("int")
+
+    year_first = F.try_element_at(shape, F.lit(1)) == "1"
+    first, second, third = part(1), part(2), part(3)
+    year = F.when(year_first, first).otherwise(third)
+    month = F.when(year_first, second).when(second > 12, first).otherwise(second)
+    day = F.when(year_first, third).when(second > 12, second).otherwise(first)
+    hour = F.coalesce(part(4), F.lit(0))
+    minute = F.coalesce(part(5), F.lit(0))
+    sec = F.coalesce(part(6), F.lit(0))
+    frac = F.substring(F.concat(F.try_element_at(shape, F.lit(8)), F.lit("000000")), 1, 6)
+    secs = (sec + F.coalesce(frac.try_cast("int"), F.lit(0)) / F.lit(1000000)).cast("decimal(16,6)")
+    return F.when(shape.isNotNull(),
+                  F.try_make_timestamp_ntz(year, month, day, hour, minute, secs))
 
 
 def to_moment(c: Column) -> Column:
@@ -65,9 +61,9 @@ def to_moment(c: Column) -> Column:
 
     Midnight when no time is written; null when the text does not read as a date.
     """
-    return moment_of_canonical(canonical_moment_text(strip_ws(c.cast("string"))))
+    return moment_of_shape(date_shape_of_stripped(strip_ws(c.cast("string"))))
 
 
 def to_day(c: Column) -> Column:
     """Calendar day of a date text, ignoring any time; null when not a date."""
-    return day_of_canonical(canonical_moment_text(strip_ws(c.cast("string"))))
+    return to_moment(c).cast("date")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyspark.functions.text import is_digits
+
 
 def canonical_number(num_text: Column, trimmed: Column, digits: int = 15) -> Column:
     """Plain text of a number given its decimal text (see ``number_text``).
@@ -39,7 +41,7 @@ def key_text_of_parts(s: Column, num_text: Column, day: Column, digits: int = 15
     """
     return (
         F.when(s.isNull(), F.lit(""))
-        .when(s.rlike("^[0-9]+$"), F.regexp_replace(s, "^0+(?=[0-9])", ""))
+        .when(is_digits(s), F.coalesce(F.nullif(F.ltrim(s, F.lit("0")), F.lit("")), F.lit("0")))
         .when(num_text.isNotNull(), canonical_number(num_text, s, digits))
         .when(day.isNotNull(), F.date_format(day, "yyyy-MM-dd"))
         .otherwise(s)
@@ -56,7 +58,7 @@ def id_text_of_parts(s: Column, num_text: Column, day: Column, digits: int = 15)
     packed = F.translate(s, "- ", "")
     return (
         F.when(s.isNull(), F.lit(""))
-        .when(packed.rlike("^[0-9]+$"), packed)
+        .when(is_digits(packed), packed)
         .when(day.isNotNull(), F.date_format(day, "yyyy-MM-dd"))
         .when(num_text.isNotNull(), key_text_of_parts(s, num_text, day, digits))
         .otherwise(s)

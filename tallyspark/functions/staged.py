@@ -16,7 +16,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.dates import canonical_moment_text, day_of_canonical, moment_of_canonical
+from tallyspark.functions.dates import date_shape_of_stripped, moment_of_shape
 from tallyspark.functions.keys import id_text_of_parts, key_text_of_parts
 from tallyspark.functions.numbers import number_text_of_stripped
 from tallyspark.functions.text import strip_ws
@@ -47,7 +47,7 @@ def fenced(df: DataFrame, out: str, value: Column, drop=()) -> DataFrame:
 
 
 class _Parts:
-    """Stripped text, number text and canonical date text of one input, as helper columns."""
+    """Stripped text, number text and date shape of one input, as helper columns."""
 
     def __init__(self, df: DataFrame, src: str | Column, need_number=True, need_day=True):
         self.s, self.n, self.t = _tmp("s"), _tmp("n"), _tmp("t")
@@ -57,7 +57,7 @@ class _Parts:
         if need_number:
             cols[self.n] = number_text_of_stripped(s)
         if need_day:
-            cols[self.t] = canonical_moment_text(s)
+            cols[self.t] = date_shape_of_stripped(s)
         self.df = df.withColumns(cols) if cols else df
         self.helpers = [self.s] + ([self.n] if need_number else []) + (
             [self.t] if need_day else []
@@ -73,11 +73,11 @@ class _Parts:
 
     @property
     def moment(self) -> Column:
-        return moment_of_canonical(F.col(self.t))
+        return moment_of_shape(F.col(self.t))
 
     @property
     def day(self) -> Column:
-        return day_of_canonical(F.col(self.t))
+        return moment_of_shape(F.col(self.t)).cast("date")
 
 
 def add_number(df: DataFrame, out: str, src: str | Column) -> DataFrame:

@@ -11,12 +11,22 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 WS_CLASS = (
     r"[\t\n\x0B\f\r \x1C-\x1F\u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 )
-_EDGE_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
+# The same characters as a plain set, for trimming without a regular expression.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(c: Column) -> Column:
     """Remove white space (tabs and no-break spaces included) at both ends."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(WS_CHARS))
+
+
+def is_digits(s: Column) -> Column:
+    """True for a non-empty text of ASCII digits only (no regular expression)."""
+    return (F.length(s) > 0) & (F.translate(s, "0123456789", "") == "")
 
 
 def as_text(c: Column, data_type=None) -> Column:
