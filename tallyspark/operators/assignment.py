@@ -27,6 +27,8 @@ edges left, the job fails instead of returning a partial assignment.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,9 @@ from tallyspark.operators.ordering import ordinal_within_group
 from tallyspark.session import ensure_checkpoint_dir
 
 
+log = logging.getLogger(__name__)
+
+
 class AssignmentDidNotConverge(RuntimeError):
     """Raised when candidate edges remain after the allowed number of rounds."""
 
@@ -98,6 +103,7 @@ def first_free_assignment(
         )
         live = e.join(top_a, "ka").join(top_b, "kb").checkpoint(eager=True)
         if live.isEmpty():
+            log.info("first-free assignment finished after %d rounds", len(rounds))
             break
         best_b = live.groupBy("ka").agg(F.min(F.struct("topb", "kb")).alias("bb"))
         best_a = live.groupBy("kb").agg(F.min(F.struct("topa", "ka")).alias("ba"))

@@ -87,8 +87,8 @@ def reconcile_bank_ledger(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col(STATUS) == BOTH, F.col("diff_columns") != "").alias("amount_differs"),
         SECTION)
     path = output_dir(spark, "reconcile_bank_ledger", folder)
-    write_sections(tagged, path)
-    parts = [read_section(spark, path, s) for s in ("matches", "only_a", "only_b")]
+    schema = write_sections(tagged, path)
+    parts = [read_section(spark, path, s, schema) for s in ("matches", "only_a", "only_b")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).select(
         "line_id", "entry_id", STATUS, "amount_differs")
 

@@ -54,10 +54,10 @@ def reconcile_sellers_registry(spark: SparkSession, folder: str) -> DataFrame:
     sections = (F.when(F.col(STATUS) == BOTH, F.lit("matches"))
                 .when(F.col(STATUS) == LEFT, F.lit("only_a")).otherwise(F.lit("only_b")))
     path = output_dir(spark, "reconcile_sellers_registry", folder)
-    write_sections(rows.select("seller_code", "entry_id", "registry_id", "tax_id", "legal_name",
+    schema = write_sections(rows.select("seller_code", "entry_id", "registry_id", "tax_id", "legal_name",
                                STATUS, sections.alias(SECTION)), path)
-    matched = read_section(spark, path, "matches").withColumn("matched", F.lit(True))
-    alone = read_section(spark, path, "only_a").select(
+    matched = read_section(spark, path, "matches", schema).withColumn("matched", F.lit(True))
+    alone = read_section(spark, path, "only_a", schema).select(
         "seller_code", "entry_id",
         F.lit(None).cast("long").alias("registry_id"), F.lit(None).cast("string").alias("tax_id"),
         F.lit(None).cast("string").alias("legal_name"), F.lit(False).alias("matched"))

@@ -75,11 +75,11 @@ def reconcile_sales_authority(spark: SparkSession, folder: str) -> DataFrame:
     """
     result = reconciliation(spark, folder)
     path = output_dir(spark, "reconcile_sales_authority", folder)
-    write_sections(_tag_result(result), path)
+    schema = write_sections(_tag_result(result), path)
     counts = {r["section"]: r["rows"] for r in section_counts(
         spark, path, ["matches", "only_a", "only_b", "differences"]).collect()}
     log.info("reconcile_sales_authority sections at %s: %s", path, counts)
-    parts = [read_section(spark, path, s) for s in ("matches", "only_a", "only_b")]
+    parts = [read_section(spark, path, s, schema) for s in ("matches", "only_a", "only_b")]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select(*RESULT_COLUMNS)
 
@@ -243,7 +243,7 @@ def write_report(spark: SparkSession, folder: str) -> DataFrame:
     path = output_dir(spark, "write_report", folder)
     tagged = tagged_sections(result).withColumn(
         "total_B", F.when(F.col(SECTION) == "differences", F.col("amount_B")))
-    write_sections(tagged, f"{path}/sections")
+    schema = write_sections(tagged, f"{path}/sections")
     write_dataset(a, f"{path}/prepared_a")
     write_dataset(b, f"{path}/prepared_b")
     counts = section_counts(spark, f"{path}/sections", ["matches", "differences", "only_a", "only_b"])

@@ -43,11 +43,11 @@ def list_sheets(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = uploads.sheet_catalogue(files(spark, folder)).withColumn(
         SECTION, F.when(F.col("reason").isNull(), F.lit("sheets")).otherwise(F.lit("unreadable")))
     path = output_dir(spark, "list_sheets", folder)
-    write_sections(catalogue, path)
-    bad = read_section(spark, path, "unreadable").select("path", "reason")
+    schema = write_sections(catalogue, path)
+    bad = read_section(spark, path, "unreadable", schema).select("path", "reason")
     for row in bad.collect():
         log.warning("unreadable workbook %s: %s", row["path"], row["reason"])
-    return read_section(spark, path, "sheets").select("path", "position", "sheet")
+    return read_section(spark, path, "sheets", schema).select("path", "position", "sheet")
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:

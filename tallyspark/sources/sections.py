@@ -6,37 +6,38 @@ from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SECTION = "section"
 
 
-def write_sections(tagged: DataFrame, path: str) -> None:
+def write_sections(tagged: DataFrame, path: str) -> StructType:
     """Write rows tagged with a ``section`` column, one dataset folder per section.
 
     One job computes every section, so work shared by the sections (the join of a
     reconciliation) runs once.  The whole folder is replaced, so a rerun after a
-    stop never leaves rows of an earlier attempt behind.
+    stop never leaves rows of an earlier attempt behind.  Returns the schema of
+    the section datasets, for reading back sections that received no rows.
     """
     tagged.write.mode("overwrite").partitionBy(SECTION).parquet(path)
+    return tagged.drop(SECTION).schema
 
 
-def read_section(spark: SparkSession, path: str, name: str, schema=None) -> DataFrame:
-    """Rows of one written section; empty (with ``schema``) when it has no rows."""
+def read_section(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
+    """Rows of one written section; empty, with ``schema``, when it received no rows."""
     folder = f"{path.rstrip('/')}/{SECTION}={name}"
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
-        if schema is None:
-            base = spark.read.parquet(path)
-            return base.drop(SECTION).filter(F.lit(False))
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def section_counts(spark: SparkSession, path: str, names: Iterable[str]) -> DataFrame:
     """(section, rows) for each name, counted from the written data; 0 when absent."""
     names = list(names)
-    written = spark.read.parquet(path).groupBy(SECTION).agg(F.count(F.lit(1)).alias("rows"))
+    written = spark.read.schema(f"{SECTION} string").parquet(path).groupBy(SECTION).agg(
+        F.count(F.lit(1)).alias("rows"))
     wanted = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "section string, __i int")
     return (
         wanted.join(written, SECTION, "left")
