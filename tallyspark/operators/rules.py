@@ -5,6 +5,8 @@ the column's logical type, and a text column of a numeric or date type is read
 through the standardisation functions before comparing, so '1.234,56' compares as
 the number 1234.56.  A rule that cannot be evaluated for a row (null or unreadable
 value) is false there, except ``not_equals`` and ``is_null``, which null passes.
+Predicates on native columns compare the column as stored with a literal of its
+own type, so Spark pushes them into the parquet scan.
 Unknown conditions, missing bounds and missing columns raise ``ValueError`` before
 any Spark job starts, unless ``strict=False``, which skips such rules.
 """
@@ -12,13 +14,21 @@ any Spark job starts, unless ``strict=False``, which skips such rules.
 from __future__ import annotations
 
 import datetime as _dt
+import decimal as _decimal
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tallyspark.functions.staged import _tmp, add_moment, add_number
 from tallyspark.operators.types import (
@@ -130,8 +140,7 @@ def _typed_operand(df: DataFrame, column: str, logical_type: str):
     data_type = df.schema[column].dataType
     if logical_type in ("int", "float"):
         if is_numeric_type(data_type):
-            c = F.col(column).cast("double")
-            return df, F.when(~F.isnan(c), c)
+            return df, F.col(column)
         name = _tmp("num")
         return add_number(df, name, column), F.col(name)
     if logical_type == "date":
@@ -145,7 +154,7 @@ def _typed_operand(df: DataFrame, column: str, logical_type: str):
 
 
 def rule_mask(df: DataFrame, rule: Rule, types: dict[str, str], strict: bool = True):
-    """(df with helper columns, boolean mask that is never null) for one rule."""
+    """(df with helper columns, boolean mask) for one rule; null means the rule fails."""
     logical = types.get(rule.column, "str")
     cond = rule.condition
     c_raw = F.col(rule.column)
@@ -158,7 +167,7 @@ def rule_mask(df: DataFrame, rule: Rule, types: dict[str, str], strict: bool = T
             pred = text.startswith(v)
         else:
             pred = text.endswith(v)
-        return df, F.coalesce(pred, F.lit(False))
+        return df, pred
     if cond in ("is_null", "not_null"):
         missing = c_raw.isNull()
         if is_numeric_type(df.schema[rule.column].dataType):
@@ -168,13 +177,17 @@ def rule_mask(df: DataFrame, rule: Rule, types: dict[str, str], strict: bool = T
         df, c = _typed_operand(df, rule.column, "date")
         lit = timestamp_literal(cast_literal(rule.value, "date", strict=True))
         pred = c < lit if cond == "before" else c > lit
-        return df, F.coalesce(pred, F.lit(False))
+        return df, pred
     df, c = _typed_operand(df, rule.column, logical)
+    data_type = df.schema[rule.column].dataType
+    native = logical in ("int", "float") and is_numeric_type(data_type)
 
     def literal(value):
         v = cast_literal(value, logical, strict)
         if logical == "date":
             return timestamp_literal(v)
+        if native and isinstance(data_type, DecimalType):
+            return F.lit(_decimal.Decimal(str(v)))
         return F.lit(v)
 
     v1 = literal(rule.value)
@@ -188,7 +201,9 @@ def rule_mask(df: DataFrame, rule: Rule, types: dict[str, str], strict: bool = T
         pred = c < v1
     else:  # between
         pred = c.between(v1, literal(rule.value2))
-    return df, F.coalesce(pred, F.lit(False))
+    if native and isinstance(data_type, (DoubleType, FloatType)):
+        pred = pred & ~F.isnan(c)  # NaN compares above every number in Spark
+    return df, pred
 
 
 def _combine(masks: list[Column], logic: str) -> Column:
@@ -274,7 +289,7 @@ def filter_rows(
 
 def rule_flags(df: DataFrame, rules: Iterable[Rule], types: dict[str, str] | None = None,
                strict: bool = True) -> tuple[DataFrame, list[str]]:
-    """Add one boolean column per rule (never null); returns the frame and their names."""
+    """Add one boolean column per rule (null where it fails); returns the frame and names."""
     rules = usable_rules(rules, df.columns, strict)
     types = {**schema_types(df), **(types or {})}
     original = df.columns
