@@ -14,6 +14,15 @@ that must not match (blank keys with ``match_blank_keys=False``) get a unique
 key that cannot occur on the other side, so they spread over all tasks instead
 of gathering on one null key.
 
+A full outer join cannot split one key over several tasks, so keys that hold
+more than a task's share of the rows are found first from a small sample (at
+most twice the shuffle partition count of them can qualify, so they are
+collected and broadcast).  Their rows take a salted inner join instead: the A
+rows of a hot key are spread over salts and the B rows of that key are copied to
+every salt, so each task builds one salt's share.  Hot rows without a partner on
+the other side are found against the small table of hot keys.  All other keys
+keep the single full outer join.
+
 One approximate key switches the whole match to one-to-one: walking A in order,
 each row takes the first free B row, in B order, among its candidates (see
 ``assignment``).  Candidate keys come from the containment join, with the exact
@@ -25,6 +34,7 @@ beyond formatting; ``diff_columns`` names them in mapping order.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 from typing import Sequence
@@ -38,6 +48,8 @@ from tallyspark.operators.align import align_columns, check_mappings, quoted
 from tallyspark.operators.assignment import first_free_assignment
 from tallyspark.operators.containment import containment_pairs
 
+log = logging.getLogger(__name__)
+
 STATUS = "match_status"
 BOTH, LEFT, RIGHT = "both", "left_only", "right_only"
 _FLAG = "__differs__"
@@ -221,6 +233,7 @@ def reconcile(
     b_id: str | None = None,
     min_length: int = 3,
     max_rounds: int = 500,
+    skew_sample: float = 0.01,
 ) -> Reconciliation:
     """Reconcile A with B on ``keys`` and compare ``compares`` on matched pairs.
 
@@ -233,7 +246,8 @@ def reconcile(
 
     ``match_blank_keys=False`` sends rows with a blank key part ('' after
     standardisation) straight to the one-sided results instead of letting blanks
-    match each other.
+    match each other.  ``skew_sample`` is the fraction of rows sampled to find
+    hot exact keys (0 turns the search off).
 
     Approximate matching needs the order of each side: ``a_order`` and
     ``b_order`` columns (ascending), with ``a_id``/``b_id`` unique row ids.  When
@@ -277,26 +291,38 @@ def reconcile(
             a_order, b_order, a_id, b_id, min_length, max_rounds, match_blank_keys,
         )
 
-    a_side = a.select(*[F.col(quoted(c)).alias(a_names.get(c, c)) for c in a_cols])
-    for k in key_names:
-        if k in a_raw:
-            a_side = a_side.withColumn(a_raw[k], F.col(quoted(k)))
-    b_side = b_al.select(*[F.col(quoted(c)).alias(b_names.get(c, c)) for c in b_cols])
-    for k in key_names:
-        if k in b_raw:
-            b_side = b_side.withColumn(b_raw[k], F.col(quoted(k)))
-        if k in b_keep:
-            b_side = b_side.withColumn(b_keep[k], F.col(quoted(k)))
-    for kp in keys:
-        a_side = add_canonical(a_side, kp.a, F.col(quoted(kp.a)), kp.id_mode)
-        b_side = add_canonical(b_side, kp.a, F.col(quoted(kp.a)), kp.id_mode)
-
-    a_side = a_side.withColumn(IN_A, F.lit(True))
-    b_side = b_side.withColumn(IN_B, F.lit(True))
-    if not match_blank_keys:
-        a_side = _unmatchable_blanks(a_side, key_names, "a")
-        b_side = _unmatchable_blanks(b_side, key_names, "b")
-    rows = a_side.join(b_side, key_names, "full_outer")
+    def keyed_a(df: DataFrame) -> DataFrame:
+        side = df.select(*[F.col(quoted(c)).alias(a_names.get(c, c)) for c in a_cols])
+        for k in key_names:
+            if k in a_raw:
+                side = side.withColumn(a_raw[k], F.col(quoted(k)))
+        for kp in keys:
+            side = add_canonical(side, kp.a, F.col(quoted(kp.a)), kp.id_mode)
+        side = side.withColumn(IN_A, F.lit(True))
+        return side if match_blank_keys else _unmatchable_blanks(side, key_names, "a")
+
+    def keyed_b(df: DataFrame) -> DataFrame:
+        side = df.select(*[F.col(quoted(c)).alias(b_names.get(c, c)) for c in b_cols])
+        for k in key_names:
+            if k in b_raw:
+                side = side.withColumn(b_raw[k], F.col(quoted(k)))
+            if k in b_keep:
+                side = side.withColumn(b_keep[k], F.col(quoted(k)))
+        for kp in keys:
+            side = add_canonical(side, kp.a, F.col(quoted(kp.a)), kp.id_mode)
+        side = side.withColumn(IN_B, F.lit(True))
+        return side if match_blank_keys else _unmatchable_blanks(side, key_names, "b")
+
+    a_side, b_side = keyed_a(a), keyed_b(b_al)
+    hot = []
+    if skew_sample and _spans_many_tasks(a, b_al):
+        # Sample the raw rows first, so only the sample is standardised.
+        hot = _hot_keys(keyed_a(a.sample(skew_sample, seed=17)),
+                        keyed_b(b_al.sample(skew_sample, seed=29)), key_names)
+    if hot:
+        rows = _skew_split_join(a_side, b_side, key_names, hot)
+    else:
+        rows = a_side.join(b_side, key_names, "full_outer")
     if not match_blank_keys:
         for k in key_names:
             rows = rows.withColumn(
@@ -307,6 +333,86 @@ def reconcile(
                    value_columns)
 
 
+# A key is hot when its sampled rows exceed this share of one task's rows, and it
+# has at least this many sampled rows.
+_HOT_SHARE_OF_TASK = 0.5
+_HOT_MIN_SAMPLED = 20
+
+
+def _spans_many_tasks(a: DataFrame, b: DataFrame) -> bool:
+    """True when the inputs fill more than twice as many tasks as there are shuffle partitions.
+
+    A key can only overload one task when the data is spread over many; inputs
+    this small are joined without looking for hot keys.  File-backed inputs are
+    judged by their files (count, then total size against the split size) without
+    planning the query; in-memory inputs by their partitions.
+    """
+    spark = a.sparkSession
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    files = list(a.inputFiles()) + list(b.inputFiles())
+    if not files:
+        return a.rdd.getNumPartitions() + b.rdd.getNumPartitions() > 2 * parts
+    if len(files) > 2 * parts:
+        return True
+    split = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    conf = spark._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total > 2 * parts * split
+
+
+def _hot_keys(a_sample: DataFrame, b_sample: DataFrame, key_names: list[str]) -> list[tuple]:
+    """Keys holding more than about half a task's share of the rows, from a sample.
+
+    With P shuffle partitions a key qualifies at 1/(2P) of the sampled rows, so at
+    most 2P keys can: that bound makes them safe to collect and broadcast.
+    """
+    spark = a_sample.sparkSession
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    sample = a_sample.select(*key_names).unionByName(b_sample.select(*key_names))
+    total = sample.count()
+    limit = max(_HOT_MIN_SAMPLED, total * _HOT_SHARE_OF_TASK / parts)
+    if total < limit:
+        return []
+    hot = sample.groupBy(*key_names).agg(F.count(F.lit(1)).alias("__n")).filter(
+        F.col("__n") >= limit).select(*key_names)
+    found = [tuple(r) for r in hot.limit(2 * parts + 1).collect()]
+    log.info("hot keys in a sample of %d rows: %d", total, len(found))
+    return found
+
+
+def _skew_split_join(a_side: DataFrame, b_side: DataFrame, key_names: list[str],
+                     hot: list[tuple]) -> DataFrame:
+    """Full outer join where hot keys go through a salted inner join."""
+    spark = a_side.sparkSession
+    salts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    schema = a_side.select(*key_names).schema
+    hot_df = F.broadcast(spark.createDataFrame(hot, schema).withColumn("__hot", F.lit(True)))
+    # Both sides feed four branches below; compute their keys once.
+    a_side = a_side.join(hot_df, key_names, "left").checkpoint(eager=True)
+    b_side = b_side.join(hot_df, key_names, "left").checkpoint(eager=True)
+    a_cold = a_side.filter(F.col("__hot").isNull()).drop("__hot")
+    b_cold = b_side.filter(F.col("__hot").isNull()).drop("__hot")
+    a_hot = a_side.filter(F.col("__hot").isNotNull()).drop("__hot")
+    b_hot = b_side.filter(F.col("__hot").isNotNull()).drop("__hot")
+    cold = a_cold.join(b_cold, key_names, "full_outer")
+    salted_a = a_hot.withColumn("__salt", F.pmod(F.xxhash64(*a_hot.columns), F.lit(salts)))
+    salted_b = b_hot.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast(
+        "array<bigint>")))
+    pairs = salted_a.join(salted_b, [*key_names, "__salt"], "inner").drop("__salt")
+    # Hot keys are few, so their presence on each side is a broadcast table.
+    a_keys = F.broadcast(a_hot.select(*key_names).distinct())
+    b_keys = F.broadcast(b_hot.select(*key_names).distinct())
+    lone_a = a_hot.join(b_keys, key_names, "left_anti")
+    lone_b = b_hot.join(a_keys, key_names, "left_anti")
+    return (cold.unionByName(pairs, allowMissingColumns=True)
+            .unionByName(lone_a, allowMissingColumns=True)
+            .unionByName(lone_b, allowMissingColumns=True))
+
+
 # Prefix of the keys given to rows that must not match; real canonical keys never
 # start with this control character.
 _UNMATCHABLE = "\u0000unmatchable:"

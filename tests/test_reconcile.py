@@ -166,3 +166,23 @@ def test_keep_b_keys(spark):
     row = r.matches().collect()[0]
     assert row["code"] == "7" and row["ref"] == "7.0"
     assert r.matches().columns[:3] == ["match_status", "code", "ref"]
+
+
+def test_hot_key_is_split_and_results_unchanged(spark):
+    # One key holds most rows on both sides; others are spread out.
+    a_rows = [(i, "HOT" if i % 3 else f"k{i}", i) for i in range(300)]
+    b_rows = [(j, "HOT" if j % 2 else f"k{j}", j) for j in range(40)] + [(999, "ONLY_B", 1)]
+    # Many input splits, as a large table would have, so the hot-key search runs.
+    a = spark.createDataFrame(a_rows, "n long, k string, v long").repartition(20)
+    b = spark.createDataFrame(b_rows, "m long, k string, v long").repartition(20)
+    keys, cmp = [KeyPair("k", "k")], [ComparePair("v", "v")]
+    split = reconcile(a, b, keys, cmp, skew_sample=1.0)
+    plain = reconcile(a, b, keys, cmp, skew_sample=0)
+    pick = lambda r: sorted((x["match_status"], x["k"], x["n"], x["m"], x["diff_columns"])
+                            for x in r.rows.collect())
+    assert pick(split) == pick(plain)
+    from tallyspark.operators import reconcile as module
+    assert module._hot_keys(a, b, ["k"]) == [("HOT",)]
+    hot_a, hot_b = sum(1 for r in a_rows if r[1] == "HOT"), sum(1 for r in b_rows if r[1] == "HOT")
+    assert split.matches().filter("k = 'HOT'").count() == hot_a * hot_b
+    assert counts(split)[:3] == counts(plain)[:3]
