@@ -198,3 +198,38 @@ INVOICE_CODE_OUTER_MATCH_SQL = (
     "WHEN a.invoice_id IS NOT NULL THEN 'left_only' ELSE 'right_only' END AS match_status, "
     "coalesce(a.k_key, b.k_key) AS invoice_code, a.invoice_id, b.payment_id, "
     "a.amount AS amount_A, b.amount AS amount_B FROM a FULL OUTER JOIN b ON a.k_key = b.k_key")
+
+
+def _invoice_payment_pairs_sql() -> str:
+    from tallyspark.plans.reference_sql import values_differ
+
+    a = standardized(standardized(standardized("SELECT * FROM purchase_invoices", "supplier_tax_id", "t"),
+                                  "invoice_code", "k"), "amount", "m")
+    b = standardized(standardized(standardized("SELECT * FROM supplier_payments", "payee_tax_id", "t"),
+                                  "payment_ref", "k"), "amount", "m")
+    return (
+        f"WITH a AS ({a}), b AS ({b}), j AS (SELECT a.invoice_id, b.payment_id, a.supplier_name, "
+        f"a.amount AS amount_A, b.amount AS amount_B, b.payee_tax_id, b.payment_ref, "
+        f"coalesce(a.t_id, b.t_id) AS tax_id, coalesce(a.k_key, b.k_key) AS invoice_code, "
+        f"a.invoice_id IS NOT NULL AS in_a, b.payment_id IS NOT NULL AS in_b, "
+        f"{values_differ('a.m', 'b.m')} AS differs "
+        f"FROM a FULL OUTER JOIN b ON a.t_id = b.t_id AND a.k_key = b.k_key) "
+    )
+
+
+INVOICE_PAYMENT_MATCH_SQL = _invoice_payment_pairs_sql() + (
+    "SELECT CASE WHEN in_a AND in_b THEN 'both' WHEN in_a THEN 'left_only' ELSE 'right_only' END "
+    "AS match_status, tax_id, invoice_code, invoice_id, payment_id, "
+    "CASE WHEN in_a AND in_b THEN differs END AS amount_differs FROM j")
+INVOICE_PAYMENT_RAW_KEYS_SQL = _invoice_payment_pairs_sql() + (
+    "SELECT invoice_id, payment_id, tax_id, payee_tax_id, invoice_code, payment_ref FROM j "
+    "WHERE in_a AND in_b")
+INVOICE_PAYMENT_REPORT_COLUMNS_SQL = _invoice_payment_pairs_sql() + (
+    "SELECT 'matches' AS section, invoice_id, payment_id, tax_id, invoice_code, "
+    "CAST(NULL AS VARCHAR) AS diff_columns, supplier_name, amount_A, amount_B FROM j WHERE in_a AND in_b "
+    "UNION ALL SELECT 'differences', invoice_id, payment_id, tax_id, invoice_code, 'amount', "
+    "supplier_name, amount_A, amount_B FROM j WHERE in_a AND in_b AND differs")
+INVOICE_PAYMENT_RATIO_SQL = (
+    "SELECT invoice_id, payment_id, CASE WHEN m_num <> 0 THEN amount_B / m_num + 0.0 END AS paid_ratio "
+    "FROM (" + standardized(_invoice_payment_pairs_sql() + "SELECT * FROM j WHERE in_a AND in_b",
+                            "amount_A", "m") + ")")

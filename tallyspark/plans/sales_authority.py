@@ -312,3 +312,34 @@ SALES_REGISTER_COUNTS_SQL = _sales_register_pairs_sql() + (
     "count_if(in_b AND NOT in_a) AS only_b, count_if(in_a AND in_b AND differs) AS differences FROM j")
 SALES_REGISTER_AMOUNT_TEST_SQL = _sales_register_pairs_sql() + (
     "SELECT entry_id, record_id, amount, total, differs FROM j WHERE in_a AND in_b")
+
+
+def _sales_register_keys_sql() -> str:
+    from tallyspark.plans.reference_sql import standardized, voucher_code
+
+    a = standardized(standardized(voucher_code("SELECT * FROM sales_register"), "voucher_code", "v"),
+                     "customer_tax_id", "t")
+    b = standardized(standardized("SELECT * FROM tax_authority_records", "voucher_code", "v"),
+                     "counterpart_tax_id", "t")
+    return f"WITH a AS ({a}), b AS ({b}) "
+
+
+BLANK_KEY_ROWS_SQL = _sales_register_keys_sql() + (
+    "SELECT side, row_id, blank_parts FROM ("
+    "SELECT 'a' AS side, entry_id AS row_id, concat_ws(', ', CASE WHEN v_key = '' THEN 'voucher_code' END, "
+    "CASE WHEN t_id = '' THEN 'tax_id' END) AS blank_parts FROM a "
+    "UNION ALL SELECT 'b', record_id, concat_ws(', ', CASE WHEN v_key = '' THEN 'voucher_code' END, "
+    "CASE WHEN t_id = '' THEN 'tax_id' END) FROM b) WHERE blank_parts <> ''")
+def _unmatched_names_sql() -> str:
+    from tallyspark.plans.reference_sql import standardized
+
+    registry = standardized("SELECT * FROM taxpayer_registry", "tax_id", "r")
+    return _sales_register_keys_sql() + (
+        f", reg AS (SELECT r_id, arg_max(legal_name, (updated_at, -registry_id)) AS legal_name "
+        f"FROM ({registry}) WHERE r_id <> '' GROUP BY r_id) "
+        "SELECT a.entry_id, a.t_id AS tax_id, reg.legal_name FROM a "
+        "LEFT JOIN reg ON reg.r_id = a.t_id "
+        "WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.v_key = a.v_key AND b.t_id = a.t_id)")
+
+
+UNMATCHED_WITH_REGISTRY_NAMES_SQL = _unmatched_names_sql()

@@ -58,6 +58,16 @@ CASES = {
     "reconcile_summary": (sales_authority.reconcile_summary,
                           sales_authority.SALES_REGISTER_COUNTS_SQL),
     "diff_values": (sales_authority.diff_values, sales_authority.SALES_REGISTER_AMOUNT_TEST_SQL),
+    "blank_key_rows": (sales_authority.blank_key_rows, sales_authority.BLANK_KEY_ROWS_SQL),
+    "unmatched_with_registry_names": (sales_authority.unmatched_with_registry_names,
+                                      sales_authority.UNMATCHED_WITH_REGISTRY_NAMES_SQL),
+    "reconcile_invoices_payments": (invoices_payments.reconcile_invoices_payments,
+                                    invoices_payments.INVOICE_PAYMENT_MATCH_SQL),
+    "keep_b_keys": (invoices_payments.keep_b_keys, invoices_payments.INVOICE_PAYMENT_RAW_KEYS_SQL),
+    "select_report_columns": (invoices_payments.select_report_columns,
+                              invoices_payments.INVOICE_PAYMENT_REPORT_COLUMNS_SQL),
+    "calculated_column": (invoices_payments.calculated_column,
+                          invoices_payments.INVOICE_PAYMENT_RATIO_SQL),
 }
 
 
