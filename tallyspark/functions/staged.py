@@ -150,3 +150,38 @@ def add_id_differ(df: DataFrame, out: str, a: str | Column, b: str | Column) ->
     df = add_id_text(df, ta, a)
     df = add_id_text(df, tb, b)
     return fenced(df, out, F.col(ta) != F.col(tb), [ta, tb])
+
+
+def add_canonicals(df: DataFrame, specs: list[tuple[str, str | Column, bool]],
+                   digits: int = 15) -> DataFrame:
+    """Add several canonical key columns at once: ``specs`` holds (out, src, id_mode).
+
+    The same stages as ``add_canonical`` run for all columns together, so a table
+    with several keys needs four projections and one generator in total.
+    """
+    if not specs:
+        return df
+    names = [(out, _tmp("s"), _tmp("n"), _tmp("t"), _tmp("day")) for out, _, _ in specs]
+    df = df.withColumns({s: strip_ws(_src(src).cast("string"))
+                         for (out, src, _), (_, s, _n, _t, _d) in zip(specs, names)})
+    parts = {}
+    for _, s, n, t, _ in names:
+        parts[n] = number_text_of_stripped(F.col(s))
+        parts[t] = date_shape_of_stripped(F.col(s))
+    df = df.withColumns(parts)
+    df = df.withColumns({d: moment_of_shape(F.col(t)).cast("date") for _, _, _, t, d in names})
+    values = []
+    for (out, _, id_mode), (_, s, n, _, d) in zip(specs, names):
+        build = id_text_of_parts if id_mode else key_text_of_parts
+        values.append(build(F.col(s), F.col(n), F.col(d), digits).alias(out))
+    helpers = {h for entry in names for h in entry[1:]}
+    outs = {out for out, _, _ in specs}
+    keep = [F.col(f"`{c}`") for c in df.columns if c not in helpers and c not in outs]
+    fence = _tmp("fence")
+    fenced_df = df.select(*keep, F.explode(F.array(F.struct(*values))).alias(fence))
+    return fenced_df.select(*keep_names(fenced_df, fence), *[F.col(f"{fence}.`{o}`").alias(o)
+                                                             for o, _, _ in specs])
+
+
+def keep_names(df: DataFrame, drop: str) -> list[Column]:
+    return [F.col(f"`{c}`") for c in df.columns if c != drop]

@@ -43,7 +43,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.compare import blank_text, contains_match
-from tallyspark.functions.staged import add_canonical, add_id_differ, add_values_differ
+from tallyspark.functions.staged import add_canonical, add_canonicals, add_id_differ, add_values_differ
 from tallyspark.operators.align import align_columns, check_mappings, quoted
 from tallyspark.operators.assignment import first_free_assignment
 from tallyspark.operators.containment import containment_pairs
@@ -296,8 +296,7 @@ def reconcile(
         for k in key_names:
             if k in a_raw:
                 side = side.withColumn(a_raw[k], F.col(quoted(k)))
-        for kp in keys:
-            side = add_canonical(side, kp.a, F.col(quoted(kp.a)), kp.id_mode)
+        side = add_canonicals(side, [(kp.a, F.col(quoted(kp.a)), kp.id_mode) for kp in keys])
         side = side.withColumn(IN_A, F.lit(True))
         return side if match_blank_keys else _unmatchable_blanks(side, key_names, "a")
 
@@ -308,8 +307,7 @@ def reconcile(
                 side = side.withColumn(b_raw[k], F.col(quoted(k)))
             if k in b_keep:
                 side = side.withColumn(b_keep[k], F.col(quoted(k)))
-        for kp in keys:
-            side = add_canonical(side, kp.a, F.col(quoted(kp.a)), kp.id_mode)
+        side = add_canonicals(side, [(kp.a, F.col(quoted(kp.a)), kp.id_mode) for kp in keys])
         side = side.withColumn(IN_B, F.lit(True))
         return side if match_blank_keys else _unmatchable_blanks(side, key_names, "b")
 
