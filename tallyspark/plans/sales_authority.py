@@ -343,3 +343,77 @@ def _unmatched_names_sql() -> str:
 
 
 UNMATCHED_WITH_REGISTRY_NAMES_SQL = _unmatched_names_sql()
+
+
+# The prepared-sides pipeline: dollar amounts are rescaled to pesos at this rate.
+PREPARED_USD_RATE = 1050.0
+
+
+def prepared_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Side A and side B after code building, value updates and filters, in that order."""
+    from tallyspark.functions.staged import add_number
+    from tallyspark.operators.rules import Rule, filter_rows
+    from tallyspark.operators.updates import Update, apply_updates
+
+    a = add_number(sales_with_codes(spark, folder), "amount_value", "amount")
+    a = apply_updates(a, [Update(Rule("currency", "equals", "USD"), "amount_value", "multiply",
+                                 PREPARED_USD_RATE)])
+    a = filter_rows(a, [Rule("amount_value", "not_null")])
+    b = filter_rows(authority(spark, folder), [Rule("currency", "equals", "PES")])
+    b = add_number(b, "total_value", "total")
+    return a, b
+
+
+def reconcile_prepared_sides(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile the prepared sides, compare the amounts and add the gap to matched pairs.
+
+    Partners of rows removed by a side's filter become one-sided.  Writes the
+    sections matches, only_a, only_b and differences in one job and both prepared
+    sides as their own datasets.
+    """
+    from tallyspark.operators.formulas import Formula, Step, add_formulas
+
+    a, b = prepared_sides(spark, folder)
+    result = reconcile(a, b, KEYS, [ComparePair("amount_value", "total_value")])
+    tagged = tagged_sections(result)
+    gap = add_formulas(tagged, [Formula("gap", "amount_value_A", (Step("-", "amount_value_B"),))])
+    gap = gap.withColumn("gap", F.when(F.col(STATUS) == BOTH, F.col("gap")))
+    # The rescaled amounts stand for the amount column, so differences name it.
+    gap = gap.withColumn("diff_columns", F.regexp_replace("diff_columns", "^amount_value$", "amount"))
+    path = output_dir(spark, "reconcile_prepared_sides", folder)
+    out = gap.select(STATUS, "voucher_code", F.col("customer_tax_id").alias("tax_id"), "entry_id",
+                     "record_id", "diff_columns", "gap", SECTION)
+    schema = write_sections(out, f"{path}/sections")
+    write_dataset(a, f"{path}/prepared_a")
+    write_dataset(b, f"{path}/prepared_b")
+    parts = [read_section(spark, f"{path}/sections", s, schema) for s in ("matches", "only_a", "only_b")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _prepared_sides_sql() -> str:
+    from tallyspark.plans.reference_sql import standardized, values_differ, voucher_code
+
+    a = standardized(standardized(standardized(voucher_code("SELECT * FROM sales_register"),
+                                               "voucher_code", "v"), "customer_tax_id", "t"),
+                     "amount", "m")
+    a = (f"SELECT * FROM (SELECT *, CASE WHEN currency = 'USD' THEN m_num * 1050 + 0.0 ELSE m_num END "
+         f"AS amount_value FROM ({a})) WHERE amount_value IS NOT NULL")
+    a = standardized(a, "amount_value", "x")
+    b = standardized(standardized(standardized(
+        "SELECT * FROM tax_authority_records WHERE currency = 'PES'", "voucher_code", "v"),
+        "counterpart_tax_id", "t"), "total", "m")
+    b = standardized(f"SELECT *, m_num AS total_value FROM ({b})", "total_value", "x")
+    return (
+        f"WITH a AS ({a}), b AS ({b}) "
+        "SELECT CASE WHEN a.entry_id IS NOT NULL AND b.record_id IS NOT NULL THEN 'both' "
+        "WHEN a.entry_id IS NOT NULL THEN 'left_only' ELSE 'right_only' END AS match_status, "
+        "coalesce(a.v_key, b.v_key) AS voucher_code, coalesce(a.t_id, b.t_id) AS tax_id, "
+        "a.entry_id, b.record_id, "
+        f"CASE WHEN a.entry_id IS NOT NULL AND b.record_id IS NOT NULL THEN "
+        f"CASE WHEN {values_differ('a.x', 'b.x')} THEN 'amount' ELSE '' END END AS diff_columns, "
+        "CASE WHEN a.entry_id IS NOT NULL AND b.record_id IS NOT NULL THEN "
+        "a.amount_value - b.total_value + 0.0 END AS gap "
+        "FROM a FULL OUTER JOIN b ON a.v_key = b.v_key AND a.t_id = b.t_id")
+
+
+PREPARED_SIDES_MATCH_SQL = _prepared_sides_sql()

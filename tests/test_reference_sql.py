@@ -68,6 +68,8 @@ CASES = {
                               invoices_payments.INVOICE_PAYMENT_REPORT_COLUMNS_SQL),
     "calculated_column": (invoices_payments.calculated_column,
                           invoices_payments.INVOICE_PAYMENT_RATIO_SQL),
+    "reconcile_prepared_sides": (sales_authority.reconcile_prepared_sides,
+                                 sales_authority.PREPARED_SIDES_MATCH_SQL),
 }
 
 
