@@ -13,6 +13,11 @@ def _partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+# Inputs with at most this many rows are numbered with a plain window: even if one
+# group held every row, one task would handle it comfortably.
+SMALL_INPUT_ROWS = 1_000_000
+
+
 def ordinal_within_group(
     df: DataFrame, group_col: str, order_col: str, out: str = "pos", partitions: int | None = None
 ) -> DataFrame:
@@ -25,8 +30,12 @@ def ordinal_within_group(
     counts it has there.  At most one group crosses each partition boundary, so
     that offset table has fewer rows than there are partitions and is broadcast.
     The ranged frame is checkpointed first so partition numbers stay fixed.
+    Inputs of at most ``SMALL_INPUT_ROWS`` rows take a plain window instead.
     """
     spark = df.sparkSession
+    if df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
+        w = Window.partitionBy(group_col).orderBy(order_col)
+        return df.withColumn(out, F.row_number().over(w).cast("long"))
     ensure_checkpoint_dir(spark)
     n = partitions or _partitions(spark)
     ranged = (

@@ -66,3 +66,21 @@ def test_repartitioning_changes_nothing(spark):
     many = reconcile(a.repartition(7, F.rand()), b.repartition(5), [KeyPair("k", "k", approximate=True)], **kw)
     pick = lambda r: sorted((x["i"], x["j"]) for x in r.matches().collect())
     assert pick(one) == pick(many)
+
+
+def test_positions_within_groups_both_ways(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tallyspark.operators import ordering
+
+    rows = [("hot" if i % 4 else f"g{i % 7}", i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, o long")
+    want = {}
+    for g, o in sorted(rows, key=lambda r: (r[0], r[1])):
+        want[(g, o)] = want.get(("__n", g), 0) + 1
+        want[("__n", g)] = want[(g, o)]
+    want = {k: v for k, v in want.items() if k[0] != "__n"}
+    for small in (ordering.SMALL_INPUT_ROWS, 10):
+        monkeypatch.setattr(ordering, "SMALL_INPUT_ROWS", small)
+        got = ordering.ordinal_within_group(df.repartition(6, F.rand(3)), "g", "o", partitions=5)
+        assert {(r["g"], r["o"]): r["pos"] for r in got.collect()} == want
