@@ -101,8 +101,11 @@ def first_free_assignment(
             .join(rb, ["kb", "pb"])
             .select("kb", F.col("ob").alias("topb"))
         )
-        live = e.join(top_a, "ka").join(top_b, "kb").checkpoint(eager=True)
+        # Tables used only within the round are cached; the round's results
+        # (state and pairs) are checkpointed below, which cuts the lineage.
+        live = e.join(top_a, "ka").join(top_b, "kb").persist()
         if live.isEmpty():
+            live.unpersist()
             log.info("first-free assignment finished after %d rounds", len(rounds))
             break
         best_b = live.groupBy("ka").agg(F.min(F.struct("topb", "kb")).alias("bb"))
@@ -125,12 +128,12 @@ def first_free_assignment(
             .groupBy("kb")
             .agg(F.min("topa").alias("ta"))
         )
-        runs = (
+        mutual_runs = runs = (
             mutual.join(sa, "ka")
             .join(sb, "kb")
             .join(rival_b, "ka", "left")
             .join(rival_a, "kb", "left")
-            .checkpoint(eager=True)
+            .persist()
         )
         ahead_a = (
             ra.join(runs.filter(F.col("ta").isNotNull()).select("ka", "offa", "ta"), "ka")
@@ -159,7 +162,7 @@ def first_free_assignment(
                 ).cast("long"),
             )
             .select("ka", "kb", "offa", "offb", "run")
-            .checkpoint(eager=True)
+            .persist()
         )
         side_a = (
             ra.join(runs.select("ka", "kb", "offa", "run"), "ka")
@@ -184,7 +187,9 @@ def first_free_assignment(
             .drop("used")
             .checkpoint(eager=True)
         )
-        e = live.select("ka", "kb")
+        e = live.select("ka", "kb").checkpoint(eager=True)
+        for cached in (live, mutual_runs, runs):
+            cached.unpersist()
     else:
         raise AssignmentDidNotConverge(
             f"candidate edges remain after {max_rounds} rounds; no partial assignment is returned"
