@@ -1,4 +1,7 @@
-"""Standardisation and comparison of single values, on small columns built here."""
+"""Standardisation and comparison of single values, on small columns built here.
+
+The values, tax IDs included, are made up for the tests.
+"""
 
 import datetime
 

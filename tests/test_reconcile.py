@@ -1,4 +1,7 @@
-"""Whole reconciliations on small tables built here, including duplicate and blank keys."""
+"""Whole reconciliations on small tables built here, including duplicate and blank keys.
+
+All rows, tax IDs included, are made up for the tests.
+"""
 
 import pytest
 

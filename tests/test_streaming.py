@@ -14,6 +14,7 @@ SALES = ("entry_id long, source_file string, row_no long, voucher_type string, p
 
 
 def _sale(i, number, tax, amount, loaded):
+    """A made-up sales row for the test."""
     return (i, "f.xlsx", i + 1, "1", "1", str(number), "01/02/2026", tax, "X", "K1", "ARS", amount,
             None, loaded)
 
