@@ -9,6 +9,7 @@ from tallyspark.functions.staged import add_number
 from tallyspark.operators.formulas import Formula, Step, add_formulas
 from tallyspark.operators.profile import convert_types, detect_types, type_profile
 from tallyspark.operators.rules import Rule, filter_rows
+from tallyspark.session import job
 from tallyspark.sources.tables import read_table
 from tallyspark.plans.reference_sql import standardized
 
@@ -20,11 +21,13 @@ def register(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tax_authority_records")
 
 
+@job
 def infer_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each register column's logical type from all its values."""
     return type_profile(register(spark, folder))
 
 
+@job
 def override_types(spark: SparkSession, folder: str) -> DataFrame:
     """The register converted to its detected types, with two columns forced to text.
 
@@ -36,6 +39,7 @@ def override_types(spark: SparkSession, folder: str) -> DataFrame:
     return convert_types(df, types)
 
 
+@job
 def calculated_chain(spark: SparkSession, folder: str) -> DataFrame:
     """check = total − net − vat × 100 left to right; share = check ÷ total."""
     df = register(spark, folder).select("record_id", "total", "net_amount", "vat_amount")
@@ -47,6 +51,7 @@ def calculated_chain(spark: SparkSession, folder: str) -> DataFrame:
     return add_formulas(df, formulas).select("record_id", "check", "share")
 
 
+@job
 def filter_greater(spark: SparkSession, folder: str) -> DataFrame:
     """Register rows whose total, read as a number, exceeds 100000."""
     df = register(spark, folder).select("record_id", "total")

@@ -18,7 +18,7 @@ from tallyspark.operators.rules import Rule, Transform, filter_rows
 from tallyspark.operators.updates import Update, apply_updates
 from tallyspark.plans.reference_sql import contains_pair, standardized, strip
 from tallyspark.plans.sales_authority import tagged_sections
-from tallyspark.session import output_dir
+from tallyspark.session import job, output_dir
 from tallyspark.sources.sections import SECTION, read_section, write_sections
 from tallyspark.sources.tables import read_table
 
@@ -37,11 +37,13 @@ def _exact(spark: SparkSession, folder: str):
     return reconcile(a, b, [KeyPair("reference", "reference")], match_blank_keys=False)
 
 
+@job
 def matched_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a bank line and a ledger entry with equal canonical reference."""
     return _exact(spark, folder).matches().select("line_id", "entry_id", "reference")
 
 
+@job
 def unmatched_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Bank lines and ledger entries without a partner under exact reference matching."""
     a = statement(spark, folder).select("line_id", F.col("reference").alias("raw"))
@@ -56,6 +58,7 @@ def unmatched_rows(spark: SparkSession, folder: str) -> DataFrame:
     return only_a.unionByName(only_b)
 
 
+@job
 def containment_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of distinct trimmed references where one contains the other."""
     a = statement(spark, folder).filter(F.col("reference").isNotNull()).select(
@@ -79,6 +82,7 @@ def bank_ledger_reconciliation(spark: SparkSession, folder: str, compare_key: bo
                      a_order=["line_id"], b_order=["entry_id"], a_id="line_id")
 
 
+@job
 def reconcile_bank_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Bank lines paired one-to-one with ledger entries; amounts compared; sections written."""
     r = bank_ledger_reconciliation(spark, folder)
@@ -93,6 +97,7 @@ def reconcile_bank_ledger(spark: SparkSession, folder: str) -> DataFrame:
         "line_id", "entry_id", STATUS, "amount_differs")
 
 
+@job
 def diff_on_key(spark: SparkSession, folder: str) -> DataFrame:
     """Approximately matched pairs with their raw references and whether those differ."""
     r = bank_ledger_reconciliation(spark, folder, compare_key=True)
@@ -101,6 +106,7 @@ def diff_on_key(spark: SparkSession, folder: str) -> DataFrame:
         F.col("__differs__reference").alias("differs"))
 
 
+@job
 def conditional_update(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered updates of bank amounts: debits negated, dollars rescaled, a no-op division."""
     updates = [
@@ -112,6 +118,7 @@ def conditional_update(spark: SparkSession, folder: str) -> DataFrame:
     return apply_updates(df, updates).select("line_id", "amount")
 
 
+@job
 def filter_and_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger entries kept by either rule, each rule's transform applied in order."""
     df = ledger(spark, folder).select("entry_id", F.col("amount").cast("double").alias("amount"))
@@ -126,24 +133,28 @@ def _t(op, operand=None):
     return Transform("amount", op, operand)
 
 
+@job
 def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
     """Bank lines whose kind is exactly DEBITO."""
     df = statement(spark, folder).select("line_id", "kind")
     return filter_rows(df, [Rule("kind", "equals", "DEBITO")])
 
 
+@job
 def filter_less(spark: SparkSession, folder: str) -> DataFrame:
     """Bank lines with an amount below 100."""
     df = statement(spark, folder).select("line_id", "amount")
     return filter_rows(df, [Rule("amount", "less", 100)])
 
 
+@job
 def filter_contains(spark: SparkSession, folder: str) -> DataFrame:
     """Bank lines whose description matches 'transf\\.? recib' anywhere, any case."""
     df = statement(spark, folder).select("line_id", "description")
     return filter_rows(df, [Rule("description", "contains", r"transf\.? recib")])
 
 
+@job
 def filter_any(spark: SparkSession, folder: str) -> DataFrame:
     """Bank lines that are debits, or above 50000, or without a reference."""
     df = statement(spark, folder).select("line_id", "kind", "amount", "reference")
@@ -152,12 +163,14 @@ def filter_any(spark: SparkSession, folder: str) -> DataFrame:
     return filter_rows(df, rules, "OR")
 
 
+@job
 def filter_between(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger entries with an amount between -1000 and 1000, both included."""
     df = ledger(spark, folder).select("entry_id", "amount")
     return filter_rows(df, [Rule("amount", "between", -1000, 1000)], types={"amount": "float"})
 
 
+@job
 def filter_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger entries that carry a counterparty tax ID (an empty text counts)."""
     df = ledger(spark, folder).select("entry_id", "counterparty_tax_id")

@@ -20,7 +20,7 @@ from tallyspark.operators.reconcile import BOTH, LEFT, RIGHT, STATUS, ComparePai
 from tallyspark.operators.rules import Rule, filter_rows, relative_day
 from tallyspark.plans.reference_sql import standardized
 from tallyspark.plans.sales_authority import tagged_sections
-from tallyspark.session import output_dir
+from tallyspark.session import job, output_dir
 from tallyspark.sources.sections import SECTION, read_section, write_sections
 from tallyspark.sources.tables import read_table
 
@@ -51,6 +51,7 @@ def full_reconciliation(spark: SparkSession, folder: str, keep_b_keys: bool = Fa
                      keep_b_keys=keep_b_keys)
 
 
+@job
 def reconcile_invoices_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices and payments matched on supplier tax ID and invoice code, amounts compared.
 
@@ -69,6 +70,7 @@ def reconcile_invoices_payments(spark: SparkSession, folder: str) -> DataFrame:
         STATUS, "tax_id", "invoice_code", "invoice_id", "payment_id", "amount_differs")
 
 
+@job
 def keep_b_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Matched pairs with the payment side's raw key after each canonical key."""
     m = full_reconciliation(spark, folder, keep_b_keys=True).matches()
@@ -76,6 +78,7 @@ def keep_b_keys(spark: SparkSession, folder: str) -> DataFrame:
                     "payee_tax_id", "invoice_code", "payment_ref")
 
 
+@job
 def select_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Matches and differences projected to keys plus chosen columns, without the status."""
     r = full_reconciliation(spark, folder)
@@ -90,6 +93,7 @@ def select_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     return matches.unionByName(diffs)
 
 
+@job
 def calculated_column(spark: SparkSession, folder: str) -> DataFrame:
     """Matched pairs with paid_ratio = payment amount ÷ invoice amount."""
     m = full_reconciliation(spark, folder).matches()
@@ -97,6 +101,7 @@ def calculated_column(spark: SparkSession, folder: str) -> DataFrame:
     return m.select("invoice_id", "payment_id", "paid_ratio")
 
 
+@job
 def reconcile_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Full outer match on invoice code alone (canonical keys); duplicates multiply."""
     r = reconcile(invoices(spark, folder), payments(spark, folder),
@@ -104,6 +109,7 @@ def reconcile_exact(spark: SparkSession, folder: str) -> DataFrame:
     return r.rows.select(STATUS, "invoice_code", "invoice_id", "payment_id", "amount_A", "amount_B")
 
 
+@job
 def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical invoice keys reached by two or more distinct raw texts, with side counts."""
     a = invoices(spark, folder).select(F.col("invoice_code").alias("raw"), F.lit(1).alias("a"),
@@ -121,6 +127,7 @@ def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def standardize_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment reference and its canonical key text."""
     df = payments(spark, folder).select("payment_id", "payment_ref")
@@ -134,12 +141,14 @@ def _approximate(spark: SparkSession, folder: str, keys) -> DataFrame:
     return r.rows.select("invoice_id", "payment_id", "invoice_code", STATUS)
 
 
+@job
 def reconcile_approximate(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices in id order each take the first free payment whose reference contains
     or is contained in the invoice code."""
     return _approximate(spark, folder, [KeyPair("invoice_code", "payment_ref", approximate=True)])
 
 
+@job
 def reconcile_mixed_keys(spark: SparkSession, folder: str) -> DataFrame:
     """As ``reconcile_approximate``, but the supplier tax IDs must also be equal (ID form)."""
     keys = [KeyPair("supplier_tax_id", "payee_tax_id", id_mode=True),
@@ -147,12 +156,14 @@ def reconcile_mixed_keys(spark: SparkSession, folder: str) -> DataFrame:
     return _approximate(spark, folder, keys)
 
 
+@job
 def filter_after(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices whose due date reads as a moment after 30 June 2026."""
     df = invoices(spark, folder).select("invoice_id", "due_date")
     return filter_rows(df, [Rule("due_date", "after", "2026-06-30")])
 
 
+@job
 def filter_not_equals(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices whose status is anything but exactly 'open' (null included)."""
     df = invoices(spark, folder).select("invoice_id", "status")
@@ -163,6 +174,7 @@ def filter_not_equals(spark: SparkSession, folder: str) -> DataFrame:
 RELATIVE_AS_OF = _dt.date(2026, 3, 15)
 
 
+@job
 def filter_relative_date(spark: SparkSession, folder: str) -> DataFrame:
     """Payments made after the first day of last month, relative to the pinned as-of day."""
     df = payments(spark, folder).select("payment_id", "paid_on")
@@ -170,6 +182,7 @@ def filter_relative_date(spark: SparkSession, folder: str) -> DataFrame:
     return filter_rows(df, [Rule("paid_on", "after", day)])
 
 
+@job
 def align_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     """Payments renamed to the invoice table's column names."""
     return align_payment_columns(spark, folder).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.staged import add_id_text
 from tallyspark.operators.reconcile import BOTH, LEFT, RIGHT, STATUS, KeyPair, reconcile
 from tallyspark.operators.rules import Rule, filter_rows
-from tallyspark.session import output_dir
+from tallyspark.session import job, output_dir
 from tallyspark.sources.sections import SECTION, read_section, write_sections
 from tallyspark.sources.tables import read_table
 from tallyspark.plans.reference_sql import standardized
@@ -18,18 +18,21 @@ def registry(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "taxpayer_registry")
 
 
+@job
 def standardize_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each registry tax ID and its ID form."""
     df = registry(spark, folder).select("registry_id", "tax_id")
     return add_id_text(df, "id_text", "tax_id")
 
 
+@job
 def filter_ends_with(spark: SparkSession, folder: str) -> DataFrame:
     """Registry rows whose legal name ends with the literal text 'S.A.'."""
     df = registry(spark, folder).select("registry_id", "legal_name")
     return filter_rows(df, [Rule("legal_name", "ends_with", "S.A.")])
 
 
+@job
 def reconcile_sellers_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct seller code paired with at most one taxpayer whose tax ID contains it.
 

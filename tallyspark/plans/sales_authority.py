@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.staged import add_day, add_id_text, add_key_text
 from tallyspark.operators.reconcile import BOTH, LEFT, RIGHT, STATUS, ComparePair, KeyPair, reconcile
 from tallyspark.operators.vouchers import add_voucher_code
-from tallyspark.session import output_dir
+from tallyspark.session import job, output_dir
 from tallyspark.sources.sections import SECTION, read_section, section_counts, write_dataset, write_sections
 from tallyspark.sources.tables import read_table
 
@@ -67,6 +67,7 @@ def tagged_sections(result) -> DataFrame:
     return rows.withColumn(SECTION, F.explode(sections))
 
 
+@job
 def reconcile_sales_authority(spark: SparkSession, folder: str) -> DataFrame:
     """Matches, one-sided rows and amount differences of sales against the register.
 
@@ -91,11 +92,13 @@ def _tag_result(result) -> DataFrame:
                          "diff_columns", SECTION)
 
 
+@job
 def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row: matches, only_a, only_b and differing pairs."""
     return reconciliation(spark, folder).summary()
 
 
+@job
 def reconcile_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The summary counts per month of issue ('yyyy-MM'; null when not a day).
 
@@ -118,6 +121,7 @@ def reconcile_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def diff_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per matched pair: the sales amount, the register total and whether they differ."""
     r = reconciliation(spark, folder)
@@ -127,6 +131,7 @@ def diff_values(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def diff_report(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs with any difference in amount, issue date or name, with only the differing values."""
     r = reconciliation(spark, folder, compares=ALL_COMPARES)
@@ -138,11 +143,13 @@ def diff_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def diff_column_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For each compared column, the number of pairs that differ in it (zeros included)."""
     return reconciliation(spark, folder, compares=ALL_COMPARES).difference_counts()
 
 
+@job
 def diff_relaxed(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs on voucher code alone; tax IDs compared in ID mode, names by containment."""
     a = sales_with_codes(spark, folder)
@@ -159,6 +166,7 @@ def diff_relaxed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def blank_key_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and register rows whose voucher code or tax ID key is blank, set aside.
 
@@ -182,6 +190,7 @@ def blank_key_rows(spark: SparkSession, folder: str) -> DataFrame:
     return write_dataset(rows, output_dir(spark, "blank_key_rows", folder))
 
 
+@job
 def key_overlap_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct voucher codes on each side and on both, from HyperLogLog sketches.
 
@@ -206,6 +215,7 @@ def key_overlap_estimate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def unmatched_with_registry_names(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows missing from the register, named from the latest registry entry per tax ID."""
     rows = reconciliation(spark, folder).only_a().select(
@@ -221,6 +231,7 @@ def unmatched_with_registry_names(spark: SparkSession, folder: str) -> DataFrame
         "entry_id", "tax_id", "legal_name")
 
 
+@job
 def preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """First ``n`` rows of each section in key order, with their rank."""
     rows = _tag_result(reconciliation(spark, folder))
@@ -235,6 +246,7 @@ def preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     )
 
 
+@job
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report sections and prepared inputs; return each section's written row count."""
     a = sales_with_codes(spark, folder)
@@ -262,6 +274,7 @@ WORKBOOK_COLUMNS = ["match_status", "voucher_code", "tax_id", "entry_id", "recor
                     "diff_columns", "amount_A", "amount_B"]
 
 
+@job
 def write_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """One workbook per voucher letter (A, B, C, Z or 'none') with the four report sheets.
 
@@ -364,6 +377,7 @@ def prepared_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     return a, b
 
 
+@job
 def reconcile_prepared_sides(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile the prepared sides, compare the amounts and add the gap to matched pairs.
 

@@ -21,7 +21,7 @@ from tallyspark.operators.vouchers import add_voucher_code, add_voucher_letter,
 from tallyspark.plans.reference_sql import standardized
 from tallyspark.plans.reference_sql import voucher_code as sql_voucher_code
 from tallyspark.plans.sales_authority import sales_with_codes
-from tallyspark.session import output_dir
+from tallyspark.session import job, output_dir
 from tallyspark.sources.sections import write_dataset
 from tallyspark.sources.tables import read_table
 
@@ -35,29 +35,34 @@ def sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sales_register")
 
 
+@job
 def standardize_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales row's amount text and the number it stands for."""
     df = sales(spark, folder).select("entry_id", "amount")
     return add_number(df, "amount_value", "amount")
 
 
+@job
 def standardize_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales row's issue date text and its calendar day (day first, time ignored)."""
     df = sales(spark, folder).select("entry_id", "issue_date")
     return add_day(df, "issue_day", "issue_date")
 
 
+@job
 def voucher_type_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales row's voucher type text and its tax letter ('' when none)."""
     df = sales(spark, folder).select("entry_id", "voucher_type")
     return add_voucher_letter(df, read_table(spark, folder, "voucher_types"), "voucher_type")
 
 
+@job
 def voucher_code(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales row's voucher code: point of sale, number and type letter."""
     return sales_with_codes(spark, folder).select("entry_id", "voucher_code")
 
 
+@job
 def voucher_code_problems(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows whose voucher code was built from unusable parts, written as a quarantine."""
     df = sales(spark, folder).select("entry_id", "voucher_type", "point_of_sale", "voucher_number")
@@ -70,17 +75,20 @@ def voucher_code_problems(spark: SparkSession, folder: str) -> DataFrame:
     return write_dataset(listed, output_dir(spark, "voucher_code_problems", folder))
 
 
+@job
 def numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Sales register columns usable in arithmetic."""
     return numeric_column_profile(sales(spark, folder))
 
 
+@job
 def filter_before(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows whose issue date reads as a moment before 1 June 2025."""
     df = sales(spark, folder).select("entry_id", "issue_date")
     return filter_rows(df, [Rule("issue_date", "before", "2025-06-01")])
 
 
+@job
 def filter_all(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows issued in 2026, in pesos, above five thousand (every rule must hold)."""
     df = sales(spark, folder).select("entry_id", "issue_date", "currency", "amount")
@@ -92,12 +100,14 @@ def filter_all(spark: SparkSession, folder: str) -> DataFrame:
     return filter_rows(df, rules, "AND", types={"amount": "float"})
 
 
+@job
 def filter_starts_with(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows whose seller code starts with the letter K."""
     df = sales(spark, folder).select("entry_id", "seller_code")
     return filter_rows(df, [Rule("seller_code", "starts_with", "K")])
 
 
+@job
 def filter_is_null(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows without a customer tax ID (an empty text is a value)."""
     df = sales(spark, folder).select("entry_id", "loaded_at", "customer_tax_id")
@@ -119,6 +129,7 @@ def _export_rows(spark: SparkSession, folder: str) -> DataFrame:
     return filter_rows(_export_input(spark, folder), EXPORT_RULES, "AND")
 
 
+@job
 def filter_export_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Build voucher codes, rescale dollar amounts, keep rows passing every rule, write them.
 
@@ -131,6 +142,7 @@ def filter_export_sales(spark: SparkSession, folder: str) -> DataFrame:
     return kept
 
 
+@job
 def filter_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and columns loaded, rows kept and updates configured by the filter job."""
     raw = sales(spark, folder)
@@ -144,6 +156,7 @@ def filter_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def filter_sales_by_name_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows whose customer name matches 'ález' (any case) with amount above 10000; written."""
     df = sales(spark, folder).select("entry_id", "customer_name", "amount")

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.session import output_dir
+from tallyspark.session import job, output_dir
 from tallyspark.sources.sections import SECTION, read_section, write_sections
 from tallyspark.sources.tables import read_table
 from tallyspark.sources import uploads
@@ -19,11 +19,13 @@ def files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "uploaded_files")
 
 
+@job
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Data records of the uploaded CSV files, every cell as text."""
     return uploads.scan_csv(files(spark, folder))
 
 
+@job
 def scan_csv_decimal_comma(spark: SparkSession, folder: str) -> DataFrame:
     """The two amount columns of the uploaded CSV files read with ',' as decimal mark."""
     df = uploads.scan_csv(files(spark, folder))
@@ -34,6 +36,7 @@ def scan_csv_decimal_comma(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def list_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """The sheets of every uploaded workbook with their position.
 
@@ -50,6 +53,7 @@ def list_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return read_section(spark, path, "sheets", schema).select("path", "position", "sheet")
 
 
+@job
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Data rows of every sheet of the uploaded workbooks that has the sales header."""
     return uploads.scan_workbooks(files(spark, folder))

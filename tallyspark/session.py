@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import tempfile
 import zipfile
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OUTPUT_ROOT = "tallyspark-output"
 
@@ -57,46 +59,33 @@ def output_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 # columns of one input, and the derived set then grows combinatorially in the
 # optimizer.  The only rule it feeds, inferring extra IS NOT NULL filters, brings
 # little here.  Adaptive execution re-plans joins from runtime sizes and splits
-# skewed join partitions.
+# skewed join partitions.  Batches for Python are bounded by bytes, as texts may be long.
 SESSION_SETTINGS = {
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers.
 
-    Jobs that parse files run Python inside tasks.  Unless the package is already
-    installed on the workers, it is zipped once per Spark context into the shared
-    folder and registered with ``addPyFile``.
+    Jobs that run Python inside tasks need it there.  It is zipped once per Spark
+    context into a temporary file of the driver, which ``addPyFile`` then serves to
+    the executors, so the shared folder may be in any store Spark can reach.
     """
     sc = spark.sparkContext
     if getattr(sc, "_tallyspark_shipped", False):
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    files = []
-    for root, _, names in os.walk(package):
-        for name in sorted(names):
-            if name.endswith(".py") or name.endswith(".sql"):
-                full = os.path.join(root, name)
-                files.append(full)
-                with open(full, "rb") as fh:
-                    digest.update(full.encode("utf-8") + fh.read())
-    folder = f"{shared_dir(spark)}/{_OUTPUT_ROOT}/_code"
-    if folder.startswith("file:"):
-        folder = folder[len("file:"):]
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, f"tallyspark-{digest.hexdigest()[:12]}.zip")
-    if not os.path.exists(target):
-        partial = target + f".{os.getpid()}.part"
-        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as zf:
-            base = os.path.dirname(package)
-            for full in files:
-                zf.write(full, os.path.relpath(full, base))
-        os.replace(partial, target)
+    target = os.path.join(tempfile.mkdtemp(prefix="tallyspark-code-"), "tallyspark.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for root, _, names in os.walk(package):
+            for name in sorted(names):
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(target)
     sc._tallyspark_shipped = True
 
@@ -109,3 +98,14 @@ def configure(spark: SparkSession) -> SparkSession:
     shared_dir(spark)
     ship_package(spark)
     return spark
+
+
+def job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator for jobs ``(spark, folder) -> DataFrame``: prepares the session first."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        configure(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run

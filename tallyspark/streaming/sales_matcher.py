@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions.staged import add_canonical, add_values_differ
 from tallyspark.operators.vouchers import add_voucher_code
-from tallyspark.session import output_dir
+from tallyspark.session import job, output_dir
 
 
 def keyed_sales(sales: DataFrame, voucher_types: DataFrame) -> DataFrame:
@@ -78,6 +78,7 @@ def start(spark: SparkSession, sales_path: str, voucher_types: DataFrame, regist
     return writer.start(out_path)
 
 
+@job
 def stream_sales_authority_match(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stream over everything loaded so far and return all rows it has appended."""
     base = output_dir(spark, "stream_sales_authority_match", folder)
