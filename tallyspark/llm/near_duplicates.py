@@ -99,17 +99,52 @@ def _signed(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int
             ], schema=schema)
 
 
-def _bagged(batches: Iterator[pa.RecordBatch], width: int):
-    """(bag, shingles): a sorted 32-bit hash for every occurrence, repeats told apart."""
+def _bagged(batches: Iterator[pa.RecordBatch], width: int, size: int):
+    """(bag, shingles, marks) of each text.
+
+    ``shingles``: a sorted 32-bit hash for every occurrence, repeats told apart;
+    ``marks``: 16 bits of each register of the signature.
+    """
     for batch in batches:
         for texts in text_slices(batch["text"], _SLICE):
             text, gram, weight = _bags(texts, width)
             again = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
-            marks = (mix(np.repeat(gram, weight) + again.astype(np.uint64) * _OTHER) >> np.uint64(32)).astype(np.uint32)
+            hashes = (mix(np.repeat(gram, weight) + again.astype(np.uint64) * _OTHER) >> np.uint64(32)).astype(np.uint32)
             ends = np.cumsum(np.bincount(np.repeat(text, weight)))
-            bags = [np.sort(part).tobytes() for part in np.split(marks, ends[:-1])]
-            yield pa.RecordBatch.from_arrays([pa.array(_digests(text, gram, weight)), pa.array(bags, pa.binary())],
-                                             ["bag", "shingles"])
+            bags = [np.sort(part).tobytes() for part in np.split(hashes, ends[:-1])]
+            marks = bag_signatures(text, gram, weight, len(ends), size).view(np.uint64)
+            marks = [row.tobytes() for row in (mix(marks) >> np.uint64(48)).astype(np.uint16)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_digests(text, gram, weight)), pa.array(bags, pa.binary()), pa.array(marks, pa.binary())],
+                ["bag", "shingles", "marks"])
+
+
+def _near_pairs(batches: Iterator[pa.RecordBatch], least: float):
+    """Pairs of other classes whose signatures agree enough, within each run of one block."""
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        bag, root, chunk = (rows[c].to_numpy() for c in ("bag", "root", "chunk"))
+        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint16).reshape(len(bag), -1)
+        apart = rows["x"][0].as_py() != rows["y"][0].as_py()
+        left, right = [], []
+        for i in range(len(bag) - 1):
+            others = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
+            others = others[chunk[others] != chunk[i]] if apart else others
+            near = others[(marks[others] == marks[i]).mean(axis=1) >= least]
+            left.append(np.minimum(bag[near], bag[i]))
+            right.append(np.maximum(bag[near], bag[i]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64))
+                                           for x in (left, right)], ["a", "b"])
+
+    waiting = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if waiting is None else [waiting, batch]).combine_chunks()
+        keys = np.column_stack([rows[c].to_numpy() for c in ("bucket", "x", "y")])
+        starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
+        for start, end in zip(starts, starts[1:]):
+            yield pairs(rows.slice(start, end - start))
+        waiting = rows.slice(starts[-1]).combine_chunks().to_batches()[0] if rows.num_rows else None
+    if waiting is not None:
+        yield pairs(pa.Table.from_batches([waiting]))
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch], similarity: float):
@@ -145,17 +180,19 @@ def connected(edges: DataFrame) -> DataFrame:
         known = now
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 24, rows: int = 5,
-                           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 30, rows: int = 8,
+                           block: int = 1000, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of near copies that each document belongs to.
 
     Two texts are linked if their bags of ``width``-word shingles overlap by at least
     ``similarity`` (common occurrences by all occurrences); a class is what links join.
     Texts of one bag are one node from the start.  BagMinHash signatures, in ``bands`` of
     ``rows`` registers, put similar nodes into common buckets: at 0.8 a pair is missed
-    once in 10,000.  Within a bucket every node is compared with the bucket's least one,
-    and afterwards only with nodes that are still in another class, so a large group of
-    near copies costs one comparison for each member.
+    four times in 1,000, at 0.85 once in 10,000.  Every node is first compared with the
+    node of its bucket that meets most others, which joins most of a large group of near
+    copies at one comparison for each member.  Nodes of a bucket that are then still in
+    different classes are compared by signature, in blocks of about ``block`` nodes, and
+    only pairs within four standard errors of the threshold by their texts.
 
     Returns doc_id, class_id (the least doc_id of the class), class_key (the class itself,
     also where ids are missing) and the row's key.  Texts without words match only equal
@@ -173,11 +210,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int
 
     nodes = signed.groupBy("bag").agg(F.first("buckets").alias("buckets"), F.min("key").alias("key"))
     entries = nodes.select("bag", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("bag").alias("pivot"), F.max("bag").alias("top")).where("pivot < top")
-    members = entries.join(shared.select("bucket", "pivot"), "bucket").checkpoint()
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = entries.join(shared, "bucket").checkpoint()
+    met = members.groupBy("bag").agg(F.sum("size").alias("met"))
+    pivots = members.join(met, "bag").groupBy("bucket").agg(F.max(F.struct("met", "bag"))["bag"].alias("pivot"))
+    star = members.join(pivots, "bucket").where("bag != pivot").select(
+        F.least("pivot", "bag").alias("a"), F.greatest("pivot", "bag").alias("b"))
     wanted = nodes.join(members.select("bag").distinct(), "bag", "left_semi").select("key")
     bags = source.select("key", "text").join(wanted, "key", "left_semi").select("text").mapInArrow(
-        lambda b: _bagged(b, width), "bag long, shingles binary").dropDuplicates(["bag"]).checkpoint()
+        lambda b: _bagged(b, width, bands * rows), "bag long, shingles binary, marks binary").dropDuplicates(["bag"]).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
         left = bags.select(F.col("bag").alias("a"), F.col("shingles").alias("left"))
@@ -185,15 +226,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int
         return pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
             lambda b: _overlaps(b, similarity), "a long, b long")
 
-    links = linked(members.where("bag != pivot").select(F.col("pivot").alias("a"), F.col("bag").alias("b"))).checkpoint()
+    links = linked(star).checkpoint()
     found = connected(links)
     rooted = members.join(found, members["bag"] == found["node"], "left").select(
-        "bucket", "bag", "pivot", F.coalesce("root", "bag").alias("root"))
+        "bucket", "size", "bag", F.coalesce("root", "bag").alias("root"))
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = rooted.join(mixed.select("bucket"), "bucket", "left_semi").where("bag != pivot").checkpoint()
-    left, right = (apart.select("bucket", F.col("bag").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    across = left.join(right, "bucket").where("root_a < root_b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    chunks = F.ceil(F.col("size") / block)
+    apart = rooted.where("size > 2").join(mixed.select("bucket"), "bucket", "left_semi").join(
+        bags.select("bag", "marks"), "bag").withColumn("chunk", F.pmod(F.xxhash64("bag"), chunks))
+    apart = apart.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1))).select(
+        "bucket", F.least("chunk", "other").alias("x"), F.greatest("chunk", "other").alias("y"), "chunk", "bag", "root", "marks")
+    least = similarity - 4 * (similarity * (1 - similarity) / (bands * rows)) ** 0.5
+    across = apart.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y").mapInArrow(
+        lambda b: _near_pairs(b, least), "a long, b long")
     found = connected(links.union(linked(across)))
 
     classed = signed.join(found, signed["bag"] == found["node"], "left").select(
