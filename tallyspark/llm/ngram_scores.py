@@ -43,14 +43,14 @@ class _Grams:
             where.append(inside + k - 1)
             grams.append(hashes[inside] ^ _ORDER_SEEDS[k])
         every = np.concatenate(grams)
-        owner = np.concatenate([self.text[w] for w in where])
+        owner = np.concatenate([self.text[w] for w in where]).astype(np.int32)
         # The sort is stable and texts ascend, so a text's occurrences of a gram adjoin.
         by_gram = np.argsort(every, kind="stable")
         every, owner = every[by_gram], owner[by_gram]
         new = np.r_[True, every[1:] != every[:-1]][:len(every)]
         runs = np.flatnonzero(new | np.r_[True, owner[1:] != owner[:-1]][:len(every)])
         times = np.diff(np.r_[runs, len(every)])
-        index, own = np.empty(len(every), np.int64), np.empty(len(every), np.int64)
+        index, own = np.empty(len(every), np.int32), np.empty(len(every), np.int32)
         index[by_gram], own[by_gram] = np.cumsum(new), np.repeat(times, times)
         # The empty gram comes first, under key 0, and occurs with every word.
         first = np.flatnonzero(new)
@@ -58,7 +58,7 @@ class _Grams:
         self.counts = np.r_[count, np.diff(np.r_[first, len(every)])]
         self.places, self.own, at = [np.zeros(count, np.int64)], [np.bincount(self.text)[self.text] if count else self.text], 0
         for w in where:
-            place, times = np.full(count, -1), np.zeros(count, np.int64)
+            place, times = np.full(count, -1, np.int32), np.zeros(count, np.int32)
             place[w], times[w] = index[at:at + len(w)], own[at:at + len(w)]
             self.places.append(place)
             self.own.append(times)
@@ -127,7 +127,7 @@ def _scored(block: pa.Table, totals: pa.Table, order: int, backoff: float) -> pa
                      "mean_log_score": mean})
 
 
-def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_bytes: int = 8 << 20,
+def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_bytes: int = 4 << 20,
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text by the n-grams of all the others.
 
@@ -150,10 +150,10 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"),
                        row_key(doc_id, text).alias("key"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // block_bytes + 1
+    blocks, parts = size // block_bytes + 1, size // (2 * block_bytes) + 1
     dealt = rows.select("doc_id", "text", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).alias("block"))
     counts = dealt.groupBy("block").applyInArrow(
-        lambda block: _counted(block, order, blocks), "block long, part long, grams binary, counts binary")
+        lambda block: _counted(block, order, parts), "block long, part long, grams binary, counts binary")
     totals = counts.groupBy("part").applyInArrow(_summed, "block long, part long, totals binary")
     kind = rows.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
