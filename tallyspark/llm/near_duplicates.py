@@ -119,21 +119,35 @@ def _bagged(batches: Iterator[pa.RecordBatch], width: int, size: int):
                 ["bag", "shingles", "marks"])
 
 
-def _near_pairs(batches: Iterator[pa.RecordBatch], least: float):
-    """Pairs of other classes whose signatures agree enough, within each run of one block."""
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
+def _overlap(left: np.ndarray, right: np.ndarray) -> float:
+    """Common occurrences of two bags by all occurrences."""
+    merged = np.sort(np.concatenate([left, right]), kind="stable")
+    both = np.count_nonzero(merged[1:] == merged[:-1])
+    return both / (len(merged) - both)
+
+
+def _overlaps(batches: Iterator[pa.RecordBatch], similarity: float):
+    for batch in batches:
+        kept = [_overlap(*(np.frombuffer(x.as_buffer(), np.uint32) for x in pair)) >= similarity
+                for pair in zip(batch["left"], batch["right"])]
+        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+
+def _linked_in_blocks(batches: Iterator[pa.RecordBatch], similarity: float, least: float):
+    """Links between nodes of different classes within each run of rows of one block."""
+    def links(rows: pa.Table) -> pa.RecordBatch:
         bag, root, chunk = (rows[c].to_numpy() for c in ("bag", "root", "chunk"))
         marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint16).reshape(len(bag), -1)
+        shingles = [np.frombuffer(x, np.uint32) for x in rows["shingles"].to_pylist()]
         apart = rows["x"][0].as_py() != rows["y"][0].as_py()
-        left, right = [], []
+        found = []
         for i in range(len(bag) - 1):
             others = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
             others = others[chunk[others] != chunk[i]] if apart else others
             near = others[(marks[others] == marks[i]).mean(axis=1) >= least]
-            left.append(np.minimum(bag[near], bag[i]))
-            right.append(np.maximum(bag[near], bag[i]))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64))
-                                           for x in (left, right)], ["a", "b"])
+            found += [(bag[i], bag[j]) for j in near if _overlap(shingles[i], shingles[j]) >= similarity]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], ["a", "b"])
 
     waiting = None
     for batch in batches:
@@ -141,23 +155,10 @@ def _near_pairs(batches: Iterator[pa.RecordBatch], least: float):
         keys = np.column_stack([rows[c].to_numpy() for c in ("bucket", "x", "y")])
         starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
         for start, end in zip(starts, starts[1:]):
-            yield pairs(rows.slice(start, end - start))
+            yield links(rows.slice(start, end - start))
         waiting = rows.slice(starts[-1]).combine_chunks().to_batches()[0] if rows.num_rows else None
     if waiting is not None:
-        yield pairs(pa.Table.from_batches([waiting]))
-
-
-def _overlaps(batches: Iterator[pa.RecordBatch], similarity: float):
-    for batch in batches:
-        kept = []
-        for left, right in zip(batch["left"], batch["right"]):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint32) for x in (left, right))
-            both = 0
-            if min(len(a), len(b)) >= similarity * max(len(a), len(b)):
-                merged = np.sort(np.concatenate([a, b]), kind="stable")
-                both = np.count_nonzero(merged[1:] == merged[:-1])
-            kept.append(both >= similarity * (len(a) + len(b) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+        yield links(pa.Table.from_batches([waiting]))
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -220,26 +221,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int
     bags = source.select("key", "text").join(wanted, "key", "left_semi").select("text").mapInArrow(
         lambda b: _bagged(b, width, bands * rows), "bag long, shingles binary, marks binary").dropDuplicates(["bag"]).checkpoint()
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        left = bags.select(F.col("bag").alias("a"), F.col("shingles").alias("left"))
-        right = bags.select(F.col("bag").alias("b"), F.col("shingles").alias("right"))
-        return pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
-            lambda b: _overlaps(b, similarity), "a long, b long")
-
-    links = linked(star).checkpoint()
+    left = bags.select(F.col("bag").alias("a"), F.col("shingles").alias("left"))
+    right = bags.select(F.col("bag").alias("b"), F.col("shingles").alias("right"))
+    links = star.distinct().join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
+        lambda b: _overlaps(b, similarity), "a long, b long").checkpoint()
     found = connected(links)
     rooted = members.join(found, members["bag"] == found["node"], "left").select(
         "bucket", "size", "bag", F.coalesce("root", "bag").alias("root"))
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     chunks = F.ceil(F.col("size") / block)
     apart = rooted.where("size > 2").join(mixed.select("bucket"), "bucket", "left_semi").join(
-        bags.select("bag", "marks"), "bag").withColumn("chunk", F.pmod(F.xxhash64("bag"), chunks))
+        bags, "bag").withColumn("chunk", F.pmod(F.xxhash64("bag"), chunks))
     apart = apart.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1))).select(
-        "bucket", F.least("chunk", "other").alias("x"), F.greatest("chunk", "other").alias("y"), "chunk", "bag", "root", "marks")
+        "bucket", F.least("chunk", "other").alias("x"), F.greatest("chunk", "other").alias("y"), "chunk", "bag", "root", "marks", "shingles")
     least = similarity - 4 * (similarity * (1 - similarity) / (bands * rows)) ** 0.5
     across = apart.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y").mapInArrow(
-        lambda b: _near_pairs(b, least), "a long, b long")
-    found = connected(links.union(linked(across)))
+        lambda b: _linked_in_blocks(b, similarity, least), "a long, b long")
+    found = connected(links.union(across.distinct()))
 
     classed = signed.join(found, signed["bag"] == found["node"], "left").select(
         "doc_id", "key", F.coalesce("root", "bag").alias("class_key"))
