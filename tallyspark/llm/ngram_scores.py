@@ -11,20 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.rows import row_key
-from tallyspark.llm.words import Texts, find_words, mix, text_slices
+from tallyspark.llm.words import find_words, mix, text_slices
 from tallyspark.session import ensure_checkpoint_dir
 
 _ORDER_SEEDS = mix(np.arange(1, 65, dtype=np.uint64))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _joined(texts: pa.ChunkedArray) -> Texts:
-    """All texts of a column as one slice."""
-    column = texts.cast(pa.large_string()).combine_chunks()
-    column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-    return next(text_slices(column, 1 << 62))
-
-
 class _Grams:
     """The distinct n-grams of a block of texts, of orders 0 (the empty one) to ``order``.
 
@@ -32,16 +25,21 @@ class _Grams:
     where the text has fewer words before; ``own`` says how often the word's text has it.
     """
 
-    def __init__(self, texts: Texts, order: int):
-        words = find_words(texts)
-        self.text, count = words.text, len(words.text)
-        hashes, where, grams = words.hash, [], []
+    def __init__(self, column: pa.ChunkedArray, order: int, bits: int):
+        texts, words = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        column = pa.concat_arrays(column.cast(pa.large_string()).chunks)
+        for part in text_slices(column):
+            found = find_words(part)
+            texts.append(found.text + part.first)
+            words.append(found.hash)
+        self.text, words = np.concatenate(texts), np.concatenate(words)
+        count, hashes, where, grams = len(words), words, [], []
         for k in range(1, order + 1):
             if k > 1:
-                hashes = mix(hashes[:-1] * _STEP + words.hash[k - 1:])
+                hashes = mix(hashes[:-1] * _STEP + words[k - 1:])
             inside = np.flatnonzero(self.text[k - 1:] == self.text[:count - k + 1])
             where.append(inside + k - 1)
-            grams.append(hashes[inside] ^ _ORDER_SEEDS[k])
+            grams.append(np.maximum((hashes[inside] ^ _ORDER_SEEDS[k]) >> np.uint64(64 - bits), np.uint64(1)))
         every = np.concatenate(grams)
         owner = np.concatenate([self.text[w] for w in where]).astype(np.int32)
         # The sort is stable and texts ascend, so a text's occurrences of a gram adjoin.
@@ -74,10 +72,10 @@ def _unpacked(data: bytes, kind=np.uint64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def _counted(block: pa.Table, order: int, parts: int) -> pa.Table:
+def _counted(block: pa.Table, order: int, bits: int, parts: int) -> pa.Table:
     """One row for each part of the hash range: the block's grams there and their counts."""
-    grams = _Grams(_joined(block["text"]), order)
-    width = (1 << 64) // parts + 1
+    grams = _Grams(block["text"], order, bits)
+    width = (1 << bits) // parts + 1
     edges = np.searchsorted(grams.keys, np.array([width * i for i in range(1, parts)], np.uint64))
     rows = []
     for part, (keys, counts) in enumerate(zip(np.split(grams.keys, edges), np.split(grams.counts, edges))):
@@ -104,9 +102,9 @@ def _summed(part: pa.Table) -> pa.Table:
                      "totals": pa.array([_packed(x) for x in np.split(total, ends)], pa.binary())})
 
 
-def _scored(block: pa.Table, totals: pa.Table, order: int, backoff: float) -> pa.Table:
+def _scored(block: pa.Table, totals: pa.Table, order: int, bits: int, backoff: float) -> pa.Table:
     """Scores of a block's documents from the counts of all their n-grams."""
-    grams = _Grams(_joined(block["text"]), order)
+    grams = _Grams(block["text"], order, bits)
     texts = block.num_rows
     words = np.bincount(grams.text, minlength=texts)
     log_score = np.zeros(texts)
@@ -140,7 +138,8 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_
     sends each of its n-grams once, with its count, to the part of the count table that
     holds the gram's hash; the parts add up the counts and join them back to the blocks,
     where every document sums its words' logarithms.  So a frequent n-gram costs one row a
-    block, and no part is larger than others.
+    block, and no part is larger than others.  Hashes are 20 bits wider than the corpus
+    needs, so about one n-gram in a million is taken for another.
 
     Returns doc_id, n_words, log_score (their sum) and mean_log_score (null without
     words).  Null texts have no words; repeated rows count as documents of their own; an
@@ -151,11 +150,12 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_
                        row_key(doc_id, text).alias("key"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, parts = size // block_bytes + 1, size // (2 * block_bytes) + 1
+    bits = min(64, size.bit_length() + 20)
     dealt = rows.select("doc_id", "text", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).alias("block"))
     counts = dealt.groupBy("block").applyInArrow(
-        lambda block: _counted(block, order, parts), "block long, part long, grams binary, counts binary")
+        lambda block: _counted(block, order, bits, parts), "block long, part long, grams binary, counts binary")
     totals = counts.groupBy("part").applyInArrow(_summed, "block long, part long, totals binary")
     kind = rows.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        lambda block, found: _scored(block, found, order, backoff),
+        lambda block, found: _scored(block, found, order, bits, backoff),
         f"doc_id {kind}, n_words long, log_score double, mean_log_score double")
