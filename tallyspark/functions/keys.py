@@ -18,7 +18,9 @@ def canonical_number(num_text: Column, trimmed: Column, digits: int = 15) -> Col
     """
     d = num_text.cast("double")
     whole = F.rint(d) == d
-    as_long = d.try_cast("bigint")
+    # Doubles hold whole numbers exactly up to 2**53; longer ones are read as decimals.
+    as_long = F.when(F.abs(d) < 2.0 ** 53, d.try_cast("bigint")).otherwise(
+        num_text.try_cast("decimal(38,0)").try_cast("bigint"))
     rounded = F.format_string(f"%.{digits}g", d)
     plain = F.when(F.abs(d) >= 1, rounded.try_cast("decimal(38,18)")).otherwise(
         rounded.try_cast("decimal(38,37)")

@@ -25,8 +25,10 @@ def _integer_text(c: Column) -> Column:
     d = F.when(t.rlike(NUMBER_PATTERN), t).cast("double")
     finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
     small = d.try_cast("bigint")
-    big = d.try_cast("decimal(38,0)")
-    return F.when(finite, F.coalesce(small.cast("string"), big.cast("string")))
+    # Doubles hold whole numbers exactly up to 2**53; longer ones are read as decimals.
+    exact = F.regexp_replace(t, r"\.[0-9]*$", "").try_cast("decimal(38,0)")
+    big = F.coalesce(exact, d.try_cast("decimal(38,0)"))
+    return F.when(finite, F.when(F.abs(d) < 2.0 ** 53, small.cast("string")).otherwise(big.cast("string")))
 
 
 def readable_integer(c: Column) -> Column:

@@ -39,9 +39,6 @@ from tallyspark.session import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 
-class AssignmentDidNotConverge(RuntimeError):
-    """Raised when candidate edges remain after the allowed number of rounds."""
-
 
 def _side(rows: DataFrame, key: str, order: str, rid: str, prefix: str):
     """Numbered rows (k, pos, ord, rid) and key state (k, cnt, off) of one side."""
@@ -68,7 +65,6 @@ def first_free_assignment(
     b_order: str = "ob",
     a_id: str = "a_id",
     b_id: str = "b_id",
-    max_rounds: int = 500,
 ) -> DataFrame:
     """Pairs (a_id, b_id) of the first-free assignment.
 
@@ -88,7 +84,7 @@ def first_free_assignment(
         .checkpoint(eager=True)
     )
     rounds: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:
         top_a = (
             sa.filter(F.col("offa") < F.col("na"))
             .withColumn("pa", F.col("offa") + 1)
@@ -185,10 +181,6 @@ def first_free_assignment(
             .checkpoint(eager=True)
         )
         e = live.select("ka", "kb")
-    else:
-        raise AssignmentDidNotConverge(
-            f"candidate edges remain after {max_rounds} rounds; no partial assignment is returned"
-        )
     if not rounds:
         b_type = rb.schema["rb"].dataType
         return ra.select(F.col("ra").alias(a_id), F.lit(None).cast(b_type).alias(b_id)).filter(

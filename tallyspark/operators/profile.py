@@ -11,7 +11,7 @@ from typing import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, IntegralType, StringType
 
 from tallyspark.functions.staged import _tmp, add_day, add_number
 from tallyspark.operators.align import quoted
@@ -39,23 +39,17 @@ def _text_flags(df: DataFrame, column: str):
     return df, aggs, [num, day]
 
 
-def type_profile(df: DataFrame, sample_size: int | None = None,
-                 order_by: Iterable[str] = ()) -> DataFrame:
+def type_profile(df: DataFrame) -> DataFrame:
     """One row per column: ``column_name`` and ``logical_type`` (int, float, date, str).
 
     A native integer column is 'int', floating or decimal 'float', date or
     timestamp 'date'.  A text column whose every non-null value is a number is
     'int' when all are whole, else 'float'; else 'date' when every value has a
     date shape and reads as a day; else 'str' (also when it has no values).
-    With ``sample_size`` only the first non-null values in ``order_by`` order
-    are looked at.
     """
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     fixed = {f.name: native_type(f.dataType) or "str" for f in df.schema.fields}
-    base = df
-    if sample_size is not None:
-        base = df.orderBy(*order_by).limit(sample_size) if order_by else df.limit(sample_size)
-    work, aggs, names = base, [], []
+    work, aggs, names = df, [], []
     for c in text_cols:
         work, col_aggs, _ = _text_flags(work, c)
         base_index = len(aggs)
@@ -83,9 +77,9 @@ def type_profile(df: DataFrame, sample_size: int | None = None,
     return summary.select(F.inline(F.array(*entries)))
 
 
-def detect_types(df: DataFrame, **kwargs) -> dict[str, str]:
+def detect_types(df: DataFrame) -> dict[str, str]:
     """``type_profile`` as a {column: type} dictionary (one small row per column)."""
-    return {r["column_name"]: r["logical_type"] for r in type_profile(df, **kwargs).collect()}
+    return {r["column_name"]: r["logical_type"] for r in type_profile(df).collect()}
 
 
 def convert_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
@@ -109,6 +103,8 @@ def convert_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
         if logical == "str":
             if not isinstance(f.dataType, StringType):
                 out = out.withColumn(f.name, c.cast("string"))
+        elif logical == "int" and isinstance(f.dataType, IntegralType):
+            out = out.withColumn(f.name, c.cast("bigint"))
         elif logical in ("int", "float"):
             if is_numeric_type(f.dataType):
                 value = c.cast("double")

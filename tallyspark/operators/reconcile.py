@@ -34,7 +34,6 @@ beyond formatting; ``diff_columns`` names them in mapping order.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from functools import reduce
 from typing import Sequence
@@ -48,7 +47,6 @@ from tallyspark.operators.align import align_columns, check_mappings, quoted
 from tallyspark.operators.assignment import first_free_assignment
 from tallyspark.operators.containment import containment_pairs
 
-log = logging.getLogger(__name__)
 
 STATUS = "match_status"
 BOTH, LEFT, RIGHT = "both", "left_only", "right_only"
@@ -232,8 +230,6 @@ def reconcile(
     a_id: str | None = None,
     b_id: str | None = None,
     min_length: int = 3,
-    max_rounds: int = 500,
-    skew_sample: float = 0.01,
 ) -> Reconciliation:
     """Reconcile A with B on ``keys`` and compare ``compares`` on matched pairs.
 
@@ -246,8 +242,7 @@ def reconcile(
 
     ``match_blank_keys=False`` sends rows with a blank key part ('' after
     standardisation) straight to the one-sided results instead of letting blanks
-    match each other.  ``skew_sample`` is the fraction of rows sampled to find
-    hot exact keys (0 turns the search off).
+    match each other.
 
     Approximate matching needs the order of each side: ``a_order`` and
     ``b_order`` columns (ascending), with ``a_id``/``b_id`` unique row ids.  When
@@ -288,7 +283,7 @@ def reconcile(
     if approximate:
         return _reconcile_approximate(
             a, b_al, keys, compares, a_names, b_names, a_raw, b_raw, b_keep, value_columns,
-            a_order, b_order, a_id, b_id, min_length, max_rounds, match_blank_keys,
+            a_order, b_order, a_id, b_id, min_length, match_blank_keys,
         )
 
     def keyed_a(df: DataFrame) -> DataFrame:
@@ -311,119 +306,37 @@ def reconcile(
         side = side.withColumn(IN_B, F.lit(True))
         return side if match_blank_keys else _unmatchable_blanks(side, key_names, "b")
 
-    a_side, b_side = keyed_a(a), keyed_b(b_al)
-    hot = []
-    if skew_sample and _spans_many_tasks(a, b_al):
-        # Sample the raw rows first, so only the sample is standardised.
-        hot = _hot_keys(keyed_a(a.sample(skew_sample, seed=17)),
-                        keyed_b(b_al.sample(skew_sample, seed=29)), key_names)
-    if hot:
-        rows = _skew_split_join(a_side, b_side, key_names, hot)
-    else:
-        rows = a_side.join(b_side, key_names, "full_outer")
+    rows = _outer_join(keyed_a(a), keyed_b(b_al), key_names if match_blank_keys else [*key_names, _ALONE])
     if not match_blank_keys:
-        for k in key_names:
-            rows = rows.withColumn(
-                k, F.when(F.col(quoted(k)).startswith(_UNMATCHABLE), F.lit("")).otherwise(
-                    F.col(quoted(k))))
+        rows = rows.drop(_ALONE)
     rows = _add_differences(rows, compares, value_columns)
     return _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
                    value_columns)
 
 
-# A key is hot when its sampled rows exceed this share of one task's rows, and it
-# has at least this many sampled rows.
-_HOT_SHARE_OF_TASK = 0.5
-_HOT_MIN_SAMPLED = 20
+def _outer_join(a_side: DataFrame, b_side: DataFrame, names: list[str]) -> DataFrame:
+    """All pairs of equal keys, then A's and B's rows without partner.
 
+    A left outer join and an anti join for what B has left: unlike one full outer join,
+    adaptive execution can split a key that holds many rows in both of them.
+    """
+    pairs = a_side.join(b_side, names, "left_outer")
+    alone = b_side.join(a_side.select(*[F.col(quoted(n)) for n in names]), names, "left_anti")
+    own = set(b_side.columns)
+    return pairs.union(alone.select(*[
+        F.col(quoted(f.name)) if f.name in own else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in pairs.schema.fields]))
 
-def _spans_many_tasks(a: DataFrame, b: DataFrame) -> bool:
-    """True when the inputs fill more than twice as many tasks as there are shuffle partitions.
 
-    A key can only overload one task when the data is spread over many; inputs
-    this small are joined without looking for hot keys.  File-backed inputs are
-    judged by their files (count, then total size against the split size) without
-    planning the query; in-memory inputs by their partitions.
-    """
-    spark = a.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    files = list(a.inputFiles()) + list(b.inputFiles())
-    if not files:
-        return a.rdd.getNumPartitions() + b.rdd.getNumPartitions() > 2 * parts
-    if len(files) > 2 * parts:
-        return True
-    split = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = spark._jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total > 2 * parts * split
-
-
-def _hot_keys(a_sample: DataFrame, b_sample: DataFrame, key_names: list[str]) -> list[tuple]:
-    """Keys holding more than about half a task's share of the rows, from a sample.
-
-    With P shuffle partitions a key qualifies at 1/(2P) of the sampled rows, so at
-    most 2P keys can: that bound makes them safe to collect and broadcast.
-    """
-    spark = a_sample.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    sample = a_sample.select(*key_names).unionByName(b_sample.select(*key_names))
-    total = sample.count()
-    limit = max(_HOT_MIN_SAMPLED, total * _HOT_SHARE_OF_TASK / parts)
-    if total < limit:
-        return []
-    hot = sample.groupBy(*key_names).agg(F.count(F.lit(1)).alias("__n")).filter(
-        F.col("__n") >= limit).select(*key_names)
-    found = [tuple(r) for r in hot.limit(2 * parts + 1).collect()]
-    log.info("hot keys in a sample of %d rows: %d", total, len(found))
-    return found
-
-
-def _skew_split_join(a_side: DataFrame, b_side: DataFrame, key_names: list[str],
-                     hot: list[tuple]) -> DataFrame:
-    """Full outer join where hot keys go through a salted inner join."""
-    spark = a_side.sparkSession
-    salts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    schema = a_side.select(*key_names).schema
-    hot_df = F.broadcast(spark.createDataFrame(hot, schema).withColumn("__hot", F.lit(True)))
-    # Both sides feed four branches below; compute their keys once.
-    a_side = a_side.join(hot_df, key_names, "left").checkpoint(eager=True)
-    b_side = b_side.join(hot_df, key_names, "left").checkpoint(eager=True)
-    a_cold = a_side.filter(F.col("__hot").isNull()).drop("__hot")
-    b_cold = b_side.filter(F.col("__hot").isNull()).drop("__hot")
-    a_hot = a_side.filter(F.col("__hot").isNotNull()).drop("__hot")
-    b_hot = b_side.filter(F.col("__hot").isNotNull()).drop("__hot")
-    cold = a_cold.join(b_cold, key_names, "full_outer")
-    salted_a = a_hot.withColumn("__salt", F.pmod(F.xxhash64(*a_hot.columns), F.lit(salts)))
-    salted_b = b_hot.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast(
-        "array<bigint>")))
-    pairs = salted_a.join(salted_b, [*key_names, "__salt"], "inner").drop("__salt")
-    # Hot keys are few, so their presence on each side is a broadcast table.
-    a_keys = F.broadcast(a_hot.select(*key_names).distinct())
-    b_keys = F.broadcast(b_hot.select(*key_names).distinct())
-    lone_a = a_hot.join(b_keys, key_names, "left_anti")
-    lone_b = b_hot.join(a_keys, key_names, "left_anti")
-    return (cold.unionByName(pairs, allowMissingColumns=True)
-            .unionByName(lone_a, allowMissingColumns=True)
-            .unionByName(lone_b, allowMissingColumns=True))
-
-
-# Prefix of the keys given to rows that must not match; real canonical keys never
-# start with this control character.
-_UNMATCHABLE = "\u0000unmatchable:"
+# Key column that only rows with a blank key part fill, each with a value of its own.
+_ALONE = "__alone"
 
 
 def _unmatchable_blanks(side: DataFrame, key_names: list[str], tag: str) -> DataFrame:
-    """Give rows with a blank key part a unique key, so they find no partner."""
+    """Keep rows with a blank key part from finding a partner; their keys stay as they are."""
     blank = reduce(lambda x, y: x | y, [F.col(quoted(k)) == "" for k in key_names])
-    unique = F.concat(F.lit(_UNMATCHABLE + tag), F.monotonically_increasing_id().cast("string"),
-                      F.lit(":"), F.spark_partition_id().cast("string"))
-    for k in key_names:
-        side = side.withColumn(k, F.when(blank, unique).otherwise(F.col(quoted(k))))
-    return side
+    unique = F.concat(F.lit(tag), F.monotonically_increasing_id().cast("string"))
+    return side.withColumn(_ALONE, F.when(blank, unique).otherwise(F.lit("")))
 
 
 def _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
@@ -447,7 +360,7 @@ def _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
 
 
 def _reconcile_approximate(a, b_al, keys, compares, a_names, b_names, a_raw, b_raw, b_keep,
-                           value_columns, a_order, b_order, a_id, b_id, min_length, max_rounds,
+                           value_columns, a_order, b_order, a_id, b_id, min_length,
                            match_blank_keys) -> Reconciliation:
     if not a_order or not b_order:
         raise ValueError("approximate keys need a_order and b_order")
@@ -526,18 +439,21 @@ def _reconcile_approximate(a, b_al, keys, compares, a_names, b_names, a_raw, b_r
     b_rows = b_keys_src.select(
         F.struct(*[F.col(quoted(k)).alias(ren_b[k]) for k in key_names]).alias("kb"),
         F.col("__ord").alias("ob"), F.col("__rid").alias("b_id"))
-    pairs = first_free_assignment(a_rows, b_rows, edges, max_rounds=max_rounds)
+    pairs = first_free_assignment(a_rows, b_rows, edges)
 
     b_keys_tmp = {k: f"__bkey{i}" for i, k in enumerate(key_names)}
     a_rows = (
         a_side.drop("__ord").withColumn(IN_A, F.lit(True))
         .join(pairs.withColumnRenamed("a_id", "__rid"), "__rid", "left")
-        .drop("__rid")
+        # Rows without partner join on their own id, which spreads them over the tasks.
+        .withColumns({"__paired": F.col("b_id").isNotNull(), "__partner": F.coalesce("b_id", "__rid")})
+        .drop("__rid", "b_id")
     )
-    b_rows = b_side.drop("__ord").withColumn(IN_B, F.lit(True))
+    b_rows = b_side.drop("__ord").withColumns({IN_B: F.lit(True), "__b": F.lit(True)})
     for k, tmp in b_keys_tmp.items():
         b_rows = b_rows.withColumnRenamed(k, tmp)
-    rows = a_rows.join(b_rows, F.col("b_id") == F.col("__rid"), "full_outer").drop("b_id", "__rid")
+    rows = a_rows.join(b_rows, (F.col("__partner") == F.col("__rid")) & (F.col("__paired") == F.col("__b")),
+                       "full_outer").drop("__partner", "__paired", "__rid", "__b")
     for k, tmp in b_keys_tmp.items():
         rows = rows.withColumn(k, F.when(F.col(IN_A).isNotNull(), F.col(quoted(k))).otherwise(
             F.col(tmp))).drop(tmp)

@@ -192,27 +192,17 @@ def blank_key_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def key_overlap_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct voucher codes on each side and on both, from HyperLogLog sketches.
+    """Distinct voucher codes on each side and on both, counted exactly.
 
-    One aggregation builds a mergeable sketch per side (partial sketches are
-    combined across tasks, so no key set is gathered anywhere); the shared count
-    follows by inclusion-exclusion from the union of the two sketches.  2^16
-    registers give about 0.4% relative error.
+    One grouping by key says which sides have it.  Sketches would be cheaper, but their
+    error is that of the larger side and hides a small overlap.
     """
     a = add_key_text(sales_with_codes(spark, folder), "k", F.col("voucher_code"))
     b = add_key_text(authority(spark, folder), "k", F.col("voucher_code"))
-    keys = a.select("k", F.lit("a").alias("side")).unionByName(b.select("k", F.lit("b").alias("side")))
-    sketches = keys.agg(
-        F.hll_sketch_agg(F.when(F.col("side") == "a", F.col("k")), 16).alias("sa"),
-        F.hll_sketch_agg(F.when(F.col("side") == "b", F.col("k")), 16).alias("sb"),
-    )
-    da, db = F.hll_sketch_estimate("sa"), F.hll_sketch_estimate("sb")
-    union = F.hll_sketch_estimate(F.hll_union("sa", "sb"))
-    return sketches.select(
-        da.cast("double").alias("distinct_a"),
-        db.cast("double").alias("distinct_b"),
-        F.greatest(F.lit(0.0), (da + db - union).cast("double")).alias("distinct_both"),
-    )
+    keys = a.select("k", F.lit(True).alias("in_a")).unionByName(b.select("k", F.lit(False).alias("in_a")))
+    sides = keys.groupBy("k").agg(F.bool_or("in_a").alias("a"), F.bool_or(~F.col("in_a")).alias("b"))
+    return sides.agg(*[F.count_if(found).cast("double").alias(name) for name, found in (
+        ("distinct_a", F.col("a")), ("distinct_b", F.col("b")), ("distinct_both", F.col("a") & F.col("b")))])
 
 
 @job

@@ -2,8 +2,8 @@
 
 A CSV or workbook file cannot be split, so each file is parsed whole inside one
 task with Python's standard ``csv``, ``zipfile`` and XML modules; Spark spreads
-the files over tasks.  Only a sample of one header line comes to the driver, to
-fix the output columns.
+the files over tasks.  Only the distinct column names come to the driver, to fix
+the output columns.
 
 CSV: the delimiter (',', ';' or tab) is sniffed per file from its header line; a
 byte-order mark is dropped; quoted fields may hold delimiters, quotes and line
@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.text import strip_ws
+
 NULL_TOKENS = ("", "NA", "N/A")
 _DELIMITERS = (",", ";", "\t")
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -54,6 +56,10 @@ def unique_names(names: Iterable[str]) -> list[str]:
     return out
 
 
+# Columns of a sales sheet; the second Amount is told apart by its number.
+SALES_HEADER = ["Type", "POS", "Number", "Date", "TaxID", "Amount", "Amount.1", "Comment"]
+
+
 def sniff_delimiter(header_line: str) -> str:
     """The most frequent of ',', ';' and tab in the header line (',' on a tie)."""
     counts = [(header_line.count(d), -i, d) for i, d in enumerate(_DELIMITERS)]
@@ -88,24 +94,19 @@ def _cell(value):
     return None if value in NULL_TOKENS else value
 
 
-def header_sample(files: DataFrame, suffix: str) -> list[str]:
-    """Column names from the first file (in path order) whose path ends with ``suffix``."""
-    first = (
-        files.filter(F.lower(F.col("path")).endswith(suffix))
-        .orderBy("path")
-        .select("content")
-        .limit(1)
-        .collect()
-    )
-    if not first:
-        return []
-    content = bytes(first[0]["content"])
-    if suffix == ".csv":
-        return csv_records(content)[0]
-    for _, _, rows in workbook_sheets(content):
-        for _, cells in rows:
-            return unique_names(cells)
-    return []
+def _csv_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            header = csv_records(bytes(content))[0]
+            if header:
+                yield pd.DataFrame({"path": path, "place": range(len(header)), "name": header})
+
+
+def csv_columns(files: DataFrame) -> list[str]:
+    """Column names of all CSV files, in the order of the first file (by path) that has each."""
+    headers = files.select("path", "content").mapInPandas(_csv_headers, "path string, place int, name string")
+    first = headers.groupBy("name").agg(F.min(F.struct("path", "place")).alias("first"))
+    return [r["name"] for r in first.orderBy("first").collect()]  # a row for each column
 
 
 def _csv_batches(names: list[str]):
@@ -134,17 +135,17 @@ def _schema(names: list[str], extra: str = "") -> str:
 def scan_csv(files: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Data records of every '.csv' file: path, row_no and one text column per header name.
 
-    Columns follow ``names`` or, by default, the header of the first file; cells
-    of other files are matched by header name, and absent ones are null.
+    Columns are ``names`` or, by default, those of all files; cells are matched by
+    header name, and absent ones are null.
     """
     csv_files = files.filter(F.lower(F.col("path")).endswith(".csv")).select("path", "content")
-    names = names if names is not None else header_sample(files, ".csv")
+    names = names if names is not None else csv_columns(csv_files)
     return csv_files.mapInPandas(_csv_batches(names), _schema(names))
 
 
 def decimal_comma_number(c) -> F.Column:
     """A number written with ',' as decimal mark and no thousands marks, else null."""
-    t = F.trim(c)
+    t = strip_ws(c)
     return F.when(t.rlike(r"^-?[0-9]+(,[0-9]+)?$"), F.translate(t, ",", ".")).cast("double")
 
 
@@ -257,7 +258,7 @@ def _workbook_batches(names: list[str]):
                     for row_no, cells in rows:
                         if header is None:
                             header = unique_names(["" if c is None else c for c in cells])
-                            if header[: len(names)] != names[: len(header)] or not header:
+                            if header != names:
                                 break
                             index = {n: i for i, n in enumerate(header)}
                             continue
@@ -272,12 +273,11 @@ def _workbook_batches(names: list[str]):
     return parse
 
 
-def scan_workbooks(files: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """Data rows of every sheet of every '.xlsx' file whose header matches ``names``.
+def scan_workbooks(files: DataFrame, names: list[str] = SALES_HEADER) -> DataFrame:
+    """Data rows of every sheet of every '.xlsx' file whose header is ``names``.
 
     Columns: path, sheet, row_no (the sheet's own row number) and one text column
     per header name.  Sheets of another shape (a notes sheet) are skipped.
     """
     books = files.filter(F.lower(F.col("path")).endswith(".xlsx")).select("path", "content")
-    names = names if names is not None else header_sample(files, ".xlsx")
     return books.mapInPandas(_workbook_batches(names), _schema(names, "sheet string, "))

@@ -5,6 +5,8 @@ All rows, tax IDs included, are made up for the tests.
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tallyspark.operators.reconcile import ComparePair, KeyPair, reconcile
 from tests.conftest import counts
 
@@ -171,21 +173,38 @@ def test_keep_b_keys(spark):
     assert r.matches().columns[:3] == ["match_status", "code", "ref"]
 
 
-def test_hot_key_is_split_and_results_unchanged(spark):
+def test_hot_key_with_a_dotted_name_over_many_partitions(spark):
     # One key holds most rows on both sides; others are spread out.
     a_rows = [(i, "HOT" if i % 3 else f"k{i}", i) for i in range(300)]
     b_rows = [(j, "HOT" if j % 2 else f"k{j}", j) for j in range(40)] + [(999, "ONLY_B", 1)]
-    # Many input splits, as a large table would have, so the hot-key search runs.
-    a = spark.createDataFrame(a_rows, "n long, k string, v long").repartition(20)
-    b = spark.createDataFrame(b_rows, "m long, k string, v long").repartition(20)
-    keys, cmp = [KeyPair("k", "k")], [ComparePair("v", "v")]
-    split = reconcile(a, b, keys, cmp, skew_sample=1.0)
-    plain = reconcile(a, b, keys, cmp, skew_sample=0)
-    pick = lambda r: sorted((x["match_status"], x["k"], x["n"], x["m"], x["diff_columns"])
-                            for x in r.rows.collect())
-    assert pick(split) == pick(plain)
-    from tallyspark.operators import reconcile as module
-    assert module._hot_keys(a, b, ["k"]) == [("HOT",)]
-    hot_a, hot_b = sum(1 for r in a_rows if r[1] == "HOT"), sum(1 for r in b_rows if r[1] == "HOT")
-    assert split.matches().filter("k = 'HOT'").count() == hot_a * hot_b
-    assert counts(split)[:3] == counts(plain)[:3]
+    a = spark.createDataFrame(a_rows, "n long, `k.1` string, v long").repartition(20)
+    b = spark.createDataFrame(b_rows, "m long, `k.1` string, v long").repartition(20)
+    result = reconcile(a, b, [KeyPair("k.1", "k.1")], [ComparePair("v", "v")])
+    both = [(x, y) for x in a_rows for y in b_rows if x[1] == y[1]]
+    only_a = [x for x in a_rows if x[1] not in {y[1] for y in b_rows}]
+    only_b = [y for y in b_rows if y[1] not in {x[1] for x in a_rows}]
+    assert counts(result) == (len(both), len(only_a), len(only_b), sum(x[2] != y[2] for x, y in both))
+
+
+def test_unmatchable_blank_parts_leave_keys_as_they_are(spark):
+    a = spark.createDataFrame([("x", "", 1), ("y", "z", 2)], "k string, l string, v long")
+    b = spark.createDataFrame([("x", "", 3), ("y", "z", 4)], "k string, l string, v long")
+    rows = reconcile(a, b, [KeyPair("k", "k"), KeyPair("l", "l")], match_blank_keys=False).rows
+    assert sorted((r["match_status"], r["k"], r["l"]) for r in rows.collect()) == [
+        ("both", "y", "z"), ("left_only", "x", ""), ("right_only", "x", "")]
+
+
+def test_long_whole_numbers_keep_their_digits(spark):
+    from tallyspark.functions.staged import add_id_text, add_key_text
+    from tallyspark.functions.vouchers import padded_integer
+    from tallyspark.operators.profile import convert_types
+
+    texts = ["9007199254740993.0", "-9007199254740993.0", "+9007199254740993", "12,0", "9007199254740993"]
+    df = spark.createDataFrame([(t, 9007199254740993) for t in texts], "t string, n long")
+    whole = ["9007199254740993", "-9007199254740993", "9007199254740993", "12", "9007199254740993"]
+    assert [r["o"] for r in add_key_text(df, "o", "t").collect()] == whole
+    assert [r["o"] for r in add_id_text(df, "o", "t").collect()][:1] == whole[:1]
+    assert {r["n"] for r in convert_types(df, {"n": "int"}).collect()} == {9007199254740993}
+    codes = spark.createDataFrame([("12345678901234567891",), ("9007199254740993,9",), ("-5.7",)], "t string")
+    assert [r[0] for r in codes.select(padded_integer(F.col("t"), 4)).collect()] == [
+        "12345678901234567891", "9007199254740993", "-005"]

@@ -40,6 +40,16 @@ def test_csv_delimiters_quotes_and_repeated_header(spark):
                           ("u/b.csv", 2272.58, 778.09), ("u/c.csv", -12.0, None)], key=repr)
 
 
+def test_columns_of_every_csv_file_are_kept(spark):
+    configure(spark)
+    # Made-up upload files for the test; the second has a column of its own.
+    files = _files(spark, [("u/a.csv", b"X,Y\n1,2\n"), ("u/b.csv", b"Y;Z\n\xc2\xa03,5\t;4\n"), ("u/c.csv", b"")])
+    rows = uploads.scan_csv(files)
+    assert rows.columns == ["path", "row_no", "X", "Y", "Z"]
+    assert sorted((r["path"], r["X"], r["Z"]) for r in rows.collect()) == [("u/a.csv", "1", None), ("u/b.csv", None, "4")]
+    assert [r[0] for r in rows.where("Z = '4'").select(uploads.decimal_comma_number(F.col("Y"))).collect()] == [3.5]
+
+
 def _xlsx(sheets):
     buf = io.BytesIO()
     ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
