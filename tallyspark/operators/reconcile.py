@@ -445,15 +445,15 @@ def _reconcile_approximate(a, b_al, keys, compares, a_names, b_names, a_raw, b_r
     a_rows = (
         a_side.drop("__ord").withColumn(IN_A, F.lit(True))
         .join(pairs.withColumnRenamed("a_id", "__rid"), "__rid", "left")
-        # Rows without partner join on their own id, which spreads them over the tasks.
-        .withColumns({"__paired": F.col("b_id").isNotNull(), "__partner": F.coalesce("b_id", "__rid")})
-        .drop("__rid", "b_id")
+        # A second join key spreads rows without partner over the tasks.
+        .withColumn("__spread", F.when(F.col("b_id").isNull(), F.xxhash64("__rid")).otherwise(F.lit(0)))
+        .drop("__rid")
     )
-    b_rows = b_side.drop("__ord").withColumns({IN_B: F.lit(True), "__b": F.lit(True)})
+    b_rows = b_side.drop("__ord").withColumns({IN_B: F.lit(True), "__b": F.lit(0).cast("long")})
     for k, tmp in b_keys_tmp.items():
         b_rows = b_rows.withColumnRenamed(k, tmp)
-    rows = a_rows.join(b_rows, (F.col("__partner") == F.col("__rid")) & (F.col("__paired") == F.col("__b")),
-                       "full_outer").drop("__partner", "__paired", "__rid", "__b")
+    rows = a_rows.join(b_rows, (F.col("b_id") == F.col("__rid")) & (F.col("__spread") == F.col("__b")),
+                       "full_outer").drop("b_id", "__spread", "__rid", "__b")
     for k, tmp in b_keys_tmp.items():
         rows = rows.withColumn(k, F.when(F.col(IN_A).isNotNull(), F.col(quoted(k))).otherwise(
             F.col(tmp))).drop(tmp)

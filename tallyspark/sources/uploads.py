@@ -99,7 +99,7 @@ def _csv_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(batch["path"], batch["content"]):
             header = csv_records(bytes(content))[0]
             if header:
-                yield pd.DataFrame({"path": path, "place": range(len(header)), "name": header})
+                yield pd.DataFrame({"path": [path] * len(header), "place": range(len(header)), "name": header})
 
 
 def csv_columns(files: DataFrame) -> list[str]:
@@ -122,7 +122,8 @@ def _csv_batches(names: list[str]):
                     for n in names:
                         i = index.get(n)
                         out[n].append(_cell(cells[i]) if i is not None and i < len(cells) else None)
-                yield pd.DataFrame(out)
+                if out["path"]:
+                    yield pd.DataFrame(out)
 
     return parse
 
@@ -268,7 +269,8 @@ def _workbook_batches(names: list[str]):
                         for n in names:
                             i = index.get(n)
                             out[n].append(_cell(cells[i]) if i is not None and i < len(cells) else None)
-                yield pd.DataFrame(out)
+                if out["path"]:
+                    yield pd.DataFrame(out)
 
     return parse
 
