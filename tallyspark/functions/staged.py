@@ -49,7 +49,9 @@ def fenced(df: DataFrame, out: str, value: Column, drop=()) -> DataFrame:
 class _Parts:
     """Stripped text, number text and date shape of one input, as helper columns."""
 
-    def __init__(self, df: DataFrame, src: str | Column, need_number=True, need_day=True):
+    def __init__(self, df: DataFrame, src: str | Column, need_number=True, need_day=True,
+                 day_first=True):
+        self.day_first = day_first
         self.s, self.n, self.t = _tmp("s"), _tmp("n"), _tmp("t")
         df = df.withColumn(self.s, strip_ws(_src(src).cast("string")))
         s = F.col(self.s)
@@ -73,11 +75,11 @@ class _Parts:
 
     @property
     def moment(self) -> Column:
-        return moment_of_shape(F.col(self.t))
+        return moment_of_shape(F.col(self.t), self.day_first)
 
     @property
     def day(self) -> Column:
-        return moment_of_shape(F.col(self.t)).cast("date")
+        return self.moment.cast("date")
 
 
 def add_number(df: DataFrame, out: str, src: str | Column) -> DataFrame:
@@ -86,50 +88,54 @@ def add_number(df: DataFrame, out: str, src: str | Column) -> DataFrame:
     return fenced(p.df, out, p.number.cast("double"), p.helpers)
 
 
-def add_day(df: DataFrame, out: str, src: str | Column) -> DataFrame:
-    """Add ``out``: the calendar day of a date text (day first), or null."""
-    p = _Parts(df, src, need_number=False)
+def add_day(df: DataFrame, out: str, src: str | Column, day_first: bool = True) -> DataFrame:
+    """Add ``out``: the calendar day of a date text, or null."""
+    p = _Parts(df, src, need_number=False, day_first=day_first)
     return fenced(p.df, out, p.day, p.helpers)
 
 
-def add_moment(df: DataFrame, out: str, src: str | Column) -> DataFrame:
+def add_moment(df: DataFrame, out: str, src: str | Column, day_first: bool = True) -> DataFrame:
     """Add ``out``: the moment of a date text with its time of day, or null."""
-    p = _Parts(df, src, need_number=False)
+    p = _Parts(df, src, need_number=False, day_first=day_first)
     return fenced(p.df, out, p.moment, p.helpers)
 
 
-def add_key_text(df: DataFrame, out: str, src: str | Column, digits: int = 15) -> DataFrame:
+def add_key_text(df: DataFrame, out: str, src: str | Column, digits: int = 15,
+                 day_first: bool = True) -> DataFrame:
     """Add ``out``: the canonical key text of ``src`` (number, else day, else text)."""
-    p = _Parts(df, src)
+    p = _Parts(df, src, day_first=day_first)
     day = _tmp("day")
     df = p.df.withColumn(day, p.day)
     return fenced(df, out, key_text_of_parts(p.text, p.number, F.col(day), digits),
                   [*p.helpers, day])
 
 
-def add_id_text(df: DataFrame, out: str, src: str | Column, digits: int = 15) -> DataFrame:
+def add_id_text(df: DataFrame, out: str, src: str | Column, digits: int = 15,
+                day_first: bool = True) -> DataFrame:
     """Add ``out``: the ID form of ``src`` (digits without '-' and ' ', else day, ...)."""
-    p = _Parts(df, src)
+    p = _Parts(df, src, day_first=day_first)
     day = _tmp("day")
     df = p.df.withColumn(day, p.day)
     return fenced(df, out, id_text_of_parts(p.text, p.number, F.col(day), digits),
                   [*p.helpers, day])
 
 
-def add_canonical(df: DataFrame, out: str, src: str | Column, id_mode: bool) -> DataFrame:
+def add_canonical(df: DataFrame, out: str, src: str | Column, id_mode: bool, digits: int = 15,
+                  day_first: bool = True) -> DataFrame:
     """Add the ID form when ``id_mode`` is set, else the canonical key text."""
-    return add_id_text(df, out, src) if id_mode else add_key_text(df, out, src)
+    return (add_id_text if id_mode else add_key_text)(df, out, src, digits, day_first)
 
 
-def add_values_differ(df: DataFrame, out: str, a: str | Column, b: str | Column) -> DataFrame:
+def add_values_differ(df: DataFrame, out: str, a: str | Column, b: str | Column,
+                      day_first: bool = True) -> DataFrame:
     """Add ``out``: True when ``a`` and ``b`` differ beyond formatting; never null.
 
     Null counts as ''.  Equal trimmed texts are equal; otherwise two numbers are
     compared as doubles with no tolerance, two days as days, and anything else
     differs.  The test is symmetric.
     """
-    pa = _Parts(df, F.coalesce(_src(a).cast("string"), F.lit("")))
-    pb = _Parts(pa.df, F.coalesce(_src(b).cast("string"), F.lit("")))
+    pa = _Parts(df, F.coalesce(_src(a).cast("string"), F.lit("")), day_first=day_first)
+    pb = _Parts(pa.df, F.coalesce(_src(b).cast("string"), F.lit("")), day_first=day_first)
     days = {_tmp("da"): pa.day, _tmp("db"): pb.day}
     df2 = pb.df.withColumns(days)
     (dan, dbn) = list(days)
@@ -144,16 +150,17 @@ def add_values_differ(df: DataFrame, out: str, a: str | Column, b: str | Column)
     return fenced(df2, out, flag, [*pa.helpers, *pb.helpers, dan, dbn])
 
 
-def add_id_differ(df: DataFrame, out: str, a: str | Column, b: str | Column) -> DataFrame:
+def add_id_differ(df: DataFrame, out: str, a: str | Column, b: str | Column,
+                  day_first: bool = True) -> DataFrame:
     """Add ``out``: True when the ID forms of ``a`` and ``b`` differ (null is '')."""
     ta, tb = _tmp("ida"), _tmp("idb")
-    df = add_id_text(df, ta, a)
-    df = add_id_text(df, tb, b)
+    df = add_id_text(df, ta, a, day_first=day_first)
+    df = add_id_text(df, tb, b, day_first=day_first)
     return fenced(df, out, F.col(ta) != F.col(tb), [ta, tb])
 
 
 def add_canonicals(df: DataFrame, specs: list[tuple[str, str | Column, bool]],
-                   digits: int = 15) -> DataFrame:
+                   digits: int = 15, day_first: bool = True) -> DataFrame:
     """Add several canonical key columns at once: ``specs`` holds (out, src, id_mode).
 
     The same stages as ``add_canonical`` run for all columns together, so a table
@@ -169,7 +176,7 @@ def add_canonicals(df: DataFrame, specs: list[tuple[str, str | Column, bool]],
         parts[n] = number_text_of_stripped(F.col(s))
         parts[t] = date_shape_of_stripped(F.col(s))
     df = df.withColumns(parts)
-    df = df.withColumns({d: moment_of_shape(F.col(t)).cast("date") for _, _, _, t, d in names})
+    df = df.withColumns({d: moment_of_shape(F.col(t), day_first).cast("date") for _, _, _, t, d in names})
     values = []
     for (out, _, id_mode), (_, s, n, _, d) in zip(specs, names):
         build = id_text_of_parts if id_mode else key_text_of_parts

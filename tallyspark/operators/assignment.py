@@ -20,9 +20,12 @@ both stay ahead of the rivals' earliest free rows.  A key with many copies (blan
 references, a generic tax ID) is therefore settled in one round, and no key group
 is gathered into one task: runs are paired by an equi-join on (key, i).
 
+Keys with the same candidates are merged first, as the walk treats their rows alike.
+Otherwise keys that compete for the same partners, their rows interleaved in A's order,
+would settle one row a round.
+
 Each round checkpoints its state to the session's checkpoint folder, which cuts
-the lineage and survives the loss of executors.  If ``max_rounds`` pass with
-edges left, the job fails instead of returning a partial assignment.
+the lineage and survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -35,10 +38,21 @@ from pyspark.sql import functions as F
 from tallyspark.operators.ordering import ordinal_within_group
 from tallyspark.session import ensure_checkpoint_dir
 
-
 log = logging.getLogger(__name__)
 
 
+def _merged_keys(edges: DataFrame, key: str, partner: str, out: str) -> DataFrame:
+    """(key, out): ``out`` is equal for keys with the same partners.
+
+    It holds their number and two independent 64-bit hashes of their set, so no set of
+    partners is gathered.
+    """
+    return edges.groupBy(key).agg(F.struct(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64(partner)).alias("h"),
+        F.bit_xor(F.xxhash64(F.lit(1), partner)).alias("g"),
+    ).alias(out))
+
 
 def _side(rows: DataFrame, key: str, order: str, rid: str, prefix: str):
     """Numbered rows (k, pos, ord, rid) and key state (k, cnt, off) of one side."""
@@ -74,10 +88,16 @@ def first_free_assignment(
     """
     spark = a_rows.sparkSession
     ensure_checkpoint_dir(spark)
-    ra, sa = _side(a_rows, a_key, a_order, a_id, "a")
-    rb, sb = _side(b_rows, b_key, b_order, b_id, "b")
+    edges = edges.select(F.col(a_key).alias("ka"), F.col(b_key).alias("kb")).distinct().checkpoint()
+    merged_a = _merged_keys(edges, "ka", "kb", "ga").checkpoint()
+    merged_b = _merged_keys(edges, "kb", "ka", "gb").checkpoint()
+    a_rows = a_rows.withColumnRenamed(a_key, "ka").join(merged_a, "ka")
+    b_rows = b_rows.withColumnRenamed(b_key, "kb").join(merged_b, "kb")
+    ra, sa = _side(a_rows, "ga", a_order, a_id, "a")
+    rb, sb = _side(b_rows, "gb", b_order, b_id, "b")
     e = (
-        edges.select(F.col(a_key).alias("ka"), F.col(b_key).alias("kb"))
+        edges.join(merged_a, "ka").join(merged_b, "kb")
+        .select(F.col("ga").alias("ka"), F.col("gb").alias("kb"))
         .distinct()
         .join(sa.select("ka"), "ka", "left_semi")
         .join(sb.select("kb"), "kb", "left_semi")

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType
 
+from tallyspark.functions.dates import date_shape_of_stripped, moment_of_shape
 from tallyspark.functions.staged import _tmp, add_day, add_number
+from tallyspark.functions.text import strip_ws
 from tallyspark.operators.align import quoted
 from tallyspark.operators.types import LOGICAL_TYPES, is_numeric_type, native_type
 
@@ -154,3 +156,28 @@ def numeric_columns(df: DataFrame, skip: Iterable[str] = ("match_status",)) -> D
     if not entries:
         return df.sparkSession.createDataFrame([], "column_name string")
     return summary.select(F.inline(F.array(*entries))).filter("ok").select("column_name")
+
+
+def date_order_profile(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """How much the order of day and month matters in each of the date text ``columns``.
+
+    One row per column, in one pass: column_name; readable, the values that read as a
+    day; day_evident and month_evident, those with the year last whose first or second
+    field exceeds 12 and so must be the day; changed, those that are another day when
+    read month first.  An empty table gives zeros.
+    """
+    columns = list(columns)
+    df = df.select(*[date_shape_of_stripped(strip_ws(F.col(quoted(c)).cast("string"))).alias(f"s{i}")
+                     for i, c in enumerate(columns)])
+    entries = []
+    for i, name in enumerate(columns):
+        shape = F.col(f"s{i}")
+        day, other = (moment_of_shape(shape, day_first).cast("date") for day_first in (True, False))
+        year_last = day.isNotNull() & (shape[0] == "0")
+        entries.append(F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(day).alias("readable"),
+            F.count_if(year_last & (shape[1].cast("int") > 12)).alias("day_evident"),
+            F.count_if(year_last & (shape[2].cast("int") > 12)).alias("month_evident"),
+            F.count_if(day != other).alias("changed")))
+    return df.agg(F.array(*entries).alias("profile")).select(F.inline("profile"))

@@ -6,22 +6,12 @@ key compares the ID form of tax and identity numbers, and an approximate key
 accepts texts where one contains the other.
 
 Exact keys give a many-to-many match: each A row pairs with every B row of equal
-key, planned as one full outer join on the canonical keys, so each side is read
-and standardised once and shuffled once.  Each side carries a presence flag, and
-the views filter on those flags, which lets Catalyst turn the join into an inner
-or anti join (and broadcast a small side) when only some rows are wanted.  Rows
-that must not match (blank keys with ``match_blank_keys=False``) get a unique
-key that cannot occur on the other side, so they spread over all tasks instead
-of gathering on one null key.
-
-A full outer join cannot split one key over several tasks, so keys that hold
-more than a task's share of the rows are found first from a small sample (at
-most twice the shuffle partition count of them can qualify, so they are
-collected and broadcast).  Their rows take a salted inner join instead: the A
-rows of a hot key are spread over salts and the B rows of that key are copied to
-every salt, so each task builds one salt's share.  Hot rows without a partner on
-the other side are found against the small table of hot keys.  All other keys
-keep the single full outer join.
+key.  It is planned as a left outer join on the canonical keys and an anti join for
+B's rows without partner; adaptive execution can split a key with many rows in both.
+Each side carries a presence flag, and the views filter on those flags, which lets
+Catalyst drop the half that a caller does not ask for.  Rows that must not match
+(blank keys with ``match_blank_keys=False``) carry a further key of their own, so they
+spread over all tasks.
 
 One approximate key switches the whole match to one-to-one: walking A in order,
 each row takes the first free B row, in B order, among its candidates (see
@@ -95,6 +85,12 @@ class ComparePair:
     id_mode: bool = False
 
 
+def default_key(a_columns: Sequence[str], b_columns: Sequence[str]) -> KeyPair:
+    """The first column of A whose name B has too; without one, each side's first column."""
+    shared = [c for c in a_columns if c in set(b_columns)]
+    return KeyPair(shared[0], shared[0]) if shared else KeyPair(a_columns[0], b_columns[0])
+
+
 class Reconciliation:
     """The outcome of reconciling A with B, as lazy DataFrames.
 
@@ -195,21 +191,22 @@ def _validate(a: DataFrame, b: DataFrame, keys: Sequence[KeyPair],
     check_mappings(a.columns, b.columns, [(c.a, c.b) for c in compares])
 
 
-def _diff_flag(df: DataFrame, out: str, a_col: str, b_col: str, cmp: ComparePair) -> DataFrame:
+def _diff_flag(df: DataFrame, out: str, a_col: str, b_col: str, cmp: ComparePair,
+               day_first: bool) -> DataFrame:
     if cmp.approximate:
         return df.withColumn(out, ~contains_match(F.col(quoted(a_col)), F.col(quoted(b_col))))
     if cmp.id_mode:
-        return add_id_differ(df, out, F.col(quoted(a_col)), F.col(quoted(b_col)))
-    return add_values_differ(df, out, F.col(quoted(a_col)), F.col(quoted(b_col)))
+        return add_id_differ(df, out, F.col(quoted(a_col)), F.col(quoted(b_col)), day_first)
+    return add_values_differ(df, out, F.col(quoted(a_col)), F.col(quoted(b_col)), day_first)
 
 
 def _add_differences(rows: DataFrame, compares: Sequence[ComparePair],
-                     value_columns: dict[str, tuple[str, str]]) -> DataFrame:
+                     value_columns: dict[str, tuple[str, str]], day_first: bool) -> DataFrame:
     """Difference flags and ``diff_columns`` for pairs; null for one-sided rows."""
     names = []
     for cmp in compares:
         a_col, b_col = value_columns[cmp.a]
-        rows = _diff_flag(rows, _FLAG + cmp.a, a_col, b_col, cmp)
+        rows = _diff_flag(rows, _FLAG + cmp.a, a_col, b_col, cmp, day_first)
         rows = rows.withColumn(_FLAG + cmp.a, F.when(_both_present(), F.col(quoted(_FLAG + cmp.a))))
         names.append(cmp.a)
     listed = [F.when(F.col(quoted(_FLAG + n)), F.lit(n)) for n in names]
@@ -220,9 +217,11 @@ def _add_differences(rows: DataFrame, compares: Sequence[ComparePair],
 def reconcile(
     a: DataFrame,
     b: DataFrame,
-    keys: Sequence[KeyPair],
+    keys: Sequence[KeyPair] | None = None,
     compares: Sequence[ComparePair] = (),
     *,
+    key_digits: int = 15,
+    day_first: bool = True,
     keep_b_keys: bool = False,
     match_blank_keys: bool = True,
     a_order: Sequence[str] = (),
@@ -233,6 +232,9 @@ def reconcile(
 ) -> Reconciliation:
     """Reconcile A with B on ``keys`` and compare ``compares`` on matched pairs.
 
+    Without ``keys``, ``default_key`` names one.  Fractions in keys keep ``key_digits``
+    significant digits.  ``day_first`` is how '03/04/2026' reads, in keys and comparisons.
+
     Mapped B columns take their A names; B's unmapped columns that would clash
     are dropped, and shared non-key names get ``_A`` and ``_B``.  Output key
     columns hold the canonical key text (trimmed text for approximate keys) of the
@@ -249,7 +251,8 @@ def reconcile(
     no id is given one is generated and the side is checkpointed so the id stays
     fixed.
     """
-    keys, compares = list(keys), list(compares)
+    keys = [default_key(a.columns, b.columns)] if keys is None else list(keys)
+    compares = list(compares)
     _validate(a, b, keys, compares)
     key_names = [k.a for k in keys]
     compare_names = [c.a for c in compares]
@@ -283,7 +286,7 @@ def reconcile(
     if approximate:
         return _reconcile_approximate(
             a, b_al, keys, compares, a_names, b_names, a_raw, b_raw, b_keep, value_columns,
-            a_order, b_order, a_id, b_id, min_length, match_blank_keys,
+            a_order, b_order, a_id, b_id, min_length, match_blank_keys, key_digits, day_first,
         )
 
     def keyed_a(df: DataFrame) -> DataFrame:
@@ -291,7 +294,8 @@ def reconcile(
         for k in key_names:
             if k in a_raw:
                 side = side.withColumn(a_raw[k], F.col(quoted(k)))
-        side = add_canonicals(side, [(kp.a, F.col(quoted(kp.a)), kp.id_mode) for kp in keys])
+        side = add_canonicals(side, [(kp.a, F.col(quoted(kp.a)), kp.id_mode) for kp in keys],
+                              key_digits, day_first)
         side = side.withColumn(IN_A, F.lit(True))
         return side if match_blank_keys else _unmatchable_blanks(side, key_names, "a")
 
@@ -302,14 +306,15 @@ def reconcile(
                 side = side.withColumn(b_raw[k], F.col(quoted(k)))
             if k in b_keep:
                 side = side.withColumn(b_keep[k], F.col(quoted(k)))
-        side = add_canonicals(side, [(kp.a, F.col(quoted(kp.a)), kp.id_mode) for kp in keys])
+        side = add_canonicals(side, [(kp.a, F.col(quoted(kp.a)), kp.id_mode) for kp in keys],
+                              key_digits, day_first)
         side = side.withColumn(IN_B, F.lit(True))
         return side if match_blank_keys else _unmatchable_blanks(side, key_names, "b")
 
     rows = _outer_join(keyed_a(a), keyed_b(b_al), key_names if match_blank_keys else [*key_names, _ALONE])
     if not match_blank_keys:
         rows = rows.drop(_ALONE)
-    rows = _add_differences(rows, compares, value_columns)
+    rows = _add_differences(rows, compares, value_columns, day_first)
     return _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
                    value_columns)
 
@@ -361,7 +366,7 @@ def _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
 
 def _reconcile_approximate(a, b_al, keys, compares, a_names, b_names, a_raw, b_raw, b_keep,
                            value_columns, a_order, b_order, a_id, b_id, min_length,
-                           match_blank_keys) -> Reconciliation:
+                           match_blank_keys, key_digits, day_first) -> Reconciliation:
     if not a_order or not b_order:
         raise ValueError("approximate keys need a_order and b_order")
     key_names = [k.a for k in keys]
@@ -390,14 +395,14 @@ def _reconcile_approximate(a, b_al, keys, compares, a_names, b_names, a_raw, b_r
             b_side = b_side.withColumn(b_keep[k], F.col(quoted(k)))
     for kp in keys:
         if kp.approximate and kp.id_mode:
-            a_side = add_canonical(a_side, kp.a, F.col(quoted(kp.a)), True)
-            b_side = add_canonical(b_side, kp.a, F.col(quoted(kp.a)), True)
+            a_side = add_canonical(a_side, kp.a, F.col(quoted(kp.a)), True, key_digits, day_first)
+            b_side = add_canonical(b_side, kp.a, F.col(quoted(kp.a)), True, key_digits, day_first)
         elif kp.approximate:
             a_side = a_side.withColumn(kp.a, blank_text(F.col(quoted(kp.a))))
             b_side = b_side.withColumn(kp.a, blank_text(F.col(quoted(kp.a))))
         else:
-            a_side = add_canonical(a_side, kp.a, F.col(quoted(kp.a)), kp.id_mode)
-            b_side = add_canonical(b_side, kp.a, F.col(quoted(kp.a)), kp.id_mode)
+            a_side = add_canonical(a_side, kp.a, F.col(quoted(kp.a)), kp.id_mode, key_digits, day_first)
+            b_side = add_canonical(b_side, kp.a, F.col(quoted(kp.a)), kp.id_mode, key_digits, day_first)
     # The sides feed the candidate search, the assignment and the final rows; a
     # reliable checkpoint computes their keys once and fixes generated row ids.
     a_side = a_side.checkpoint(eager=True)
@@ -457,7 +462,7 @@ def _reconcile_approximate(a, b_al, keys, compares, a_names, b_names, a_raw, b_r
     for k, tmp in b_keys_tmp.items():
         rows = rows.withColumn(k, F.when(F.col(IN_A).isNotNull(), F.col(quoted(k))).otherwise(
             F.col(tmp))).drop(tmp)
-    rows = _add_differences(rows, compares, value_columns)
+    rows = _add_differences(rows, compares, value_columns, day_first)
     compare_names = [c.a for c in compares]
     return _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
                    value_columns)

@@ -135,7 +135,7 @@ def usable_rules(rules: Iterable[Rule], columns: Iterable[str], strict: bool) ->
     return kept
 
 
-def _typed_operand(df: DataFrame, column: str, logical_type: str):
+def _typed_operand(df: DataFrame, column: str, logical_type: str, day_first: bool = True):
     """(df, column expression) reading ``column`` as its logical type."""
     data_type = df.schema[column].dataType
     if logical_type in ("int", "float"):
@@ -149,11 +149,12 @@ def _typed_operand(df: DataFrame, column: str, logical_type: str):
         if isinstance(data_type, (TimestampType, DateType)):
             return df, F.col(column).cast("timestamp_ntz")
         name = _tmp("moment")
-        return add_moment(df, name, column), F.col(name)
+        return add_moment(df, name, column, day_first), F.col(name)
     return df, F.col(column)
 
 
-def rule_mask(df: DataFrame, rule: Rule, types: dict[str, str], strict: bool = True):
+def rule_mask(df: DataFrame, rule: Rule, types: dict[str, str], strict: bool = True,
+              day_first: bool = True):
     """(df with helper columns, boolean mask) for one rule; null means the rule fails."""
     logical = types.get(rule.column, "str")
     cond = rule.condition
@@ -174,11 +175,11 @@ def rule_mask(df: DataFrame, rule: Rule, types: dict[str, str], strict: bool = T
             missing = missing | F.isnan(c_raw.cast("double"))
         return df, (missing if cond == "is_null" else ~missing)
     if cond in ("before", "after"):
-        df, c = _typed_operand(df, rule.column, "date")
+        df, c = _typed_operand(df, rule.column, "date", day_first)
         lit = timestamp_literal(cast_literal(rule.value, "date", strict=True))
         pred = c < lit if cond == "before" else c > lit
         return df, pred
-    df, c = _typed_operand(df, rule.column, logical)
+    df, c = _typed_operand(df, rule.column, logical, day_first)
     data_type = df.schema[rule.column].dataType
     native = logical in ("int", "float") and is_numeric_type(data_type)
 
@@ -258,12 +259,14 @@ def filter_rows(
     logic: str = "AND",
     types: dict[str, str] | None = None,
     strict: bool = True,
+    day_first: bool = True,
 ) -> DataFrame:
     """Keep rows passing every rule (AND) or any rule (OR), then run rule transforms.
 
     The filter sees the values as given.  Afterwards each rule, in order, is
     evaluated once on the values left by earlier rules' transforms, and its
     transforms are applied to the kept rows that meet it.  No rules keeps all rows.
+    ``day_first`` is how date texts such as '03/04/2026' read.
     """
     rules = usable_rules(rules, df.columns, strict)
     if not rules:
@@ -272,14 +275,14 @@ def filter_rows(
     original = df.columns
     masks = []
     for rule in rules:
-        df, m = rule_mask(df, rule, types, strict)
+        df, m = rule_mask(df, rule, types, strict, day_first)
         masks.append(m)
     df = df.filter(_combine(masks, logic)).select(*original)
     for rule in rules:
         if not rule.transforms:
             continue
         flag = _tmp("rule")
-        df2, m = rule_mask(df, rule, types, strict)
+        df2, m = rule_mask(df, rule, types, strict, day_first)
         df = df2.withColumn(flag, m).select(*original, flag)
         for t in rule.transforms:
             df = apply_operation(df, F.col(flag), t.column, t.op, t.operand)

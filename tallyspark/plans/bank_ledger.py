@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.compare import blank_text
-from tallyspark.functions.staged import add_values_differ
+from tallyspark.functions.staged import add_day, add_values_differ
 from tallyspark.operators.containment import containment_pairs
 from tallyspark.operators.reconcile import BOTH, LEFT, RIGHT, STATUS, ComparePair, KeyPair, reconcile
 from tallyspark.operators.rules import Rule, Transform, filter_rows
@@ -19,7 +19,7 @@ from tallyspark.operators.updates import Update, apply_updates
 from tallyspark.plans.reference_sql import contains_pair, standardized, strip
 from tallyspark.plans.sales_authority import tagged_sections
 from tallyspark.session import job, output_dir
-from tallyspark.sources.sections import SECTION, read_section, write_sections
+from tallyspark.sources.sections import SECTION, read_section, write_dataset, write_sections
 from tallyspark.sources.tables import read_table
 
 
@@ -90,7 +90,7 @@ def reconcile_bank_ledger(spark: SparkSession, folder: str) -> DataFrame:
         "line_id", "entry_id", STATUS,
         F.when(F.col(STATUS) == BOTH, F.col("diff_columns") != "").alias("amount_differs"),
         SECTION)
-    path = output_dir(spark, "reconcile_bank_ledger", folder)
+    path = output_dir(spark, "reconcile_bank_ledger")
     schema = write_sections(tagged, path)
     parts = [read_section(spark, path, s, schema) for s in ("matches", "only_a", "only_b")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).select(
@@ -106,6 +106,36 @@ def diff_on_key(spark: SparkSession, folder: str) -> DataFrame:
         F.col("__differs__reference").alias("differs"))
 
 
+@job
+def reconcile_in_two_passes(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair bank and ledger rows by reference, then the rest by day and signed amount.
+
+    Blank references, days and amounts pair with nothing.  The result is written as the
+    sections ``pairs`` and ``open``, the latter with the rows left for someone to look at.
+    """
+    path = output_dir(spark, "reconcile_in_two_passes")
+    bank = add_day(apply_updates(statement(spark, folder), [DEBIT_SIGN]), "bank_day", "posted_on")
+    bank = bank.select("line_id", "reference", "bank_day", F.col("amount").alias("bank_amount"))
+    entries = ledger(spark, folder).select("entry_id", "reference", F.col("entry_date").cast("date").alias("entry_day"),
+                                           F.col("amount").alias("entry_amount"))
+    first = write_dataset(reconcile(bank, entries, [KeyPair("reference", "reference")],
+                                    match_blank_keys=False).rows, f"{path}/by_reference")
+    second = reconcile(
+        first.where(F.col(STATUS) == LEFT).select("line_id", "bank_day", "bank_amount"),
+        first.where(F.col(STATUS) == RIGHT).select("entry_id", "entry_day", "entry_amount"),
+        [KeyPair("bank_day", "entry_day"), KeyPair("bank_amount", "entry_amount")],
+        match_blank_keys=False).rows
+
+    def result(rows: DataFrame, pass_no: int) -> DataFrame:
+        return rows.select(STATUS, F.when(F.col(STATUS) == BOTH, pass_no).alias("pass_no"), "line_id", "entry_id")
+
+    rows = result(first.where(F.col(STATUS) == BOTH), 1).union(result(second, 2))
+    section = F.when(F.col(STATUS) == BOTH, "pairs").otherwise("open")
+    schema = write_sections(rows.withColumn(SECTION, section), f"{path}/sections")
+    return read_section(spark, f"{path}/sections", "pairs", schema).union(
+        read_section(spark, f"{path}/sections", "open", schema))
+
+
 @job
 def conditional_update(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered updates of bank amounts: debits negated, dollars rescaled, a no-op division."""
@@ -220,3 +250,22 @@ CONTAINED_REFERENCES_SQL = (
     "WHERE reference IS NOT NULL), b AS (SELECT DISTINCT " + strip("reference") + " AS b_key "
     "FROM ledger_entries WHERE reference IS NOT NULL) "
     "SELECT a_key, b_key FROM a, b WHERE " + contains_pair("a_key", "b_key"))
+
+
+def _two_passes_sql() -> str:
+    a = "SELECT line_id, reference, posted_on, if(kind = 'DEBITO', -amount, amount) AS amount FROM bank_statement"
+    b = "SELECT row_number() OVER () AS n, entry_id, reference, CAST(entry_date AS DATE) AS day, amount FROM ledger_entries"
+    a = standardized(standardized(standardized(a, "reference", "r"), "posted_on", "d"), "amount", "m")
+    b = standardized(standardized(b, "reference", "r"), "amount", "m")
+    return (
+        f"WITH a AS ({a}), b AS MATERIALIZED ({b}), "
+        "p1 AS (SELECT line_id, n, entry_id FROM a JOIN b ON a.r_key = b.r_key AND a.r_key <> ''), "
+        "a2 AS (SELECT * FROM a WHERE line_id NOT IN (SELECT line_id FROM p1)), "
+        "b2 AS (SELECT * FROM b WHERE n NOT IN (SELECT n FROM p1)), "
+        "p2 AS (SELECT line_id, n, entry_id FROM a2 JOIN b2 ON a2.d_day = b2.day AND a2.m_key = b2.m_key AND a2.m_key <> '') "
+        "SELECT 'both', 1, line_id, entry_id FROM p1 UNION ALL SELECT 'both', 2, line_id, entry_id FROM p2 "
+        "UNION ALL SELECT 'left_only', NULL, line_id, NULL FROM a2 WHERE line_id NOT IN (SELECT line_id FROM p2) "
+        "UNION ALL SELECT 'right_only', NULL, NULL, entry_id FROM b2 WHERE n NOT IN (SELECT n FROM p2)")
+
+
+TWO_PASSES_SQL = _two_passes_sql()

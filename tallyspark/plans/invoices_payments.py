@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.staged import add_key_text, add_number
+from tallyspark.functions.staged import add_canonicals, add_key_text, add_number
 from tallyspark.operators.align import align_columns
 from tallyspark.operators.formulas import Formula, Step, add_formulas
 from tallyspark.operators.reconcile import BOTH, LEFT, RIGHT, STATUS, ComparePair, KeyPair, reconcile
@@ -63,7 +63,7 @@ def reconcile_invoices_payments(spark: SparkSession, folder: str) -> DataFrame:
         STATUS, F.col("supplier_tax_id").alias("tax_id"), "invoice_code", "invoice_id",
         "payment_id", F.when(F.col(STATUS) == BOTH, F.col("diff_columns") != "").alias(
             "amount_differs"), SECTION)
-    path = output_dir(spark, "reconcile_invoices_payments", folder)
+    path = output_dir(spark, "reconcile_invoices_payments")
     schema = write_sections(tagged, path)
     parts = [read_section(spark, path, s, schema) for s in ("matches", "only_a", "only_b")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).select(
@@ -109,6 +109,35 @@ def reconcile_exact(spark: SparkSession, folder: str) -> DataFrame:
     return r.rows.select(STATUS, "invoice_code", "invoice_id", "payment_id", "amount_A", "amount_B")
 
 
+@job
+def reconcile_default_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices and payments matched on the first column name they share, at ten digits.
+
+    What a user gets who names no key: here the amount decides.
+    """
+    r = reconcile(invoices(spark, folder), payments(spark, folder), key_digits=10)
+    return r.rows.select(STATUS, *r.keys, "invoice_id", "payment_id")
+
+
+@job
+def reconcile_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """What was invoiced and what was paid per supplier and invoice code, and the gap.
+
+    Instalments add up before they are compared.  Each side is summed by key in one
+    grouping over both, so a key with many rows is reduced before the shuffle.
+    """
+    a = add_number(invoices(spark, folder), "invoiced", "amount").select(
+        F.col("supplier_tax_id").alias("tax_id"), "invoice_code", F.lit(1).alias("invoices"), F.lit(0).alias("payments"),
+        F.col("invoiced").isNull().cast("int").alias("unreadable"), "invoiced", F.lit(0.0).alias("paid"))
+    b = payments(spark, folder).select(
+        "payee_tax_id", "payment_ref", F.lit(0), F.lit(1), F.lit(0), F.lit(0.0), F.col("amount").cast("double"))
+    rows = add_canonicals(a.union(b), [("tax_id", "tax_id", True), ("invoice_code", "invoice_code", False)])
+    totals = rows.groupBy("tax_id", "invoice_code").agg(
+        *[F.sum(c).alias(c) for c in ("invoices", "payments", "unreadable")],
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("invoiced", "paid")])
+    return totals.withColumn("gap", F.round(F.col("invoiced") - F.col("paid"), 2))
+
+
 @job
 def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical invoice keys reached by two or more distinct raw texts, with side counts."""
@@ -121,7 +150,7 @@ def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     keyed = add_key_text(per_raw, "key_text", "raw")
     return (
         keyed.groupBy("key_text")
-        .agg(F.count(F.lit(1)).alias("raw_forms"), F.sum("ra").cast("long").alias("rows_a"),
+        .agg(F.count("raw").alias("raw_forms"), F.sum("ra").cast("long").alias("rows_a"),
              F.sum("rb").cast("long").alias("rows_b"))
         .filter(F.col("raw_forms") >= 2)
     )
@@ -246,3 +275,22 @@ INVOICE_PAYMENT_RATIO_SQL = (
     "SELECT invoice_id, payment_id, CASE WHEN m_num <> 0 THEN amount_B / m_num + 0.0 END AS paid_ratio "
     "FROM (" + standardized(_invoice_payment_pairs_sql() + "SELECT * FROM j WHERE in_a AND in_b",
                             "amount_A", "m") + ")")
+SHARED_AMOUNT_MATCH_SQL = (
+    "WITH a AS (" + standardized("SELECT invoice_id, amount FROM purchase_invoices", "amount", "k", 10) + "), "
+    "b AS (" + standardized("SELECT payment_id, amount FROM supplier_payments", "amount", "k", 10) + ") "
+    "SELECT CASE WHEN invoice_id IS NULL THEN 'right_only' WHEN payment_id IS NULL THEN 'left_only' ELSE 'both' END, "
+    "coalesce(a.k_key, b.k_key) AS amount, invoice_id, payment_id FROM a FULL OUTER JOIN b ON a.k_key = b.k_key")
+PAYMENT_TOTALS_SQL = (
+    "WITH a AS (" + standardized(standardized(standardized("SELECT * FROM purchase_invoices", "supplier_tax_id", "t"),
+                                              "invoice_code", "k"), "amount", "m") + "), "
+    "b AS (" + standardized(standardized("SELECT * FROM supplier_payments", "payee_tax_id", "t"),
+                            "payment_ref", "k") + "), "
+    "u AS (SELECT t_id, k_key, 1 AS i, 0 AS p, CAST(m_num IS NULL AS INTEGER) AS bad, m_num AS due, 0 AS paid FROM a "
+    "UNION ALL SELECT t_id, k_key, 0, 1, 0, 0, amount FROM b) "
+    "SELECT t_id, k_key, sum(i), sum(p), sum(bad), coalesce(sum(due), 0), coalesce(sum(paid), 0), "
+    "round(coalesce(sum(due), 0) - coalesce(sum(paid), 0), 2) + 0.0 FROM u GROUP BY t_id, k_key")
+KEY_COLLISIONS_SQL = (
+    "SELECT k_key, count(DISTINCT raw), count_if(side = 'a'), count_if(side = 'b') FROM ("
+    + standardized("SELECT 'a' AS side, invoice_code AS raw FROM purchase_invoices "
+                   "UNION ALL SELECT 'b', payment_ref FROM supplier_payments", "raw", "k")
+    + ") GROUP BY k_key HAVING count(DISTINCT raw) >= 2")

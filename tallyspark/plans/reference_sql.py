@@ -27,7 +27,7 @@ def _g(s: str, pattern: str, i: int) -> str:
     return f"nullif(regexp_extract({s}, '{pattern}', {i}), '')"
 
 
-def standardized(source: str, column: str, p: str) -> str:
+def standardized(source: str, column: str, p: str, digits: int = 15) -> str:
     """``source`` (a query or table name) with the standardised forms of ``column``."""
     s = f"{p}_s"
     step1 = f"SELECT *, {strip(f'CAST({column} AS VARCHAR)')} AS {s} FROM ({source})"
@@ -71,7 +71,7 @@ def standardized(source: str, column: str, p: str) -> str:
         f"FROM ({step2})"
     )
     num = f"TRY_CAST({p}_n AS DOUBLE)"
-    frac = f"format('{{:.15g}}', {num})"
+    frac = f"format('{{:.{digits}g}}', {num})"
     canonical = (
         f"CASE WHEN {num} = round({num}) AND TRY_CAST({num} AS BIGINT) IS NOT NULL "
         f"THEN CAST(CAST({num} AS BIGINT) AS VARCHAR) WHEN {num} = round({num}) THEN {s} "

@@ -56,7 +56,7 @@ def reconcile_sellers_registry(spark: SparkSession, folder: str) -> DataFrame:
     rows = r.rows
     sections = (F.when(F.col(STATUS) == BOTH, F.lit("matches"))
                 .when(F.col(STATUS) == LEFT, F.lit("only_a")).otherwise(F.lit("only_b")))
-    path = output_dir(spark, "reconcile_sellers_registry", folder)
+    path = output_dir(spark, "reconcile_sellers_registry")
     schema = write_sections(rows.select("seller_code", "entry_id", "registry_id", "tax_id", "legal_name",
                                STATUS, sections.alias(SECTION)), path)
     matched = read_section(spark, path, "matches", schema).withColumn("matched", F.lit(True))

@@ -75,7 +75,7 @@ def reconcile_sales_authority(spark: SparkSession, folder: str) -> DataFrame:
     their counts, and returns the rows read back from the written data.
     """
     result = reconciliation(spark, folder)
-    path = output_dir(spark, "reconcile_sales_authority", folder)
+    path = output_dir(spark, "reconcile_sales_authority")
     schema = write_sections(_tag_result(result), path)
     counts = {r["section"]: r["rows"] for r in section_counts(
         spark, path, ["matches", "only_a", "only_b", "differences"]).collect()}
@@ -187,7 +187,7 @@ def blank_key_rows(spark: SparkSession, folder: str) -> DataFrame:
                          parts.alias("blank_parts")).filter(F.col("blank_parts") != "")
 
     rows = blanks(a, "a", "entry_id").unionByName(blanks(b, "b", "record_id"))
-    return write_dataset(rows, output_dir(spark, "blank_key_rows", folder))
+    return write_dataset(rows, output_dir(spark, "blank_key_rows"))
 
 
 @job
@@ -242,7 +242,7 @@ def write_report(spark: SparkSession, folder: str) -> DataFrame:
     a = sales_with_codes(spark, folder)
     b = authority(spark, folder)
     result = reconciliation(spark, folder, a=a, b=b)
-    path = output_dir(spark, "write_report", folder)
+    path = output_dir(spark, "write_report")
     tagged = tagged_sections(result).withColumn(
         "total_B", F.when(F.col(SECTION) == "differences", F.col("amount_B")))
     schema = write_sections(tagged, f"{path}/sections")
@@ -278,7 +278,7 @@ def write_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     last = F.substring(F.col("voucher_code"), -1, 1)
     group = F.when(last.isin("A", "B", "C", "Z"), last).otherwise(F.lit("none"))
     tagged = tagged.withColumn("__book", group)
-    path = output_dir(spark, "write_workbooks", folder)
+    path = output_dir(spark, "write_workbooks")
     manifest = write_books(
         tagged, "__book", SECTION, ["voucher_code", "tax_id", "entry_id", "record_id"],
         WORKBOOK_COLUMNS, WORKBOOK_SHEETS, f"{path}/books", f"{path}/parts",
@@ -333,6 +333,8 @@ BLANK_KEY_ROWS_SQL = _sales_register_keys_sql() + (
     "CASE WHEN t_id = '' THEN 'tax_id' END) AS blank_parts FROM a "
     "UNION ALL SELECT 'b', record_id, concat_ws(', ', CASE WHEN v_key = '' THEN 'voucher_code' END, "
     "CASE WHEN t_id = '' THEN 'tax_id' END) FROM b) WHERE blank_parts <> ''")
+
+
 def _unmatched_names_sql() -> str:
     from tallyspark.plans.reference_sql import standardized
 
@@ -384,7 +386,7 @@ def reconcile_prepared_sides(spark: SparkSession, folder: str) -> DataFrame:
     gap = gap.withColumn("gap", F.when(F.col(STATUS) == BOTH, F.col("gap")))
     # The rescaled amounts stand for the amount column, so differences name it.
     gap = gap.withColumn("diff_columns", F.regexp_replace("diff_columns", "^amount_value$", "amount"))
-    path = output_dir(spark, "reconcile_prepared_sides", folder)
+    path = output_dir(spark, "reconcile_prepared_sides")
     out = gap.select(STATUS, "voucher_code", F.col("customer_tax_id").alias("tax_id"), "entry_id",
                      "record_id", "diff_columns", "gap", SECTION)
     schema = write_sections(out, f"{path}/sections")
@@ -421,3 +423,40 @@ def _prepared_sides_sql() -> str:
 
 
 PREPARED_SIDES_MATCH_SQL = _prepared_sides_sql()
+
+
+_SECTIONS_SQL = (
+    f"WITH r AS ({SALES_REGISTER_MATCH_SQL}), s AS ("
+    "SELECT CASE match_status WHEN 'both' THEN 'matches' WHEN 'left_only' THEN 'only_a' ELSE 'only_b' END AS section, "
+    "* FROM r UNION ALL SELECT 'differences', * FROM r WHERE diff_columns <> '') ")
+SECTION_PREVIEW_SQL = _SECTIONS_SQL + (
+    "SELECT section, row_number() OVER (PARTITION BY section ORDER BY voucher_code, tax_id, entry_id NULLS FIRST, "
+    "record_id NULLS FIRST) AS rank, voucher_code, tax_id, entry_id, record_id FROM s QUALIFY rank <= 10")
+REPORT_SECTION_ROWS_SQL = _SECTIONS_SQL + (
+    "SELECT section, count(*) FROM s GROUP BY section UNION ALL SELECT 'prepared_a', count(*) FROM sales_register "
+    "UNION ALL SELECT 'prepared_b', count(*) FROM tax_authority_records")
+DISTINCT_VOUCHER_CODES_SQL = _sales_register_keys_sql() + (
+    "SELECT (SELECT count(DISTINCT v_key) FROM a), (SELECT count(DISTINCT v_key) FROM b), "
+    "(SELECT count(DISTINCT v_key) FROM a WHERE v_key IN (SELECT v_key FROM b))")
+
+
+def _sales_register_dates_names_sql() -> str:
+    from tallyspark.plans.reference_sql import standardized, values_differ
+
+    sides = standardized(standardized(standardized(
+        "SELECT r.*, a.issue_date, b.issued_on, a.customer_name, b.counterpart_name FROM r "
+        "LEFT JOIN (SELECT DISTINCT ON (entry_id) * FROM sales_register) a USING (entry_id) "
+        "LEFT JOIN tax_authority_records b USING (record_id)", "issue_date", "i"), "issued_on", "o"),
+        "customer_name", "c")
+    return (f"WITH r AS ({SALES_REGISTER_MATCH_SQL}), s AS ({standardized(sides, 'counterpart_name', 'n')}), "
+            f"d AS (SELECT *, {values_differ('i', 'o')} AS other_day, {values_differ('c', 'n')} AS other_name FROM s) ")
+
+
+COUNTS_BY_MONTH_SQL = _sales_register_dates_names_sql() + (
+    "SELECT strftime(CASE WHEN match_status = 'right_only' THEN o_day ELSE i_day END, '%Y-%m') AS month, "
+    "count_if(match_status = 'both'), count_if(match_status = 'left_only'), count_if(match_status = 'right_only'), "
+    "count_if(diff_columns <> '') FROM d GROUP BY month")
+DIFFERING_COLUMNS_SQL = _sales_register_dates_names_sql() + (
+    "SELECT 'amount', count_if(diff_columns <> '') FROM d UNION ALL "
+    "SELECT 'issue_date', count_if(other_day) FROM d WHERE match_status = 'both' UNION ALL "
+    "SELECT 'customer_name', count_if(other_name) FROM d WHERE match_status = 'both'")

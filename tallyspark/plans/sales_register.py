@@ -72,7 +72,7 @@ def voucher_code_problems(spark: SparkSession, folder: str) -> DataFrame:
         "entry_id", "voucher_code",
         voucher_problems(df, "letter", "point_of_sale", "voucher_number").alias("problems"),
     ).filter(F.col("problems") != "")
-    return write_dataset(listed, output_dir(spark, "voucher_code_problems", folder))
+    return write_dataset(listed, output_dir(spark, "voucher_code_problems"))
 
 
 @job
@@ -135,7 +135,7 @@ def filter_export_sales(spark: SparkSession, folder: str) -> DataFrame:
 
     Logs the rows read and the rows kept, both counted by Spark.
     """
-    path = output_dir(spark, "filter_export_sales", folder)
+    path = output_dir(spark, "filter_export_sales")
     kept = write_dataset(_export_rows(spark, folder), path)
     log.info("filter_export_sales read %d rows, kept %d, written to %s",
              sales(spark, folder).count(), kept.count(), path)
@@ -163,7 +163,7 @@ def filter_sales_by_name_amount(spark: SparkSession, folder: str) -> DataFrame:
     df = add_number(df, "amount_value", "amount")
     rules = [Rule("customer_name", "contains", "ález"), Rule("amount_value", "greater", 10000)]
     kept = filter_rows(df, rules, "AND")
-    return write_dataset(kept, output_dir(spark, "filter_sales_by_name_amount", folder))
+    return write_dataset(kept, output_dir(spark, "filter_sales_by_name_amount"))
 
 
 # Reference SQL (DuckDB) stating what some of these jobs return.
@@ -200,3 +200,10 @@ SALES_EXPORT_ROWS_SQL = (
     "SELECT *, CASE WHEN currency = 'USD' THEN a_num * 1050 + 0.0 ELSE a_num END AS amount_value FROM ("
     + standardized(sql_voucher_code("SELECT * FROM sales_register"), "amount", "a")
     + ")) WHERE customer_tax_id IS NOT NULL AND amount_value > 100000")
+SALES_NAMES_LIKE_ALEZ_SQL = (
+    "SELECT entry_id, customer_name, amount, a_num FROM ("
+    + standardized("SELECT entry_id, customer_name, amount FROM sales_register", "amount", "a")
+    + ") WHERE regexp_matches(customer_name, '(?i)ález') AND a_num > 10000")
+SALES_EXPORT_COUNTS_SQL = (
+    "SELECT (SELECT count(*) FROM sales_register), (SELECT count(*) FROM (DESCRIBE sales_register)), "
+    f"(SELECT count(*) FROM ({SALES_EXPORT_ROWS_SQL})), 1")

@@ -1,4 +1,8 @@
-"""Jobs on uploaded CSV files and workbooks."""
+"""Jobs on uploaded CSV files and workbooks.
+
+The intake report takes the small files of all branches from upload to reconciliation
+against the tax authority's register, so each branch learns what became of its file.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.operators.reconcile import RIGHT, STATUS
+from tallyspark.operators.vouchers import add_voucher_code
+from tallyspark.plans.reference_sql import standardized, values_differ, voucher_code
+from tallyspark.plans.sales_authority import reconciliation, tagged_sections
 from tallyspark.session import job, output_dir
 from tallyspark.sources.sections import SECTION, read_section, write_sections
 from tallyspark.sources.tables import read_table
@@ -41,15 +49,16 @@ def list_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """The sheets of every uploaded workbook with their position.
 
     Unreadable workbooks are written, with the reason, to their own dataset and
-    logged; they contribute no sheet rows.
+    counted in the log; they contribute no sheet rows.
     """
-    catalogue = uploads.sheet_catalogue(files(spark, folder)).withColumn(
+    books = files(spark, folder).where(F.col("path").endswith(".xlsx"))
+    catalogue = uploads.sheet_catalogue(books).withColumn(
         SECTION, F.when(F.col("reason").isNull(), F.lit("sheets")).otherwise(F.lit("unreadable")))
-    path = output_dir(spark, "list_sheets", folder)
+    path = output_dir(spark, "list_sheets")
     schema = write_sections(catalogue, path)
-    bad = read_section(spark, path, "unreadable", schema).select("path", "reason")
-    for row in bad.collect():
-        log.warning("unreadable workbook %s: %s", row["path"], row["reason"])
+    bad = read_section(spark, path, "unreadable", schema).count()
+    if bad:
+        log.warning("%d unreadable workbooks are listed in %s", bad, path)
     return read_section(spark, path, "sheets", schema).select("path", "position", "sheet")
 
 
@@ -57,3 +66,80 @@ def list_sheets(spark: SparkSession, folder: str) -> DataFrame:
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Data rows of every sheet of the uploaded workbooks that has the sales header."""
     return uploads.scan_workbooks(files(spark, folder))
+
+
+def _branch_records(branch_files: DataFrame) -> DataFrame:
+    """Records of CSV files and workbooks as sales rows, and what could not be read."""
+    used = {"Type": "voucher_type", "POS": "point_of_sale", "Number": "voucher_number",
+            "TaxID": "customer_tax_id", "Amount": "amount"}
+    cells = [F.col(name).alias(column) for name, column in used.items()]
+    place = ["path", "sheet", "row_no", "reason"]
+    csv_rows = uploads.scan_csv(branch_files, list(used)).withColumns(
+        {"sheet": F.lit(None).cast("string"), "reason": F.lit(None).cast("string")})
+    return csv_rows.select(*place, *cells).unionByName(
+        uploads.read_workbooks(branch_files).select(*place, *cells))
+
+
+@job
+def upload_intake_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch file: its state and how many records were read, matched, missing and different.
+
+    Files are parsed once, into the sections ``records`` and ``set_aside``; the latter
+    names unreadable workbooks and sheets with the reason.  The records are reconciled
+    with the register, and the sections matches, only_a and differences are written with
+    the place of each record.  A file without records has zeros.
+    """
+    path = output_dir(spark, "upload_intake_report")
+    branch_files = read_table(spark, folder, "branch_uploads")
+    parsed = _branch_records(branch_files).withColumn(
+        SECTION, F.when(F.col("reason").isNull(), F.lit("records")).otherwise(F.lit("set_aside")))
+    schema = write_sections(parsed, f"{path}/parsed")
+    records = read_section(spark, f"{path}/parsed", "records", schema).drop("reason")
+    aside = read_section(spark, f"{path}/parsed", "set_aside", schema)
+
+    sales = add_voucher_code(records, read_table(spark, folder, "voucher_types"), "voucher_type",
+                             "point_of_sale", "voucher_number", "voucher_code")
+    tagged = tagged_sections(reconciliation(spark, folder, a=sales)).where(F.col(STATUS) != RIGHT)
+    tagged = tagged.select("path", "sheet", "row_no", "voucher_code", F.col("customer_tax_id").alias("tax_id"),
+                           "record_id", "amount_A", F.col("amount_B").alias("total_B"), "diff_columns", SECTION)
+    schema = write_sections(tagged, f"{path}/sections")
+
+    # One row per event of a file, counted together; the files themselves give the zeros.
+    events = [branch_files.select("path", F.lit("file").alias("event")),
+              records.select("path", F.lit("record")),
+              aside.select("path", F.when(F.col("sheet").isNull(), "unreadable").otherwise("partial"))]
+    events += [read_section(spark, f"{path}/sections", name, schema).select("path", F.lit(name))
+               for name in ("matches", "only_a", "differences")]
+    seen = events[0]
+    for more in events[1:]:
+        seen = seen.union(more)
+
+    def count(event: str):
+        return F.count_if(F.col("event") == event)
+
+    return seen.groupBy("path").agg(
+        F.when(count("unreadable") > 0, "unreadable").when(count("partial") > 0, "partial")
+        .otherwise("read").alias("state"),
+        count("record").alias("records"), count("matches").alias("matches"),
+        count("only_a").alias("only_a"), count("differences").alias("differences"))
+
+
+# Reference SQL (DuckDB) stating what the intake report counts, over the records of all
+# files as the view ``records`` with the columns of a sales row.
+
+def _intake_counts_sql() -> str:
+    a = standardized(standardized(standardized(voucher_code("SELECT * FROM records"), "voucher_code", "v"),
+                                  "customer_tax_id", "t"), "amount", "m")
+    b = standardized(standardized(standardized("SELECT * FROM tax_authority_records", "voucher_code", "v"),
+                                  "counterpart_tax_id", "t"), "total", "m")
+    return (
+        f"WITH a AS ({a}), b AS ({b}), j AS (SELECT a.path, b.record_id, {values_differ('a.m', 'b.m')} AS differs "
+        "FROM a LEFT JOIN b ON a.v_key = b.v_key AND a.t_id = b.t_id), "
+        "n AS (SELECT path, count(*) AS records FROM records GROUP BY path), "
+        "c AS (SELECT path, count(record_id) AS matches, count(*) - count(record_id) AS only_a, "
+        "count_if(record_id IS NOT NULL AND differs) AS differences FROM j GROUP BY path) "
+        "SELECT path, coalesce(records, 0), coalesce(matches, 0), coalesce(only_a, 0), coalesce(differences, 0) "
+        "FROM branch_uploads LEFT JOIN n USING (path) LEFT JOIN c USING (path)")
+
+
+UPLOAD_INTAKE_COUNTS_SQL = _intake_counts_sql()

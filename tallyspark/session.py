@@ -6,6 +6,7 @@ import functools
 import hashlib
 import os
 import tempfile
+import uuid
 import zipfile
 from collections.abc import Callable
 
@@ -44,12 +45,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return shared_dir(spark)
 
 
-def output_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Folder for the datasets a job writes, stable across reruns of the same inputs.
+def output_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for the datasets that one run of a job writes; earlier runs keep theirs."""
+    return f"{shared_dir(spark)}/{_OUTPUT_ROOT}/{job}/{uuid.uuid4().hex}"
 
-    A rerun of a job over the same inputs overwrites its earlier output instead of
-    appending to it.
-    """
+
+def progress_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder where a job that resumes keeps its progress, the same for the same inputs."""
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/{_OUTPUT_ROOT}/{job}/{digest}"
 

@@ -15,11 +15,10 @@ def write_sections(tagged: DataFrame, path: str) -> StructType:
     """Write rows tagged with a ``section`` column, one dataset folder per section.
 
     One job computes every section, so work shared by the sections (the join of a
-    reconciliation) runs once.  The whole folder is replaced, so a rerun after a
-    stop never leaves rows of an earlier attempt behind.  Returns the schema of
-    the section datasets, for reading back sections that received no rows.
+    reconciliation) runs once.  The folder must be new.  Returns the schema of the
+    section datasets, for reading back sections that received no rows.
     """
-    tagged.write.mode("overwrite").partitionBy(SECTION).parquet(path)
+    tagged.write.partitionBy(SECTION).parquet(path)
     return tagged.drop(SECTION).schema
 
 
@@ -48,6 +47,6 @@ def section_counts(spark: SparkSession, path: str, names: Iterable[str]) -> Data
 
 
 def write_dataset(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet at ``path`` (replacing it) and return the data read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as parquet at ``path`` (a new folder) and return the data read back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -11,9 +11,10 @@ breaks; empty cells, 'NA' and 'N/A' are null.  A repeated header name gets '.1',
 '.2' and so on.  ``row_no`` counts records as a spreadsheet numbers rows: the
 header is row 1, the first data record row 2.
 
-Workbooks (.xlsx): sheets are listed from the workbook part in their own order;
-cells may be inline strings, shared strings or numbers, and empty cells may be
-absent.
+Workbooks (.xlsx and .xlsm): sheets are listed from the workbook part in their own
+order; cells may be inline strings, shared strings or numbers, and empty cells may be
+absent.  A sheet that breaks off gives no rows at all; like a workbook that does not
+open, it is reported with the reason and leaves all others as they are.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import csv
 import io
 import re
 import zipfile
+import zlib
 from typing import Iterable, Iterator
 from xml.etree import ElementTree
 
@@ -32,6 +34,11 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import strip_ws
 
 NULL_TOKENS = ("", "NA", "N/A")
+WORKBOOK_ENDINGS = (".xlsx", ".xlsm")
+# What the standard modules raise on workbooks that are cut short, damaged or encrypted.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError,
+               ValueError, RuntimeError)
+csv.field_size_limit(2 ** 31 - 1)  # a file may be one long cell
 _DELIMITERS = (",", ";", "\t")
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -218,68 +225,80 @@ def workbook_sheets(content: bytes):
         yield position, name, _sheet_rows(z, part, shared)
 
 
+def _workbooks(files: DataFrame) -> DataFrame:
+    path = F.lower(F.col("path"))
+    return files.filter(path.endswith(WORKBOOK_ENDINGS[0]) | path.endswith(WORKBOOK_ENDINGS[1])).select(
+        "path", "content")
+
+
 def _sheet_catalogue(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = {"path": [], "position": [], "sheet": [], "reason": []}
+        out = []
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                sheets = sheet_list(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError) as err:
-                out["path"].append(path)
-                out["position"].append(None)
-                out["sheet"].append(None)
-                out["reason"].append(f"{type(err).__name__}: {err}")
-                continue
-            for position, (name, _) in enumerate(sheets, start=1):
-                out["path"].append(path)
-                out["position"].append(position)
-                out["sheet"].append(name)
-                out["reason"].append(None)
-        yield pd.DataFrame(out).astype({"position": "Int32"})
+                out += [(path, position, name, None)
+                        for position, (name, _) in enumerate(sheet_list(bytes(content)), start=1)]
+            except _UNREADABLE as err:
+                out.append((path, None, None, f"{type(err).__name__}: {err}"))
+        yield pd.DataFrame(out, columns=["path", "position", "sheet", "reason"]).astype({"position": "Int32"})
 
 
 def sheet_catalogue(files: DataFrame) -> DataFrame:
-    """(path, position, sheet, reason) for every '.xlsx' file; unreadable files have a reason."""
-    books = files.filter(F.lower(F.col("path")).endswith(".xlsx")).select("path", "content")
-    return books.mapInPandas(_sheet_catalogue,
-                             "path string, position int, sheet string, reason string")
+    """(path, position, sheet, reason) for every workbook; unreadable ones have a reason."""
+    return _workbooks(files).mapInPandas(
+        _sheet_catalogue, "path string, position int, sheet string, reason string")
+
+
+def _sheet_records(rows: list[tuple[int, list]], names: list[str]) -> list[list]:
+    """row_no and cells of a sheet whose first row is ``names``; nothing from other sheets."""
+    if not rows or unique_names(["" if c is None else c for c in rows[0][1]]) != names:
+        return []
+    return [[row_no, *[_cell(cells[i]) if i < len(cells) else None for i in range(len(names))]]
+            for row_no, cells in rows[1:]]
 
 
 def _workbook_batches(names: list[str]):
+    columns = ["path", "sheet", "reason", "row_no", *names]
+
+    def frame(path, sheet, reason, records) -> pd.DataFrame:
+        return pd.DataFrame([[path, sheet, reason, *r] for r in records], columns=columns).astype(
+            {"row_no": "Int64"})
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nothing = [[None] * (len(names) + 1)]
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                out = {"path": [], "sheet": [], "row_no": [], **{n: [] for n in names}}
                 try:
                     sheets = list(workbook_sheets(bytes(content)))
-                except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError):
+                except _UNREADABLE as err:
+                    yield frame(path, None, f"{type(err).__name__}: {err}", nothing)
                     continue
                 for _, sheet, rows in sheets:
-                    header = None
-                    for row_no, cells in rows:
-                        if header is None:
-                            header = unique_names(["" if c is None else c for c in cells])
-                            if header != names:
-                                break
-                            index = {n: i for i, n in enumerate(header)}
-                            continue
-                        out["path"].append(path)
-                        out["sheet"].append(sheet)
-                        out["row_no"].append(row_no)
-                        for n in names:
-                            i = index.get(n)
-                            out[n].append(_cell(cells[i]) if i is not None and i < len(cells) else None)
-                if out["path"]:
-                    yield pd.DataFrame(out)
+                    try:
+                        records = _sheet_records(list(rows), names)
+                    except _UNREADABLE as err:
+                        yield frame(path, sheet, f"{type(err).__name__}: {err}", nothing)
+                        continue
+                    if records:
+                        yield frame(path, sheet, None, records)
 
     return parse
 
 
+def read_workbooks(files: DataFrame, names: list[str] = SALES_HEADER) -> DataFrame:
+    """``scan_workbooks`` with a ``reason`` column, null in data rows.
+
+    Every workbook that does not open, and every sheet that cannot be read to its end,
+    whatever it holds, adds one row with the reason; ``sheet`` is null for a workbook.
+    """
+    return _workbooks(files).mapInPandas(
+        _workbook_batches(names), _schema(names, "sheet string, reason string, "))
+
+
 def scan_workbooks(files: DataFrame, names: list[str] = SALES_HEADER) -> DataFrame:
-    """Data rows of every sheet of every '.xlsx' file whose header is ``names``.
+    """Data rows of every sheet of every workbook whose header is ``names``.
 
     Columns: path, sheet, row_no (the sheet's own row number) and one text column
     per header name.  Sheets of another shape (a notes sheet) are skipped.
     """
-    books = files.filter(F.lower(F.col("path")).endswith(".xlsx")).select("path", "content")
-    return books.mapInPandas(_workbook_batches(names), _schema(names, "sheet string, "))
+    return read_workbooks(files, names).where("reason IS NULL").drop("reason")

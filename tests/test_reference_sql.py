@@ -9,8 +9,8 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tallyspark.plans import authority, bank_ledger, invoices_payments, registry
-from tallyspark.plans import sales_authority, sales_register
+from tallyspark.plans import authority, bank_ledger, date_orders, invoices_payments, registry
+from tallyspark.plans import sales_authority, sales_register, uploads
 from tallyspark.session import configure
 
 CASES = {
@@ -70,6 +70,22 @@ CASES = {
                           invoices_payments.INVOICE_PAYMENT_RATIO_SQL),
     "reconcile_prepared_sides": (sales_authority.reconcile_prepared_sides,
                                  sales_authority.PREPARED_SIDES_MATCH_SQL),
+    "date_order_profile": (date_orders.date_order_profile, date_orders.DATE_ORDER_COUNTS_SQL),
+    "reconcile_default_key": (invoices_payments.reconcile_default_key,
+                              invoices_payments.SHARED_AMOUNT_MATCH_SQL),
+    "reconcile_payment_totals": (invoices_payments.reconcile_payment_totals,
+                                 invoices_payments.PAYMENT_TOTALS_SQL),
+    "key_collisions": (invoices_payments.key_collisions, invoices_payments.KEY_COLLISIONS_SQL),
+    "reconcile_in_two_passes": (bank_ledger.reconcile_in_two_passes, bank_ledger.TWO_PASSES_SQL),
+    "filter_sales_by_name_amount": (sales_register.filter_sales_by_name_amount,
+                                    sales_register.SALES_NAMES_LIKE_ALEZ_SQL),
+    "filter_summary": (sales_register.filter_summary, sales_register.SALES_EXPORT_COUNTS_SQL),
+    "preview": (sales_authority.preview, sales_authority.SECTION_PREVIEW_SQL),
+    "write_report": (sales_authority.write_report, sales_authority.REPORT_SECTION_ROWS_SQL),
+    "key_overlap": (sales_authority.key_overlap_estimate, sales_authority.DISTINCT_VOUCHER_CODES_SQL),
+    "reconcile_summary_by_month": (sales_authority.reconcile_summary_by_month,
+                                   sales_authority.COUNTS_BY_MONTH_SQL),
+    "diff_column_counts": (sales_authority.diff_column_counts, sales_authority.DIFFERING_COLUMNS_SQL),
 }
 
 
@@ -110,3 +126,19 @@ def test_job_equals_reference_sql(spark, data_dir, name):
         got = job(spark, folder)
         want = _duck(folder).execute(sql).fetchall()
         assert _bag(got.collect()) == _bag(want), f"{name} differs on {sub}"
+
+
+def test_intake_report_equals_reference_sql(spark, data_dir):
+    """The counts of each branch file, stated over the records that the readers give."""
+    configure(spark)
+    folder = os.path.join(data_dir, "sf0.01")
+    con = _duck(folder)
+    files = spark.read.parquet(f"{folder}/branch_uploads.parquet")
+    columns = ["path", "Type AS voucher_type", "POS AS point_of_sale", "Number AS voucher_number",
+               "TaxID AS customer_tax_id", "Amount AS amount"]
+    records = uploads.uploads.scan_csv(files).selectExpr(*columns).union(
+        uploads.uploads.scan_workbooks(files).selectExpr(*columns)).toArrow()
+    con.register("records", records)
+    got = uploads.upload_intake_report(spark, folder).collect()
+    assert _bag([r[:1] + r[2:] for r in got]) == _bag(con.execute(uploads.UPLOAD_INTAKE_COUNTS_SQL).fetchall())
+    assert {r["state"] for r in got} == {"read", "partial", "unreadable"}
