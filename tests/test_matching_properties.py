@@ -84,3 +84,14 @@ def test_positions_within_groups_both_ways(spark, monkeypatch):
         monkeypatch.setattr(ordering, "SMALL_INPUT_ROWS", small)
         got = ordering.ordinal_within_group(df.repartition(6, F.rand(3)), "g", "o", partitions=5)
         assert {(r["g"], r["o"]): r["pos"] for r in got.collect()} == want
+
+
+def test_interleaved_rivals_settle_in_few_rounds(spark, caplog):
+    """Two keys with 1,000 rows each take turns at the rows of two equally wanted keys."""
+    a = spark.range(2000).selectExpr("id AS i", "if(id % 2 = 0, 'X-12345', '12345-Y') AS k")
+    b = spark.range(1500).selectExpr("id AS j", "if(id % 3 = 0, '1234', '2345') AS k")
+    with caplog.at_level("INFO", logger="tallyspark.operators.assignment"):
+        r = reconcile(a, b, [KeyPair("k", "k", approximate=True)], a_order=["i"], b_order=["j"],
+                      a_id="i", b_id="j")
+        assert sorted((x["i"], x["j"]) for x in r.matches().collect()) == [(n, n) for n in range(1500)]
+    assert "finished after 1 rounds" in caplog.text

@@ -208,3 +208,15 @@ def test_long_whole_numbers_keep_their_digits(spark):
     codes = spark.createDataFrame([("12345678901234567891",), ("9007199254740993,9",), ("-5.7",)], "t string")
     assert [r[0] for r in codes.select(padded_integer(F.col("t"), 4)).collect()] == [
         "12345678901234567891", "9007199254740993", "-005"]
+
+
+def test_default_key_digits_and_date_order(spark):
+    a = spark.createDataFrame([(1, "123456789,12", "03/04/2026"), (2, "#VALUE!", "26/01/2026"), (3, None, "x")],
+                              "i long, total string, day string")
+    b = spark.createDataFrame([("123456789.14", 7, "2026-03-04"), ("5", 8, "26/01/2026"), (" ", 9, "x")],
+                              "total string, j long, day string")
+    found = reconcile(a, b, compares=[ComparePair("day", "day")], key_digits=10, day_first=False)
+    assert sorted((r["i"], r["j"], r["diff_columns"]) for r in found.matches().collect()) == [(1, 7, ""), (3, 9, "")]
+    assert counts(reconcile(a, b, compares=[ComparePair("day", "day")])) == (1, 2, 2, 0)
+    # Without a shared name, each side's first column is the key.
+    assert counts(reconcile(a.select("i"), b.select("j"))) == (0, 3, 3, 0)

@@ -88,6 +88,26 @@ def test_sheet_catalogue_and_rows(spark):
     assert rows == [("Ventas", 2, None, "3,5", "4"), ("Ventas 2", 2, "2", None, "1")]
 
 
+def test_broken_sheets_and_books_are_reported_and_change_nothing_else(spark):
+    configure(spark)
+    # Made-up workbooks for the test: one is whole, one has a sheet cut short, one does not open.
+    header = ["Type", "POS"]
+    whole = _xlsx([("Notas", [["Type"]]), ("Ventas", [header, ["1", "NA"]])])
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(_xlsx([("Uno", [header, ["6", "2"]]), ("Dos", [["texto"], ["x"]])]))) as src:
+        with zipfile.ZipFile(buf, "w") as z:
+            for name in src.namelist():
+                data = src.read(name)
+                z.writestr(name, data[:-40] if name.endswith("sheet2.xml") else data)
+    files = _files(spark, [("u/a.XLSM", whole), ("u/b.xlsx", buf.getvalue()), ("u/c.xlsx", whole[:-30]), ("u/d.xlsx", b"")])
+    rows = uploads.read_workbooks(files, header).collect()
+    assert sorted((r["path"], r["sheet"], r["row_no"], r["Type"], r["POS"]) for r in rows if r["reason"] is None) == [
+        ("u/a.XLSM", "Ventas", 2, "1", None), ("u/b.xlsx", "Uno", 2, "6", "2")]
+    assert sorted((r["path"], r["sheet"] or "") for r in rows if r["reason"]) == [
+        ("u/b.xlsx", "Dos"), ("u/c.xlsx", ""), ("u/d.xlsx", "")]
+    assert uploads.scan_workbooks(files, header).count() == 2
+
+
 def test_workbook_round_trip(spark):
     configure(spark)
     out = tempfile.mkdtemp(prefix="books-")
