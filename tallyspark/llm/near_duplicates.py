@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ def _bags(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     text, grams = word_grams(find_words(texts), width)
     wordless = np.setdiff1d(np.arange(len(texts.offsets) - 1), text)
     if len(wordless):
-        whole = [np.uint64(int.from_bytes(texts.data[a:b].tobytes()[-4096:], "big") % ((1 << 61) - 1))
+        whole = [int.from_bytes(hashlib.blake2b(texts.data[a:b].tobytes(), digest_size=8).digest(), "big")
                  for a, b in zip(texts.offsets[wordless], texts.offsets[wordless + 1])]
         text, grams = np.r_[text, wordless], np.r_[grams, np.array(whole, np.uint64)]
     order = np.argsort(grams ^ mix(text.astype(np.uint64) * _STEP))
