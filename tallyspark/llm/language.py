@@ -120,10 +120,12 @@ def learn_languages(labelled: DataFrame, slots: int = 1 << 21, near: float = 0.1
     return Filter(languages, table, np.array(full) ** _HASHES)
 
 
-def _has_letter(texts: Texts, i: int) -> bool:
-    body = texts.data[texts.offsets[i]:texts.offsets[i + 1]]
-    low = _LETTERS[body]
-    return bool(((low > _SPACE) & (low < 0x80)).any()) or any(map(str.isalpha, body.tobytes().decode("utf-8", "replace")))
+def _without_letters(texts: Texts) -> list[int]:
+    """The texts of a slice that have no letter of any script."""
+    ascii_letters = np.r_[0, np.cumsum((_LETTERS[texts.data] != _SPACE) & (texts.data < 0x80))]
+    others = np.flatnonzero(np.diff(ascii_letters[texts.offsets]) == 0)
+    bodies = (texts.data[texts.offsets[i]:texts.offsets[i + 1]].tobytes().decode("utf-8", "replace") for i in others)
+    return [i for i, body in zip(others, bodies) if not any(map(str.isalpha, body))]
 
 
 def _identified(texts: Texts, model: Filter) -> tuple[list[str], np.ndarray]:
@@ -142,9 +144,8 @@ def _identified(texts: Texts, model: Filter) -> tuple[list[str], np.ndarray]:
     best = shares.argmax(axis=0)
     score = np.clip(shares[best, np.arange(count)], 0.0, 1.0)
     names = [model.languages[i] if model.languages else UNDETERMINED for i in best]
-    for i in np.flatnonzero(total < 8):
-        if not _has_letter(texts, i):
-            names[i], score[i] = UNDETERMINED, 0.0
+    for i in _without_letters(texts):
+        names[i], score[i] = UNDETERMINED, 0.0
     return names, score
 
 
