@@ -16,6 +16,7 @@ from tallyspark.llm.words import find_words, text_slices
 _SAMPLED = 16  # every 16th suffix keeps its position
 _SHARD = 1 << 21  # words of an index
 _PHRASES = 1 << 20
+_HELD_BYTES = 128 << 20  # of documents that wait for their index
 
 
 class Phrases(NamedTuple):
@@ -212,14 +213,15 @@ def _searched(batches: Iterator[pa.RecordBatch], phrases: Phrases, schema: pa.Sc
             yield pa.RecordBatch.from_arrays([ready[f.name] if f.name in ready else batch[f.name] for f in schema], schema=schema)
             first += batch.num_rows
 
-    total = 0
+    total = held = 0
     for batch in batches:
+        held += batch.nbytes
         words = [shard.add(texts, total + texts.first) for texts in text_slices(batch["text"])]
         waiting.append((batch if "text" in schema.names else batch.drop_columns(["text"]), np.concatenate([*words, []])))
         total += batch.num_rows
-        if shard.count > _SHARD:
+        if shard.count > _SHARD or held > _HELD_BYTES:
             yield from flushed()
-            shard, waiting, total = _Shard(phrases), [], 0
+            shard, waiting, total, held = _Shard(phrases), [], 0, 0
     yield from flushed()
 
 
