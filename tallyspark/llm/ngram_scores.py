@@ -73,17 +73,14 @@ def _unpacked(data: bytes, kind=np.uint64) -> np.ndarray:
 
 
 def _counted(block: pa.Table, order: int, bits: int, parts: int) -> pa.Table:
-    """One row for each part of the hash range: the block's grams there and their counts."""
+    """One row for each part of the hash range that the block has grams in: the grams and their counts."""
     grams = _Grams(block["text"], order, bits)
-    width = (1 << bits) // parts + 1
-    edges = np.searchsorted(grams.keys, np.array([width * i for i in range(1, parts)], np.uint64))
-    rows = []
-    for part, (keys, counts) in enumerate(zip(np.split(grams.keys, edges), np.split(grams.counts, edges))):
-        if len(keys):
-            rows.append((part, _packed(np.diff(keys, prepend=np.uint64(0))), _packed(counts)))
-    part, keys, counts = zip(*rows) if rows else ((), (), ())
-    return pa.table({"block": pa.array([block["block"][0].as_py()] * len(rows), pa.int64()),
-                     "part": pa.array(part, pa.int64()), "grams": pa.array(keys, pa.binary()),
+    part = (grams.keys // np.uint64((1 << bits) // parts + 1)).astype(np.int64)
+    first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+    keys = [_packed(np.diff(x, prepend=np.uint64(0))) for x in np.split(grams.keys, first[1:])]
+    counts = [_packed(x) for x in np.split(grams.counts, first[1:])]
+    return pa.table({"block": pa.array([block["block"][0].as_py()] * len(first), pa.int64()),
+                     "part": pa.array(part[first]), "grams": pa.array(keys, pa.binary()),
                      "counts": pa.array(counts, pa.binary())})
 
 
