@@ -173,6 +173,8 @@ def render(root: Element, widest: int = 40) -> str:
         pre -= tag == "pre"
         if tag in ("ul", "ol"):
             lists.pop()
+        elif tag == "li":
+            flow.prefix = ""  # an empty item marks nothing that follows
         elif tag in ("td", "th") and tables:
             cell = _SPACE.sub(" ", "".join(flows.pop().parts)).strip()
             if not tables[-1]:
