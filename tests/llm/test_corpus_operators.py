@@ -14,7 +14,7 @@ from tallyspark.llm import page_text, quality, shards
 from tallyspark.session import configure
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, bag string, size string, key string"
-ODD = [None, "", " \t\n", "!!! ???", "a", "Ünïcode ß", "one two three", "x\n\n\nx", "12 34"]
+ODD = [None, "", " \t\n", "!!! ???", "a", "Ünïcode ß", "one two three", "x\n\n\nx", "12 34", "😀😀 ——— ٣٤٥"]
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,7 @@ def test_near_duplicates_match_all_pairs(session):
                     copy[rng.randrange(len(copy))] = f"edit{rng.random()}"
                 texts.append(" ".join(copy))
     texts += ["the the the the the the the the the"] * 2 + ODD
+    texts += [x + "!" * 5000 for x in ("?", ".", ".", "?" + "." * 61, "." * 61 + "?")]  # no words, and one end
     parent = list(range(len(texts)))
 
     def root(i):
@@ -146,7 +147,7 @@ def test_mixture_meets_targets(session):
     names = [None, "a", "b", "c", "é", "Z", "z"]
     sources = [rng.choices(names, (3, 60, 5, 1, 2, 2, 9))[0] for _ in range(600)]
     texts = [prose(rng, rng.randrange(1, 40)) for _ in sources]
-    texts[:9] = ODD
+    texts[:len(ODD)] = ODD
     size = Counter()
     for text, source in zip(texts, sources):
         size[source] += len((text or "").split())
@@ -284,6 +285,20 @@ def test_benchmark_passages_match_a_plain_search(session):
     assert contamination.contamination_report(docs.limit(0), benchmark).count() == 0
 
 
+def test_benchmark_passages_in_many_indexes(session, monkeypatch):
+    rng = random.Random(14)
+    item = prose(rng, 30, 2000)
+    docs = table(session, [item if i % 7 == 0 else prose(rng, 30, 50) for i in range(200)]).coalesce(1)
+    benchmark = session.createDataFrame([("q", item)], "item_id string, text string")
+    monkeypatch.setattr(contamination, "_HELD_BYTES", 100)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 9)
+    try:
+        found = contamination.contamination_report(docs, benchmark).where("contaminated").collect()
+    finally:
+        session.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(r["doc_id"] for r in found) == list(range(0, 200, 7))
+
+
 def test_benchmark_in_several_blocks(session, monkeypatch):
     rng = random.Random(12)
     items = [(str(i), prose(rng, 20, 2000)) for i in range(60)]
@@ -324,7 +339,7 @@ def test_page_layout():
 
 
 @pytest.mark.parametrize("page, text", [
-    ("", ""), ("plain", "plain"), ("<p>a<p", "a<p"), ("</div>a</p>", "a"), ("<td>x</td><li>y", "x\n- y"),
+    ("", ""), ("plain", "plain"), ("<p>a<p", "a<p"), ("</div>a</p>", "a"), ("<td>x</td><li>y", "x\n- y"), ("<ul><li></ul><p>x", "x"),
     ("<script>never closed", ""), ("a < b", "a < b"), ("<div>" * 20_000 + "deep", "deep")])
 def test_broken_pages(page, text):
     assert page_text.page_text(page) == text
