@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tallyspark.llm.words import Texts, mix, text_slices
 
@@ -128,8 +128,8 @@ def _without_letters(texts: Texts) -> list[int]:
     return [i for i, body in zip(others, bodies) if not any(map(str.isalpha, body))]
 
 
-def _identified(texts: Texts, model: Filter) -> tuple[list[str], np.ndarray]:
-    """Language and score of each text of a slice."""
+def _identified(texts: Texts, model: Filter) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, score and number of grams of each text of a slice."""
     count = len(texts.offsets) - 1
     text, grams = _grams(texts)
     total = np.bincount(text, minlength=count)
@@ -146,28 +146,30 @@ def _identified(texts: Texts, model: Filter) -> tuple[list[str], np.ndarray]:
     names = [model.languages[i] if model.languages else UNDETERMINED for i in best]
     for i in _without_letters(texts):
         names[i], score[i] = UNDETERMINED, 0.0
-    return names, score
+    return names, score, total
 
 
 def identify_languages(docs: DataFrame, model: Filter, text: str = "text") -> DataFrame:
-    """Every document as struct ``doc``, with ``lang_pred`` and ``score``.
+    """Every document as struct ``doc``, with ``lang_pred``, ``score`` and ``n_grams``.
 
     Each gram of the whole text is looked up once and answers for all languages.  The
     hits of a language, less those its filter gives by chance, over all grams are its
     share; the largest share decides and is the score.  A text without any letter, or
-    null, is ``und`` with score 0.  Equal shares go to the language with more text.
+    null, is ``und`` with score 0.  Equal shares go to the language with more text; so does
+    a text of a few letters that has no gram, with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the number of slots
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        F.col(text).cast("string").alias("text"))
-    schema = StructType([rows.schema["doc"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    schema = StructType([rows.schema["doc"], StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         StructField("n_grams", LongType())])
 
     def predicted(batches):
         for batch in batches:
             for texts in text_slices(batch["text"]):
-                names, score = _identified(texts, shared.value)
+                names, score, total = _identified(texts, shared.value)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc"].slice(texts.first, len(names)), pa.array(names, pa.string()), pa.array(score)],
-                    ["doc", "lang_pred", "score"])
+                    [batch["doc"].slice(texts.first, len(names)), pa.array(names, pa.string()), pa.array(score),
+                     pa.array(total, pa.int64())], ["doc", "lang_pred", "score", "n_grams"])
 
     return rows.mapInArrow(predicted, schema)
