@@ -23,10 +23,14 @@ LEAST_LANGUAGE_SCORE = 0.5  # share of a text's letter groups that its language
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters and texts that are in none of the labelled languages."""
+    """Drop texts without letters and texts that are in none of the labelled languages.
+
+    A text too short to tell its language stays.
+    """
     configure(spark)
     found = identify_languages(docs, learn_languages(docs))
-    kept = found.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= LEAST_LANGUAGE_SCORE))
+    known = (found["score"] >= LEAST_LANGUAGE_SCORE) | (found["n_grams"] == 0)
+    kept = found.where((found["lang_pred"] != UNDETERMINED) & known)
     return kept.select(*[kept[f"doc.`{c}`"] for c in docs.columns])
 
 
