@@ -23,12 +23,12 @@ from tallyspark.sources.sections import SECTION, read_section, write_dataset, wr
 from tallyspark.sources.tables import read_table
 
 
-def statement(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "bank_statement")
+def statement(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, folder, "bank_statement", spread)
 
 
-def ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ledger_entries")
+def ledger(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, folder, "ledger_entries", spread)
 
 
 def _exact(spark: SparkSession, folder: str):
@@ -151,7 +151,7 @@ def conditional_update(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def filter_and_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger entries kept by either rule, each rule's transform applied in order."""
-    df = ledger(spark, folder).select("entry_id", F.col("amount").cast("double").alias("amount"))
+    df = ledger(spark, folder, spread=False).select("entry_id", F.col("amount").cast("double").alias("amount"))
     rules = [
         Rule("amount", "less", 0, transforms=(_t("negate"),)),
         Rule("amount", "greater", 1000, transforms=(_t("divide", 1000),)),
@@ -166,28 +166,28 @@ def _t(op, operand=None):
 @job
 def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
     """Bank lines whose kind is exactly DEBITO."""
-    df = statement(spark, folder).select("line_id", "kind")
+    df = statement(spark, folder, spread=False).select("line_id", "kind")
     return filter_rows(df, [Rule("kind", "equals", "DEBITO")])
 
 
 @job
 def filter_less(spark: SparkSession, folder: str) -> DataFrame:
     """Bank lines with an amount below 100."""
-    df = statement(spark, folder).select("line_id", "amount")
+    df = statement(spark, folder, spread=False).select("line_id", "amount")
     return filter_rows(df, [Rule("amount", "less", 100)])
 
 
 @job
 def filter_contains(spark: SparkSession, folder: str) -> DataFrame:
     """Bank lines whose description matches 'transf\\.? recib' anywhere, any case."""
-    df = statement(spark, folder).select("line_id", "description")
+    df = statement(spark, folder, spread=False).select("line_id", "description")
     return filter_rows(df, [Rule("description", "contains", r"transf\.? recib")])
 
 
 @job
 def filter_any(spark: SparkSession, folder: str) -> DataFrame:
     """Bank lines that are debits, or above 50000, or without a reference."""
-    df = statement(spark, folder).select("line_id", "kind", "amount", "reference")
+    df = statement(spark, folder, spread=False).select("line_id", "kind", "amount", "reference")
     rules = [Rule("kind", "equals", "DEBITO"), Rule("amount", "greater", 50000),
              Rule("reference", "is_null")]
     return filter_rows(df, rules, "OR")
@@ -196,14 +196,14 @@ def filter_any(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def filter_between(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger entries with an amount between -1000 and 1000, both included."""
-    df = ledger(spark, folder).select("entry_id", "amount")
+    df = ledger(spark, folder, spread=False).select("entry_id", "amount")
     return filter_rows(df, [Rule("amount", "between", -1000, 1000)], types={"amount": "float"})
 
 
 @job
 def filter_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger entries that carry a counterparty tax ID (an empty text counts)."""
-    df = ledger(spark, folder).select("entry_id", "counterparty_tax_id")
+    df = ledger(spark, folder, spread=False).select("entry_id", "counterparty_tax_id")
     return filter_rows(df, [Rule("counterparty_tax_id", "not_null")])
 
 

@@ -32,12 +32,12 @@ FULL_KEYS = [
 AMOUNT = [ComparePair("amount", "amount")]
 
 
-def invoices(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "purchase_invoices")
+def invoices(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, folder, "purchase_invoices", spread)
 
 
-def payments(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "supplier_payments")
+def payments(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, folder, "supplier_payments", spread)
 
 
 def align_payment_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +195,7 @@ def filter_after(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def filter_not_equals(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices whose status is anything but exactly 'open' (null included)."""
-    df = invoices(spark, folder).select("invoice_id", "status")
+    df = invoices(spark, folder, spread=False).select("invoice_id", "status")
     return filter_rows(df, [Rule("status", "not_equals", "open")])
 
 
@@ -206,7 +206,7 @@ RELATIVE_AS_OF = _dt.date(2026, 3, 15)
 @job
 def filter_relative_date(spark: SparkSession, folder: str) -> DataFrame:
     """Payments made after the first day of last month, relative to the pinned as-of day."""
-    df = payments(spark, folder).select("payment_id", "paid_on")
+    df = payments(spark, folder, spread=False).select("payment_id", "paid_on")
     day = relative_day("last_month", RELATIVE_AS_OF)
     return filter_rows(df, [Rule("paid_on", "after", day)])
 

@@ -14,8 +14,8 @@ from tallyspark.sources.tables import read_table
 from tallyspark.plans.reference_sql import standardized
 
 
-def registry(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "taxpayer_registry")
+def registry(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, folder, "taxpayer_registry", spread)
 
 
 @job
@@ -28,7 +28,7 @@ def standardize_ids(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def filter_ends_with(spark: SparkSession, folder: str) -> DataFrame:
     """Registry rows whose legal name ends with the literal text 'S.A.'."""
-    df = registry(spark, folder).select("registry_id", "legal_name")
+    df = registry(spark, folder, spread=False).select("registry_id", "legal_name")
     return filter_rows(df, [Rule("legal_name", "ends_with", "S.A.")])
 
 

@@ -31,8 +31,8 @@ log = logging.getLogger(__name__)
 USD_RATE = 1050.0
 
 
-def sales(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sales_register")
+def sales(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, folder, "sales_register", spread)
 
 
 @job
@@ -103,14 +103,14 @@ def filter_all(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def filter_starts_with(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows whose seller code starts with the letter K."""
-    df = sales(spark, folder).select("entry_id", "seller_code")
+    df = sales(spark, folder, spread=False).select("entry_id", "seller_code")
     return filter_rows(df, [Rule("seller_code", "starts_with", "K")])
 
 
 @job
 def filter_is_null(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows without a customer tax ID (an empty text is a value)."""
-    df = sales(spark, folder).select("entry_id", "loaded_at", "customer_tax_id")
+    df = sales(spark, folder, spread=False).select("entry_id", "loaded_at", "customer_tax_id")
     return filter_rows(df, [Rule("customer_tax_id", "is_null")]).select("entry_id", "loaded_at")
 
 

@@ -11,7 +11,8 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     Standardising spreadsheet values is CPU-bound, so a table whose scan yields
     fewer splits than the session's default parallelism (one small file, one row
     group) is spread round-robin over that many partitions.  A large table already
-    has more splits than cores and is read as it is.
+    has more splits than cores and is read as it is.  Filters on stored values are
+    bound by reading: they pass ``spread=False`` and need no shuffle.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread:
