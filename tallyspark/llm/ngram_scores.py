@@ -25,7 +25,7 @@ class _Grams:
     where the text has fewer words before; ``own`` says how often the word's text has it.
     """
 
-    def __init__(self, column: pa.ChunkedArray, order: int, bits: int):
+    def __init__(self, column: pa.ChunkedArray, order: int):
         texts, words = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         column = pa.concat_arrays(column.cast(pa.large_string()).chunks)
         for part in text_slices(column):
@@ -39,7 +39,7 @@ class _Grams:
                 hashes = mix(hashes[:-1] * _STEP + words[k - 1:])
             inside = np.flatnonzero(self.text[k - 1:] == self.text[:count - k + 1])
             where.append(inside + k - 1)
-            grams.append(np.maximum((hashes[inside] ^ _ORDER_SEEDS[k]) >> np.uint64(64 - bits), np.uint64(1)))
+            grams.append(np.maximum(hashes[inside] ^ _ORDER_SEEDS[k], np.uint64(1)))
         every = np.concatenate(grams)
         owner = np.concatenate([self.text[w] for w in where]).astype(np.int32)
         # The sort is stable and texts ascend, so a text's occurrences of a gram adjoin.
@@ -72,10 +72,10 @@ def _unpacked(data: bytes, kind=np.uint64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def _counted(block: pa.Table, order: int, bits: int, parts: int) -> pa.Table:
+def _counted(block: pa.Table, order: int, parts: int) -> pa.Table:
     """One row for each part of the hash range that the block has grams in: the grams and their counts."""
-    grams = _Grams(block["text"], order, bits)
-    part = (grams.keys // np.uint64((1 << bits) // parts + 1)).astype(np.int64)
+    grams = _Grams(block["text"], order)
+    part = ((grams.keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
     keys = [_packed(np.diff(x, prepend=np.uint64(0))) for x in np.split(grams.keys, first[1:])]
     counts = [_packed(x) for x in np.split(grams.counts, first[1:])]
@@ -99,9 +99,9 @@ def _summed(part: pa.Table) -> pa.Table:
                      "totals": pa.array([_packed(x) for x in np.split(total, ends)], pa.binary())})
 
 
-def _scored(block: pa.Table, totals: pa.Table, order: int, bits: int, backoff: float) -> pa.Table:
+def _scored(block: pa.Table, totals: pa.Table, order: int, backoff: float) -> pa.Table:
     """Scores of a block's documents from the counts of all their n-grams."""
-    grams = _Grams(block["text"], order, bits)
+    grams = _Grams(block["text"], order)
     texts = block.num_rows
     words = np.bincount(grams.text, minlength=texts)
     log_score = np.zeros(texts)
@@ -113,7 +113,7 @@ def _scored(block: pa.Table, totals: pa.Table, order: int, bits: int, backoff: f
         unseen = math.log(backoff) * order - np.log(np.maximum(others[0], 1))
         score, open_ = unseen, np.ones(len(unseen), bool)
         for k in range(order, 0, -1):
-            hit = open_ & (others[k] > 0)
+            hit = open_ & (others[k] > 0) & (context[k - 1] > 0)  # a gram without its context is a chance match
             score[hit] = np.log(others[k][hit] / context[k - 1][hit]) + (order - k) * math.log(backoff)
             open_ &= ~hit
         log_score = np.bincount(grams.text, score, minlength=texts)
@@ -135,8 +135,8 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_
     sends each of its n-grams once, with its count, to the part of the count table that
     holds the gram's hash; the parts add up the counts and join them back to the blocks,
     where every document sums its words' logarithms.  So a frequent n-gram costs one row a
-    block, and no part is larger than others.  Hashes are 20 bits wider than the corpus
-    needs, so about one n-gram in a million is taken for another.
+    block, and no part is larger than others.  N-grams are told apart by
+    64-bit hashes, and one counts as found only where its first n-1 words are found too.
 
     Returns doc_id, n_words, log_score (their sum) and mean_log_score (null without
     words).  Null texts have no words; repeated rows count as documents of their own; an
@@ -147,12 +147,11 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_
                        row_key(doc_id, text).alias("key"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, parts = size // block_bytes + 1, size // (2 * block_bytes) + 1
-    bits = min(64, size.bit_length() + 20)
     dealt = rows.select("doc_id", "text", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).alias("block"))
     counts = dealt.groupBy("block").applyInArrow(
-        lambda block: _counted(block, order, bits, parts), "block long, part long, grams binary, counts binary")
+        lambda block: _counted(block, order, parts), "block long, part long, grams binary, counts binary")
     totals = counts.groupBy("part").applyInArrow(_summed, "block long, part long, totals binary")
     kind = rows.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        lambda block, found: _scored(block, found, order, bits, backoff),
+        lambda block, found: _scored(block, found, order, backoff),
         f"doc_id {kind}, n_words long, log_score double, mean_log_score double")

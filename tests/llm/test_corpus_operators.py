@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyspark.llm import contamination, fingerprints, language, lines, mixture, near_duplicates, ngram_scores
@@ -215,6 +216,23 @@ def test_backoff_scores_match_plain_counts(session):
     assert ngram_scores.backoff_scores(table(session, texts).limit(0)).count() == 0
 
 
+def test_backoff_scores_tell_similar_hashes_apart(session):
+    # Invented words; the hashes of the two texts' trigrams agree in their first 26 bits.
+    rows = ngram_scores.backoff_scores(table(session, ["vjrq npwr kple", "afzv nafm mqah"])).collect()
+    unseen = 3 * math.log(0.4) - math.log(3)
+    assert [r["mean_log_score"] for r in rows] == pytest.approx([unseen] * 2)
+
+
+def test_backoff_scores_need_the_context_of_an_ngram():
+    block = pa.table({"block": [0, 0], "doc_id": [1, 2], "text": ["one two three", "four"]})
+    grams = ngram_scores._Grams(block["text"], 3)
+    counts = grams.counts.copy()
+    counts[grams.places[3][2]] += 1  # as if another trigram had the same hash
+    totals = pa.table({"part": [0], "totals": [ngram_scores._packed(counts)]})
+    scores = ngram_scores._scored(block, totals, 3, 0.4)["mean_log_score"].to_pylist()
+    assert scores == pytest.approx([3 * math.log(0.4), 3 * math.log(0.4) - math.log(3)])
+
+
 def test_span_hashes_and_common_extensions():
     rng = random.Random(9)
     a = "".join(rng.choices("ab", k=300))
