@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +16,20 @@ from tallyspark.llm.rows import row_key
 
 _PRIMES = (2147483647, 2147483629)  # the two largest below 2**31
 _BASES = (1103515245, 1664525)
+_BACK = pow(_BASES[0], -1, _PRIMES[0])  # moves a span's hash one place towards the start
 _MARKS = 32
+_CUTS = 64
+_WINDOW = 8  # code points before a cut that choose it
 
 _powers: dict[int, np.ndarray] = {}
 
 
-def _power(which: int, count: int) -> np.ndarray:
+def _power(base: int, prime: int, count: int) -> np.ndarray:
     """base**0 .. base**(count-1) modulo the prime, by doubling."""
-    known = _powers.get(which, np.ones(1, np.int64))
+    known = _powers.get(base, np.ones(1, np.int64))
     while len(known) < count:
-        step = pow(_BASES[which], len(known), _PRIMES[which])
-        known = np.concatenate([known, known * step % _PRIMES[which]])
-    _powers[which] = known
+        known = np.concatenate([known, known * pow(base, len(known), prime) % prime])
+    _powers[base] = known
     return known[:count]
 
 
@@ -40,9 +43,9 @@ class PrefixHashes:
     def __init__(self, codes: np.ndarray):
         self.size = len(codes)
         self.sums = []
-        for which, prime in enumerate(_PRIMES):
+        for base, prime in zip(_BASES, _PRIMES):
             sums = np.zeros(self.size + 1, np.int64)
-            np.cumsum((codes + 1) * _power(which, self.size) % prime, out=sums[1:])
+            np.cumsum((codes + 1) * _power(base, prime, self.size) % prime, out=sums[1:])
             self.sums.append(sums % prime)
 
     def span(self, start: int, end: int, at: int) -> tuple[int, ...]:
@@ -66,23 +69,71 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
     return low
 
 
+def _stride(size: int) -> int:
+    return 1 << max(0, (max(size, 1) - 1).bit_length() - _MARKS.bit_length() + 1)
+
+
+def _cuts(hashes: PrefixHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Up to 64 places chosen by the window of text before them, and the rank of each.
+
+    The rank is the number of zero bits that end the window's hash.  All places from some
+    rank on are taken, so texts that share a passage have the same cuts inside it.
+    """
+    sums = hashes.sums[0]
+    windows = (sums[_WINDOW:] - sums[:-_WINDOW]) * _power(_BACK, _PRIMES[0], max(0, hashes.size + 1 - _WINDOW)) % _PRIMES[0]
+    rank = max(0, hashes.size.bit_length() - _CUTS.bit_length() + 1)
+    at = np.flatnonzero((windows & ((1 << rank) - 1) == 0) & (windows > 0))
+    while len(at) > _CUTS:
+        rank += 1
+        at = at[windows[at] & ((1 << rank) - 1) == 0]
+    ranks = np.log2(windows[at] & -windows[at]).astype(np.uint8)
+    return at + _WINDOW, np.r_[np.uint8(rank), ranks]
+
+
 def fingerprint(codes: np.ndarray) -> str:
-    """The text's length, whole hash, and the hashes of up to 32 prefixes and suffixes.
+    """The text's length, whole hash, and hashes of prefixes and suffixes.
 
-    Prefixes end at the multiples of a power of two, so texts of other lengths have ends
-    in common.  Equal texts have equal fingerprints; others differ but for one in 2**62.
+    Up to 32 prefixes and suffixes end at the multiples of a power of two, so texts of
+    other lengths have ends in common.  Up to 64 more prefixes end at places chosen by the
+    text around them; two of them give the hash of the span between, wherever it stands.
+    Equal texts have equal fingerprints; others differ but for one in 2**62.
     """
     size = len(codes)
     hashes = PrefixHashes(codes)
     back = PrefixHashes(codes[::-1])
-    stride = 1 << max(0, (max(size, 1) - 1).bit_length() - _MARKS.bit_length() + 1)
+    stride = _stride(size)
     marks = np.arange(stride, size + 1, stride)
+    cuts, ranks = _cuts(hashes)
     whole = b"".join(int(s[-1]).to_bytes(4, "big") for s in hashes.sums)
     body = size.to_bytes(8, "big") + whole + np.concatenate(
-        [hashes.sums[0][marks], back.sums[0][marks]]).astype(">u4").tobytes()
+        [hashes.sums[0][marks], back.sums[0][marks], cuts, hashes.sums[0][cuts]]).astype(">u4").tobytes() + ranks.tobytes()
     return base64.b64encode(body).decode("ascii")
 
 
+class _Marks(NamedTuple):
+    """What a fingerprint holds."""
+
+    size: int
+    stride: int
+    front: np.ndarray
+    back: np.ndarray
+    cuts: np.ndarray
+    sums: np.ndarray  # prefix hashes at the cuts
+    ranks: np.ndarray
+    rank: int  # from which all cuts are there
+
+
+def _read(text: str) -> _Marks:
+    body = base64.b64decode(text)
+    size = int.from_bytes(body[:8], "big")
+    stride = _stride(size)
+    ends = size // stride
+    cuts = (len(body) - 17 - 8 * ends) // 9
+    values = np.frombuffer(body, ">u4", 2 * (ends + cuts), 16).astype(np.int64)
+    ranks = np.frombuffer(body, np.uint8, offset=16 + 8 * (ends + cuts))
+    return _Marks(size, stride, *np.split(values, [ends, 2 * ends, 2 * ends + cuts]), ranks[1:], int(ranks[0]))
+
+
 def _shared(a: np.ndarray, b: np.ndarray, stride_a: int, stride_b: int) -> int:
     """Length of the common beginning, to the larger stride, by binary search."""
     stride = max(stride_a, stride_b)
@@ -94,20 +145,53 @@ def _shared(a: np.ndarray, b: np.ndarray, stride_a: int, stride_b: int) -> int:
     return low * stride
 
 
+def _spans(text: _Marks, rank: int, start: int, end: int) -> list[tuple[int, tuple[int, int]]]:
+    """(place, (length, hash)) of the spans between cuts of a rank that reach into [start, end)."""
+    kept = text.ranks >= rank
+    cuts, sums = text.cuts[kept], text.sums[kept]
+    first, last = cuts[:-1], cuts[1:]
+    inside = (last > start) & (first < end)
+    hashes = (sums[1:] - sums[:-1]) * _power(_BACK, _PRIMES[0], text.size + 1)[first] % _PRIMES[0]
+    return list(zip(first[inside].tolist(), zip((last - first)[inside].tolist(), hashes[inside].tolist())))
+
+
+def _between(a: _Marks, b: _Marks, start: int, tail: int) -> int:
+    """Code points in spans that both texts have, in the same order, between ``start`` and their last ``tail``."""
+    rank = max(a.rank, b.rank)
+    end_a, end_b = a.size - tail, b.size - tail
+    spans_a, spans_b = _spans(a, rank, start, end_a), _spans(b, rank, start, end_b)
+    both = {span for _, span in spans_a} & {span for _, span in spans_b}
+    spans_b = [x for x in spans_b if x[1] in both]
+    best = [0] * (len(spans_b) + 1)
+    for i, span in spans_a:
+        if span not in both:
+            continue
+        corner = 0
+        for at, (j, other) in enumerate(spans_b, 1):
+            above = best[at]
+            gain = min(span[0], end_a - i, end_b - j) - max(0, start - i, start - j) if span == other else 0
+            best[at] = max(above, best[at - 1], corner + gain)
+            corner = above
+    return best[-1]
+
+
 def likeness(one: str, other: str) -> float:
-    """Share of the longer text that the common beginning and end of both cover; 1 if equal."""
+    """Share of the longer text that both have in common, in the same order; 1 if equal.
+
+    Counted are the common beginning and end, and between them the spans from cut to cut
+    that both texts have.  A change costs the span around it, some hundredths of the text.
+    A text that repeats one short phrase throughout has no cuts, so there only the
+    beginning and the end count.
+    """
     if one == other:
         return 1.0
-    read = []
-    for text in (one, other):
-        body = base64.b64decode(text)
-        size = int.from_bytes(body[:8], "big")
-        marks = np.frombuffer(body, ">u4", offset=16)
-        half = len(marks) // 2
-        read.append((size, marks[:half], marks[half:], 1 << max(0, (max(size, 1) - 1).bit_length() - _MARKS.bit_length() + 1)))
-    (size_a, front_a, back_a, stride_a), (size_b, front_b, back_b, stride_b) = read
-    common = _shared(front_a, front_b, stride_a, stride_b) + _shared(back_a, back_b, stride_a, stride_b)
-    return min(common, size_a, size_b) / max(size_a, size_b, 1)
+    a, b = _read(one), _read(other)
+    start = _shared(a.front, b.front, a.stride, b.stride)
+    tail = _shared(a.back, b.back, a.stride, b.stride)
+    common = min(start + tail, a.size, b.size)
+    if start + tail < min(a.size, b.size):
+        common += _between(a, b, start, tail)
+    return common / max(a.size, b.size, 1)
 
 
 def fingerprint_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

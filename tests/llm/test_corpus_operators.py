@@ -246,6 +246,23 @@ def test_span_hashes_and_common_extensions():
         assert fingerprints.common_extension(x, i, y, j) == longest
 
 
+def test_likeness_of_texts_with_several_changes():
+    rng = random.Random(11)
+    like = lambda *texts: fingerprints.likeness(*(fingerprints.fingerprint(fingerprints.code_points(t)) for t in texts))
+    for words in (150, 700, 3000):
+        for _ in range(10):
+            text = " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(words))
+            end = len(text) - 20
+            copy = text[:20] + "an early change" + text[25:end] + "late" + text[end + 9:]
+            assert 0.75 < like(text, copy) < 1 and like(text, copy) == like(copy, text)
+            third = len(text) // 3
+            moved = text[:third // 2] + text[third:2 * third] + text[third // 2:third] + text[2 * third:]
+            assert 0.6 < like(text, moved) < 1
+            assert like(text, "".join(rng.sample(text, len(text)))) < 0.05
+    assert like("ab" * 500, "ab" * 400) == 0.8
+    assert like("", "a") == like("abc", "xyz") == 0
+
+
 def test_documents_compared_with_the_next(session):
     rng = random.Random(10)
     texts = [prose(rng, rng.randrange(1, 80)) for _ in range(150)] + ODD + ["😀 é" * 50]
