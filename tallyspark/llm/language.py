@@ -60,22 +60,34 @@ def _slots(grams: np.ndarray, count: int) -> Iterator[np.ndarray]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]):
-    """(lang, gram, n), summed over some millions of grams at a time."""
+    """(lang, gram, n, low, high), summed over some millions of grams at a time.
+
+    ``low`` and ``high`` are the least and greatest hash of the texts that have the gram.
+    """
     names: dict[str, int] = {}
     waiting: list[np.ndarray] = []
+    owners: list[np.ndarray] = []
 
     def flushed() -> pa.RecordBatch:
-        key, n = np.unique(np.concatenate(waiting), return_counts=True)
+        every, owner = np.concatenate(waiting), np.concatenate(owners)
         waiting.clear()
+        owners.clear()
+        order = np.argsort(every)
+        every, owner = every[order], owner[order]
+        first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]][:len(every)])
+        key, n = every[first], np.diff(np.r_[first, len(every)])
+        low, high = (f.reduceat(owner, first) if len(first) else owner for f in (np.minimum, np.maximum))
         lang = pa.DictionaryArray.from_arrays(pa.array(key >> np.uint64(32), pa.int32()), pa.array(list(names)))
         return pa.RecordBatch.from_arrays(
-            [lang.cast(pa.string()), pa.array((key & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(n)],
-            ["lang", "gram", "n"])
+            [lang.cast(pa.string()), pa.array((key & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(n),
+             pa.array(low), pa.array(high)], ["lang", "gram", "n", "low", "high"])
 
     for batch in batches:
         codes = np.array([names.setdefault(x, len(names)) for x in batch["lang"].to_pylist()], np.uint64)
+        hashes = batch["hash"].to_numpy()
         for texts in text_slices(batch["text"]):
             text, grams = _grams(texts)
+            owners.append(hashes[texts.first + text])
             waiting.append(codes[texts.first + text] << np.uint64(32) | grams)
             if sum(map(len, waiting)) > _BUFFER:
                 yield flushed()
@@ -83,22 +95,29 @@ def _counted(batches: Iterator[pa.RecordBatch]):
         yield flushed()
 
 
-def learn_languages(labelled: DataFrame, slots: int = 1 << 21, near: float = 0.1, text: str = "text",
+def learn_languages(labelled: DataFrame, slots: int = 1 << 21, near: float = 0.1, few: int = 10, text: str = "text",
                     lang: str = "lang") -> Filter:
     """Learn a filter from all rows of ``labelled`` that have a text and a language.
 
     Four-byte grams are counted for each language.  A gram belongs to every language in
     which it is at least ``near`` times as frequent as in the one that uses it most, so
-    words quoted from other languages and a few wrong labels do no harm.  The driver
+    words quoted from other languages and a few wrong labels do no harm.  Grams that only
+    one text of a language has, or copies of it, are left out, so a text with a wrong label
+    does not vouch for itself; languages of fewer than ``few`` different texts keep them,
+    as their texts may have little in common.  The driver
     receives the filled slots, at most ``slots`` (a power of two) for 64 languages.
     """
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
-    counts = rows.where("text is not null and lang is not null").mapInArrow(
-        _counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
+    rows = rows.where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text"))
+    counts = rows.mapInArrow(_counted, "lang string, gram long, n long, low long, high long").groupBy("lang", "gram").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).checkpoint()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     languages = [r["lang"] for r in totals.orderBy(F.desc("total"), "lang").collect()]
     if not languages:
         return Filter([], np.zeros((1, slots), np.uint64), np.zeros(0))
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()
+    rare = [r["lang"] for r in texts if r["texts"] < few]
+    counts = counts.where((F.col("low") != F.col("high")) | F.col("lang").isin(rare))
     rates = counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))  # a row a language
     most = F.max("rate").over(Window.partitionBy("gram"))
     owned = rates.withColumn("most", most).where(F.col("rate") >= near * F.col("most")).select("lang", "gram")

@@ -46,6 +46,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sum(len(r["text"].split()) for r in rows) == pytest.approx(1.5 * words, abs=3)
 
 
+def test_a_wrong_label_does_not_vouch_for_its_text(spark, tmp_path):
+    rng = random.Random(2)
+    clean = [(prose(rng, lang, 40), lang, "a") for lang in PARTS for _ in range(20)]
+    rare = [("oro ute", "zz", "a"), ("Bela rima vota", "zz", "b")]  # a language of two texts
+    foreign = (" ".join("".join(rng.choices("qwzjvfp", k=9)) for _ in range(40)), "xx", "b")  # invented gibberish
+    folder = write(spark, tmp_path, [*clean, *rare, foreign, foreign], [])
+    kept = corpus_pipeline.keep_known_languages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert {r["doc_id"] for r in kept.collect()} == set(range(len(clean + rare)))
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     folder = write(spark, tmp_path, [], [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
