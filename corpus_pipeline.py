@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.llm.contamination import without_contaminated
 from tallyspark.llm.language import UNDETERMINED, identify_languages, learn_languages
@@ -25,10 +26,14 @@ LEAST_LANGUAGE_SCORE = 0.5  # share of a text's letter groups that its language
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and texts that are in none of the labelled languages.
 
-    A text too short to tell its language stays.
+    A text too short to tell its language stays.  Where no language can be learned, as
+    without any label, every text with letters stays.
     """
     configure(spark)
-    found = identify_languages(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     known = (found["score"] >= LEAST_LANGUAGE_SCORE) | (found["n_grams"] == 0)
     kept = found.where((found["lang_pred"] != UNDETERMINED) & known)
     return kept.select(*[kept[f"doc.`{c}`"] for c in docs.columns])

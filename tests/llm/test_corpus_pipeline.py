@@ -56,6 +56,13 @@ def test_a_wrong_label_does_not_vouch_for_its_text(spark, tmp_path):
     assert {r["doc_id"] for r in kept.collect()} == set(range(len(clean + rare)))
 
 
+def test_texts_stay_where_no_language_is_labelled(spark, tmp_path):
+    folder = write(spark, tmp_path, [("some words", None, "a"), ("Ж", None, "a"), ("12 !?", None, "a"), (None, None, "a")], [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {0, 1}
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     folder = write(spark, tmp_path, [], [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
