@@ -38,7 +38,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, pieces: int = 256, whole_gro
     sample of keys, drawn in proportion to size (about 64 for each of ``pieces``), gives
     splitters for coarse ranges; each range is measured and subdivided by its own
     splitters into pieces of similar size.  Prefix sums over pieces and inside each give
-    every row its exact byte offset, and that its shard.  Equal texts stay together
+    every row its exact byte offset, and that its shard.  Equal texts that a splitter parts
+    are measured over all their pieces.  Equal texts stay together
     unless they fill more than ``whole_group`` of a shard, so shards differ by no more
     than that share or one document.
 
@@ -73,6 +74,13 @@ def assign_shards(docs: DataFrame, shards: int = 8, pieces: int = 256, whole_gro
     starts = pieced.groupBy("range", "piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     starts = starts.select("range", "piece", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
                            F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"))
+    # Only groups that hold a splitter can lie in several pieces; all but the last are filled to the end.
+    parted = sorted({g for cuts in (coarse, *fine) for g, _ in cuts})
+    parts = pieced.where(F.col("group").isin(parted)).groupBy("group", "range", "piece").agg(F.sum("size").alias("part"))
+    ends = starts.withColumn("end", F.lead("bytes_before").over(Window.orderBy("range", "piece"))).drop("bytes_before", "rows_before")
+    whole = parts.join(F.broadcast(ends), ["range", "piece"]).groupBy("group").agg(
+        F.min(F.struct("range", "piece", (F.col("end") - F.col("part")).alias("start")))["start"].alias("whole_start"),
+        F.sum("part").alias("whole_size"), F.count("*").alias("pieces")).where("pieces > 1").drop("pieces")
     group = Window.partitionBy("range", "piece", "group")
     share = total / shards
     placed = (
@@ -80,9 +88,12 @@ def assign_shards(docs: DataFrame, shards: int = 8, pieces: int = 256, whole_gro
         .withColumn("row", F.row_number().over(piece.orderBy("group", "key")) - 1)
         .withColumn("group_start", F.min("start").over(group)).withColumn("group_size", F.sum("size").over(group))
         .join(F.broadcast(starts), ["range", "piece"])  # a row for each piece
+        .join(F.broadcast(whole), "group", "left")  # at most a row for each splitter
     )
-    middle = F.when(F.col("group_size") <= whole_group * share, F.col("group_start") + F.col("group_size") / 2)
-    middle = F.col("bytes_before") + middle.otherwise(F.col("start") + F.col("size") / 2)
+    group_size = F.coalesce("whole_size", "group_size")
+    group_start = F.coalesce("whole_start", F.col("bytes_before") + F.col("group_start"))
+    middle = F.when(group_size <= whole_group * share, group_start + group_size / 2)
+    middle = middle.otherwise(F.col("bytes_before") + F.col("start") + F.col("size") / 2)
     placed = placed.select(
         "doc_id", "size", "text_crc32", "key", (F.col("row") + F.col("rows_before")).alias("row"),
         F.least(F.lit(shards - 1), F.floor(middle / share)).cast("int").alias("shard"),

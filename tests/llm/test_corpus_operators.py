@@ -136,6 +136,17 @@ def test_shards_hold_equal_bytes_and_gapless_slots(session, hot):
     assert shards.assign_shards(table(session, texts[:1]).limit(0)).count() == 0
 
 
+def test_shards_keep_equal_texts_together_across_splitters(session):
+    rng = random.Random(12)
+    copies = [prose(rng, 10) for _ in range(60)]
+    rest = [prose(rng, rng.randrange(8, 13)) for _ in range(4300)]
+    texts = rest + [x for x in copies for _ in range(25)]
+    found = defaultdict(set)
+    for r in shards.assign_shards(table(session, texts)).collect():
+        found[texts[r["doc_id"]]].add(r["shard"])
+    assert all(len(found[x]) == 1 for x in copies)
+
+
 def test_sharded_documents_keep_their_columns(session):
     docs = table(session, ["a", "b", "b", None], ids=[1, 2, 2, None])
     out = shards.shard_documents(docs)
