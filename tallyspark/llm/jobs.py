@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import contamination, fingerprints, language, lines, mixture, near_duplicates, ngram_scores
-from tallyspark.llm import page_text, quality, shards
+from tallyspark.llm import page_text, quality, ranked_search, shards
 from tallyspark.session import job
 from tallyspark.sources.tables import read_table
 
@@ -86,3 +86,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark passages that each document holds."""
     return contamination.contamination_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+@job
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
