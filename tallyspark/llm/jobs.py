@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import contamination, fingerprints, language, lines, mixture, near_duplicates, ngram_scores
-from tallyspark.llm import page_text, quality, ranked_search, shards
+from tallyspark.llm import page_text, quality, ranked_search, repeated_passages, shards
 from tallyspark.session import job
 from tallyspark.sources.tables import read_table
 
@@ -92,3 +92,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that fit each benchmark item best."""
     return ranked_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+@job
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document are left without passages of earlier documents."""
+    return repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))

@@ -24,6 +24,11 @@ for _first, _last in ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)):
     WORD_BYTES[_first:_last + 1] = np.arange(_first, _last + 1)
 WORD_BYTES[0x41:0x5B] = np.arange(0x61, 0x7B)
 
+# The same for words as they are written: all but white space.  No text holds the byte 0xFF.
+PRINTED_BYTES = np.arange(256).astype(np.uint8)
+PRINTED_BYTES[[0x20, *range(0x09, 0x0E)]] = 0
+PRINTED_BYTES[0] = 0xFF
+
 
 class Texts(NamedTuple):
     """Consecutive texts of a column: rows ``first`` to ``first + len(offsets) - 1``."""
@@ -76,9 +81,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def find_words(texts: Texts) -> Words:
-    """All words of a slice, hashed by a polynomial over their bytes."""
-    low = WORD_BYTES[texts.data]
+def find_words(texts: Texts, alphabet: np.ndarray = WORD_BYTES) -> Words:
+    """All words of a slice, hashed by a polynomial over their bytes as ``alphabet`` reads them."""
+    low = alphabet[texts.data]
     inside = low != 0
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
