@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import compress
 
@@ -119,15 +119,18 @@ def _without(batches: Iterator[pa.RecordBatch], width: int):
                                           batch["longest"]], ["words_sha256", "removed", "kept", "longest"])
 
 
-def _repeated(texts: DataFrame) -> DataFrame:
-    """The windows that several texts have, by text, and the starts of those that an earlier document has."""
+def _repeated(texts: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The windows that several texts have, by text, and the starts of those that an earlier document has.
+
+    They are ``stored`` before the join, so that a very common window can be split over tasks.
+    """
     rows = texts.select("key", "doc_id", F.explode(F.arrays_zip("starts", "windows")).alias("x"))
     rows = rows.select("key", "doc_id", F.col("x.starts").alias("start"), F.col("x.windows").alias("window"))
     spread = rows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
                                         F.count_if(F.col("doc_id").isNull()).alias("unnamed"))
     spread = spread.where((F.col("first") < F.col("last")) | (F.col("first").isNotNull() & (F.col("unnamed") > 0)))
     late = F.col("doc_id").isNull() | (F.col("doc_id") > F.col("first"))
-    return rows.join(spread.select("window", "first"), "window").groupBy("key").agg(
+    return rows.join(stored(spread.select("window", "first")), "window").groupBy("key").agg(
         F.first("doc_id").alias("doc_id"), F.collect_list("start").alias("starts"), F.collect_list("window").alias("windows"),
         F.collect_list(F.when(late, F.col("start"))).alias("late"))
 
@@ -173,7 +176,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, doc_id: str = "do
         lambda batches: _extended_to_width(batches, width),
         f"key long, words_sha256 string, doc_id {kind}, text string, starts array<int>, windows array<long>"), "windows")
 
-    level, reached = stored(_repeated(chosen), f"repeated-{width}"), width
+    def repeated_of(texts: DataFrame, reached: int) -> DataFrame:
+        return stored(_repeated(texts, lambda windows: stored(windows, f"spread-{reached}")), f"repeated-{reached}")
+
+    level, reached = repeated_of(chosen, width), width
     late, longest = level.where(F.size("late") > 0).select("key", "late"), []
     while not level.isEmpty():
         longest.append(level.where(F.size("late") > 0).select("key", F.lit(reached).cast("long").alias("longest")))
@@ -181,7 +187,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, doc_id: str = "do
             lambda batches, reached=reached: _doubled(batches, reached),
             f"key long, doc_id {kind}, starts array<int>, windows array<long>")
         reached *= 2
-        level = stored(_repeated(wider), f"repeated-{reached}")
+        level = repeated_of(wider, reached)
 
     result = scanned.select("doc_id", "n_words", "words_sha256").join(
         texts.select("words_sha256", F.col("doc_id").alias("first")), "words_sha256", "left")
