@@ -6,40 +6,119 @@ unmatched.  This equals processing candidate edges in (A order, B order) and
 accepting an edge when both ends are free: the lexicographically first maximal
 matching.
 
-Parallel form: an edge belongs to that matching when its B row is the earliest
-free candidate of its A row and its A row is the earliest free candidate of its B
-row (Blelloch, Fineman and Shun, "Greedy sequential maximal independent set and
-matching are parallel on average", SPAA 2012).  Each round accepts all such edges
-at once and removes their rows.
-
-The work runs on key groups, not on row pairs.  Rows with the same key have the
-same candidates, and within a key they are always taken in order, so the state
-of a key is how many of its rows are used.  Two mutually earliest keys pair off a
-run of rows at once: the i-th free A row with the i-th free B row, for as long as
-both stay ahead of the rivals' earliest free rows.  A key with many copies (blank
-references, a generic tax ID) is therefore settled in one round, and no key group
-is gathered into one task: runs are paired by an equi-join on (key, i).
-
-Keys with the same candidates are merged first, as the walk treats their rows alike.
-Otherwise keys that compete for the same partners, their rows interleaved in A's order,
-would settle one row a round.
-
-Each round checkpoints its state to the session's checkpoint folder, which cuts
-the lineage and survives the loss of executors.
+Rows with the same key have the same candidates, so candidates are pairs of keys.  Rows
+whose keys no chain of candidates connects never compete.  So the connected components
+of keys are dealt over the tasks, and each is walked there in order.  That takes its rows
+in memory and is done for components of up to ``WALKED_ROWS`` rows.
+
+What is larger first settles its long runs, in parallel (Blelloch, Fineman and Shun,
+"Greedy sequential maximal independent set and matching are parallel on average", SPAA
+2012).  Keys with the same candidates are merged.  Where two keys have each the other's
+earliest free row, the i-th free A row pairs with the i-th free B row, for as long as
+both stay ahead of their rivals' earliest rows.  So a key with many copies (blank
+references, a generic tax ID) is settled at once, without gathering it in a task: runs
+are paired by an equi-join on (key, i).  Used-up keys leave the graph, it falls apart,
+and both steps repeat until no candidate is left.
+
+Each step writes its state to the session's shared folder, which cuts the lineage and
+survives the loss of executors.
 """
 
 from __future__ import annotations
 
+import heapq
 import logging
+from collections import defaultdict
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.operators.components import connected_components
 from tallyspark.operators.ordering import ordinal_within_group
-from tallyspark.session import ensure_checkpoint_dir
+from tallyspark.session import written
 
 log = logging.getLogger(__name__)
 
+# Rows and candidate pairs of the largest component that one task walks (some hundred MB),
+# and how many a task gets on average.
+WALKED_ROWS = 1_000_000
+_ROWS_A_TASK = 50_000
+
+
+def _written(df: DataFrame) -> DataFrame:
+    return written(df, "assignment")
+
+
+def _node(key: str, side: int) -> Column:
+    """A node of the candidate graph: even for A's keys, odd for B's.
+
+    Should two keys share a node, their components are only walked together.
+    """
+    return F.xxhash64(key).bitwiseAND(F.lit(-2)) + F.lit(side)
+
+
+def _walked(rows: pa.Table) -> pa.Table:
+    """Each A row takes its first free B row.
+
+    A's rows have ``ka`` and ``ra``, B's have ``kb`` and ``rb``, both with their ``rank``;
+    candidate pairs have both keys and no rank.
+    """
+    key_a, key_b, rank = (rows[c].to_pylist() for c in ("ka", "kb", "rank"))
+    order = np.argsort(rows["rank"].fill_null(0).to_numpy(), kind="stable").tolist()
+    free, wanted = defaultdict(list), defaultdict(list)
+    for i in reversed(order):
+        if key_a[i] is None:
+            free[key_b[i]].append(i)  # the next free row is the last
+    for i in order:
+        if rank[i] is None and free[key_b[i]]:
+            wanted[key_a[i]].append((rank[free[key_b[i]][-1]], key_b[i]))
+    for candidates in wanted.values():
+        heapq.heapify(candidates)
+    pairs = []
+    for i in order:
+        candidates = wanted[key_a[i]] if key_b[i] is None else ()
+        while candidates:
+            seen, partner = candidates[0]
+            waiting = free[partner]
+            if not waiting:
+                heapq.heappop(candidates)
+            elif rank[waiting[-1]] != seen:  # another key took that row
+                heapq.heapreplace(candidates, (rank[waiting[-1]], partner))
+            else:
+                pairs.append((i, waiting.pop()))
+                break
+    taken = np.array(pairs, np.int64).reshape(-1, 2)
+    return pa.table({"ra": rows["ra"].take(taken[:, 0]), "rb": rows["rb"].take(taken[:, 1])})
+
+
+def _walk_components(a: DataFrame, b: DataFrame, edges: DataFrame):
+    """The pairs of all components that fit a task, and the rows and candidates of the others."""
+    component = connected_components(edges.select(_node("ka", 0).alias("a"), _node("kb", 1).alias("b")), "a", "b")
+    sides = [df.withColumn("node", _node(key, side)).join(component, "node").drop("node")
+             for df, key, side in ((a, "ka", 0), (b, "kb", 1), (edges, "ka", 0))]
+    size = reduce(DataFrame.union, [df.groupBy("component").count() for df in sides])
+    size = _written(size.groupBy("component").agg(F.sum("count").alias("rows")))
+    total = size.agg(F.sum("rows").alias("rows"), F.max("rows").alias("most")).first()
+    rest = None
+    if (total["most"] or 0) > WALKED_ROWS:
+        large = size.where(F.col("rows") > WALKED_ROWS).select("component")
+        rest = [_written(df.join(large, "component", "left_semi").drop("component")) for df in sides]
+        sides = [df.join(large, "component", "left_anti") for df in sides]
+
+    task = F.pmod(F.xxhash64("component"), F.lit((total["rows"] or 0) // _ROWS_A_TASK + 1))
+    in_order = Window.partitionBy("task").orderBy("order")
+    a, b, edges = (df.withColumn("task", task) for df in sides)
+    none = F.lit(None)
+    rows = a.select("task", F.xxhash64("ka").alias("ka"), none.cast("long").alias("kb"), F.row_number().over(in_order).alias("rank"),
+                    "ra", none.cast(b.schema["rb"].dataType).alias("rb"))
+    rows = rows.union(b.select("task", none, F.xxhash64("kb"), F.row_number().over(in_order), none, "rb"))
+    rows = rows.union(edges.select("task", F.xxhash64("ka"), F.xxhash64("kb"), none, none, none))
+    kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("ra", "rb"))
+    return _written(rows.groupBy("task").applyInArrow(_walked, kinds)), rest
+
 
 def _merged_keys(edges: DataFrame, key: str, partner: str, out: str) -> DataFrame:
     """(key, out): ``out`` is equal for keys with the same partners.
@@ -54,18 +133,39 @@ def _merged_keys(edges: DataFrame, key: str, partner: str, out: str) -> DataFram
     ).alias(out))
 
 
-def _side(rows: DataFrame, key: str, order: str, rid: str, prefix: str):
-    """Numbered rows (k, pos, ord, rid) and key state (k, cnt, off) of one side."""
-    r = rows.select(
-        F.col(key).alias(f"k{prefix}"), F.col(order).alias(f"o{prefix}"), F.col(rid).alias(f"r{prefix}")
-    )
-    numbered = ordinal_within_group(r, f"k{prefix}", f"o{prefix}", out=f"p{prefix}").checkpoint(
-        eager=True
-    )
-    state = numbered.groupBy(f"k{prefix}").agg(
-        F.count(F.lit(1)).alias(f"n{prefix}")
-    ).withColumn(f"off{prefix}", F.lit(0).cast("long"))
-    return numbered, state.checkpoint(eager=True)
+def _settle_runs(a: DataFrame, b: DataFrame, edges: DataFrame):
+    """Pairs of keys that are each other's earliest, and the rows and candidates left."""
+    merged_a, merged_b = _written(_merged_keys(edges, "ka", "kb", "ga")), _written(_merged_keys(edges, "kb", "ka", "gb"))
+    a = _written(ordinal_within_group(a.join(merged_a, "ka"), "ga", "order", out="pa"))
+    b = _written(ordinal_within_group(b.join(merged_b, "kb"), "gb", "order", out="pb"))
+    first_a = a.groupBy("ga").agg(F.min("order").alias("top_a"), F.count("*").alias("free_a"))
+    first_b = b.groupBy("gb").agg(F.min("order").alias("top_b"), F.count("*").alias("free_b"))
+    live = edges.join(merged_a, "ka").join(merged_b, "kb").select("ga", "gb").distinct()
+    live = _written(live.join(first_a, "ga").join(first_b, "gb"))
+
+    best_b = live.groupBy("ga").agg(F.min_by("gb", F.struct("top_b", "gb")).alias("best_b"))
+    best_a = live.groupBy("gb").agg(F.min_by("ga", F.struct("top_a", "ga")).alias("best_a"))
+    ranked = _written(live.join(best_b, "ga").join(best_a, "gb"))
+    rival_b = ranked.where("gb <> best_b").groupBy("ga").agg(F.min("top_b").alias("rival_b"))
+    rival_a = ranked.where("ga <> best_a").groupBy("gb").agg(F.min("top_a").alias("rival_a"))
+    mutual = ranked.where("gb = best_b AND ga = best_a").join(rival_b, "ga", "left").join(rival_a, "gb", "left")
+    mutual = _written(mutual.select("ga", "gb", "free_a", "free_b", "rival_a", "rival_b"))
+
+    # A run ends with either key's rows or where a rival's earliest row comes first.
+    ahead_a = a.join(mutual.select("ga", "rival_a"), "ga").where("order < rival_a").groupBy("ga").agg(F.count("*").alias("ahead_a"))
+    ahead_b = b.join(mutual.select("gb", "rival_b"), "gb").where("order < rival_b").groupBy("gb").agg(F.count("*").alias("ahead_b"))
+    runs = mutual.join(ahead_a, "ga", "left").join(ahead_b, "gb", "left")
+    runs = _written(runs.select("ga", "gb", F.least(
+        "free_a", "free_b", F.when(F.col("rival_a").isNotNull(), F.coalesce("ahead_a", F.lit(0))),
+        F.when(F.col("rival_b").isNotNull(), F.coalesce("ahead_b", F.lit(0)))).alias("run")))
+
+    a, b = a.join(runs, "ga", "left"), b.join(runs.withColumnRenamed("ga", "a_of_run"), "gb", "left")
+    pairs = a.where("pa <= run").select("ga", F.col("pa").alias("i"), "ra").join(
+        b.where("pb <= run").select(F.col("a_of_run").alias("ga"), F.col("pb").alias("i"), "rb"), ["ga", "i"])
+    left_a = _written(a.where("run IS NULL OR pa > run").select("ka", "order", "ra"))
+    left_b = _written(b.where("run IS NULL OR pb > run").select("kb", "order", "rb"))
+    edges = edges.join(left_a.select("ka"), "ka", "left_semi").join(left_b.select("kb"), "kb", "left_semi")
+    return _written(pairs.select("ra", "rb")), (left_a, left_b, _written(edges))
 
 
 def first_free_assignment(
@@ -86,127 +186,16 @@ def first_free_assignment(
     within the side, and an id; ``b_rows`` likewise.  ``edges`` holds the distinct
     candidate key pairs (a_key, b_key).
     """
-    spark = a_rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select(F.col(a_key).alias("ka"), F.col(b_key).alias("kb")).distinct().checkpoint()
-    merged_a = _merged_keys(edges, "ka", "kb", "ga").checkpoint()
-    merged_b = _merged_keys(edges, "kb", "ka", "gb").checkpoint()
-    a_rows = a_rows.withColumnRenamed(a_key, "ka").join(merged_a, "ka")
-    b_rows = b_rows.withColumnRenamed(b_key, "kb").join(merged_b, "kb")
-    ra, sa = _side(a_rows, "ga", a_order, a_id, "a")
-    rb, sb = _side(b_rows, "gb", b_order, b_id, "b")
-    e = (
-        edges.join(merged_a, "ka").join(merged_b, "kb")
-        .select(F.col("ga").alias("ka"), F.col("gb").alias("kb"))
-        .distinct()
-        .join(sa.select("ka"), "ka", "left_semi")
-        .join(sb.select("kb"), "kb", "left_semi")
-        .checkpoint(eager=True)
-    )
-    rounds: list[DataFrame] = []
+    a = a_rows.select(F.col(a_key).alias("ka"), F.col(a_order).alias("order"), F.col(a_id).alias("ra"))
+    b = b_rows.select(F.col(b_key).alias("kb"), F.col(b_order).alias("order"), F.col(b_id).alias("rb"))
+    rest = [a, b, _written(edges.select(F.col(a_key).alias("ka"), F.col(b_key).alias("kb")).distinct())]
+    found: list[DataFrame] = []
     while True:
-        top_a = (
-            sa.filter(F.col("offa") < F.col("na"))
-            .withColumn("pa", F.col("offa") + 1)
-            .join(ra, ["ka", "pa"])
-            .select("ka", F.col("oa").alias("topa"))
-        )
-        top_b = (
-            sb.filter(F.col("offb") < F.col("nb"))
-            .withColumn("pb", F.col("offb") + 1)
-            .join(rb, ["kb", "pb"])
-            .select("kb", F.col("ob").alias("topb"))
-        )
-        live = e.join(top_a, "ka").join(top_b, "kb").checkpoint(eager=True)
-        if live.isEmpty():
-            log.info("first-free assignment finished after %d rounds", len(rounds))
+        pairs, rest = _walk_components(*rest)
+        found.append(pairs)
+        if rest is None:
             break
-        best_b = live.groupBy("ka").agg(F.min(F.struct("topb", "kb")).alias("bb"))
-        best_a = live.groupBy("kb").agg(F.min(F.struct("topa", "ka")).alias("ba"))
-        mutual = (
-            live.join(best_b, "ka")
-            .join(best_a, "kb")
-            .filter((F.col("bb.kb") == F.col("kb")) & (F.col("ba.ka") == F.col("ka")))
-            .select("ka", "kb")
-        )
-        rival_b = (
-            live.join(mutual.select("ka", F.col("kb").alias("mkb")), "ka")
-            .filter(F.col("kb") != F.col("mkb"))
-            .groupBy("ka")
-            .agg(F.min("topb").alias("tb"))
-        )
-        rival_a = (
-            live.join(mutual.select("kb", F.col("ka").alias("mka")), "kb")
-            .filter(F.col("ka") != F.col("mka"))
-            .groupBy("kb")
-            .agg(F.min("topa").alias("ta"))
-        )
-        runs = (
-            mutual.join(sa, "ka")
-            .join(sb, "kb")
-            .join(rival_b, "ka", "left")
-            .join(rival_a, "kb", "left")
-            .checkpoint(eager=True)
-        )
-        ahead_a = (
-            ra.join(runs.filter(F.col("ta").isNotNull()).select("ka", "offa", "ta"), "ka")
-            .filter((F.col("pa") > F.col("offa")) & (F.col("oa") < F.col("ta")))
-            .groupBy("ka")
-            .agg(F.count(F.lit(1)).alias("ca"))
-        )
-        ahead_b = (
-            rb.join(runs.filter(F.col("tb").isNotNull()).select("kb", "offb", "tb"), "kb")
-            .filter((F.col("pb") > F.col("offb")) & (F.col("ob") < F.col("tb")))
-            .groupBy("kb")
-            .agg(F.count(F.lit(1)).alias("cb"))
-        )
-        free_a = F.col("na") - F.col("offa")
-        free_b = F.col("nb") - F.col("offb")
-        runs = (
-            runs.join(ahead_a, "ka", "left")
-            .join(ahead_b, "kb", "left")
-            .withColumn(
-                "run",
-                F.least(
-                    free_a,
-                    free_b,
-                    F.when(F.col("ta").isNull(), free_a).otherwise(F.coalesce("ca", F.lit(0))),
-                    F.when(F.col("tb").isNull(), free_b).otherwise(F.coalesce("cb", F.lit(0))),
-                ).cast("long"),
-            )
-            .select("ka", "kb", "offa", "offb", "run")
-            .checkpoint(eager=True)
-        )
-        side_a = (
-            ra.join(runs.select("ka", "kb", "offa", "run"), "ka")
-            .filter((F.col("pa") > F.col("offa")) & (F.col("pa") <= F.col("offa") + F.col("run")))
-            .select("kb", (F.col("pa") - F.col("offa")).alias("i"), "ra")
-        )
-        side_b = (
-            rb.join(runs.select("kb", "offb", "run"), "kb")
-            .filter((F.col("pb") > F.col("offb")) & (F.col("pb") <= F.col("offb") + F.col("run")))
-            .select("kb", (F.col("pb") - F.col("offb")).alias("i"), "rb")
-        )
-        rounds.append(side_a.join(side_b, ["kb", "i"]).select("ra", "rb").checkpoint(eager=True))
-        sa = (
-            sa.join(runs.select("ka", F.col("run").alias("used")), "ka", "left")
-            .withColumn("offa", F.col("offa") + F.coalesce("used", F.lit(0)))
-            .drop("used")
-            .checkpoint(eager=True)
-        )
-        sb = (
-            sb.join(runs.select("kb", F.col("run").alias("used")), "kb", "left")
-            .withColumn("offb", F.col("offb") + F.coalesce("used", F.lit(0)))
-            .drop("used")
-            .checkpoint(eager=True)
-        )
-        e = live.select("ka", "kb")
-    if not rounds:
-        b_type = rb.schema["rb"].dataType
-        return ra.select(F.col("ra").alias(a_id), F.lit(None).cast(b_type).alias(b_id)).filter(
-            F.lit(False)
-        )
-    pairs = rounds[0]
-    for more in rounds[1:]:
-        pairs = pairs.unionByName(more)
-    return pairs.select(F.col("ra").alias(a_id), F.col("rb").alias(b_id))
+        pairs, rest = _settle_runs(*rest)
+        found.append(pairs)
+    log.info("first-free assignment finished after %d steps", len(found))
+    return reduce(DataFrame.union, found).select(F.col("ra").alias(a_id), F.col("rb").alias(b_id))

@@ -48,6 +48,17 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{_OUTPUT_ROOT}/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in the shared folder.
+
+    This cuts the lineage like a checkpoint; the new plan also knows how large the table
+    is, so later joins can broadcast it if it is small.
+    """
+    path = output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def progress_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """The folder where a job that resumes keeps its progress, the same for the same inputs."""
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]

@@ -86,12 +86,48 @@ def test_positions_within_groups_both_ways(spark, monkeypatch):
         assert {(r["g"], r["o"]): r["pos"] for r in got.collect()} == want
 
 
-def test_interleaved_rivals_settle_in_few_rounds(spark, caplog):
+def test_interleaved_rivals_settle_in_few_rounds(spark, caplog, monkeypatch):
     """Two keys with 1,000 rows each take turns at the rows of two equally wanted keys."""
+    from tallyspark.operators import assignment
+
+    monkeypatch.setattr(assignment, "WALKED_ROWS", 1000)  # too few to walk them in one task
     a = spark.range(2000).selectExpr("id AS i", "if(id % 2 = 0, 'X-12345', '12345-Y') AS k")
     b = spark.range(1500).selectExpr("id AS j", "if(id % 3 = 0, '1234', '2345') AS k")
     with caplog.at_level("INFO", logger="tallyspark.operators.assignment"):
         r = reconcile(a, b, [KeyPair("k", "k", approximate=True)], a_order=["i"], b_order=["j"],
                       a_id="i", b_id="j")
         assert sorted((x["i"], x["j"]) for x in r.matches().collect()) == [(n, n) for n in range(1500)]
-    assert "finished after 1 rounds" in caplog.text
+    assert "finished after 3 steps" in caplog.text
+
+
+def test_keys_that_share_some_candidates_settle_in_few_rounds(spark, caplog):
+    """1,000 rows each of two keys take turns; one partner key suits both, two suit one of them."""
+    a_keys, b_keys = ["AA1-Q7-", "-Q7-BB2"] * 1000, ["AA1", "-Q7-", "BB2"] * 500
+    a = spark.createDataFrame(list(enumerate(a_keys)), "i long, k string")
+    b = spark.createDataFrame(list(enumerate(b_keys)), "j long, k string")
+    with caplog.at_level("INFO", logger="tallyspark.operators.assignment"):
+        r = reconcile(a, b, [KeyPair("k", "k", approximate=True)], a_order=["i"], b_order=["j"], a_id="i", b_id="j")
+        got = sorted((x["i"], x["j"]) for x in r.matches().collect())
+    assert got == _sequential(a_keys, b_keys)
+    assert "finished after 1 steps" in caplog.text
+
+
+def test_large_components_go_on_in_rounds(spark, monkeypatch):
+    from tallyspark.operators import assignment
+
+    monkeypatch.setattr(assignment, "WALKED_ROWS", 12)
+    rng = random.Random(3)
+    a_keys, b_keys = _random_keys(rng, 40), _random_keys(rng, 40)
+    a = spark.createDataFrame(list(enumerate(a_keys)), "i long, k string")
+    b = spark.createDataFrame(list(enumerate(b_keys)), "j long, k string")
+    r = reconcile(a, b, [KeyPair("k", "k", approximate=True)], a_order=["i"], b_order=["j"], a_id="i", b_id="j")
+    assert sorted((row["i"], row["j"]) for row in r.matches().collect()) == _sequential(a_keys, b_keys)
+
+
+def test_components_of_a_long_path(spark):
+    from tallyspark.operators.components import connected_components
+
+    edges = [(i, i + 1) for i in range(100)] + [(200 + i, 300 - i) for i in range(5)] + [(400, 400)]
+    found = {r["node"]: r["component"] for r in connected_components(
+        spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
+    assert found == {i: 0 for i in range(101)} | {n: 200 + i for i in range(5) for n in (200 + i, 300 - i)} | {400: 400}
