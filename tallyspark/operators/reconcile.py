@@ -8,6 +8,7 @@ accepts texts where one contains the other.
 Exact keys give a many-to-many match: each A row pairs with every B row of equal
 key.  It is planned as a left outer join on the canonical keys and an anti join for
 B's rows without partner; adaptive execution can split a key with many rows in both.
+Both joins read the standardised sides, which are written to the shared folder once.
 Each side carries a presence flag, and the views filter on those flags, which lets
 Catalyst drop the half that a caller does not ask for.  Rows that must not match
 (blank keys with ``match_blank_keys=False``) carry a further key of their own, so they
@@ -36,6 +37,7 @@ from tallyspark.functions.staged import add_canonical, add_canonicals, add_id_di
 from tallyspark.operators.align import align_columns, check_mappings, quoted
 from tallyspark.operators.assignment import first_free_assignment
 from tallyspark.operators.containment import containment_pairs
+from tallyspark.session import written
 
 
 STATUS = "match_status"
@@ -191,6 +193,10 @@ def _validate(a: DataFrame, b: DataFrame, keys: Sequence[KeyPair],
     check_mappings(a.columns, b.columns, [(c.a, c.b) for c in compares])
 
 
+def _narrowed(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    return df.select(*[F.col(quoted(c)) for c in df.columns if c in set(names)])
+
+
 def _diff_flag(df: DataFrame, out: str, a_col: str, b_col: str, cmp: ComparePair,
                day_first: bool) -> DataFrame:
     if cmp.approximate:
@@ -224,6 +230,7 @@ def reconcile(
     day_first: bool = True,
     keep_b_keys: bool = False,
     match_blank_keys: bool = True,
+    carry: Sequence[str] | None = None,
     a_order: Sequence[str] = (),
     b_order: Sequence[str] = (),
     a_id: str | None = None,
@@ -246,6 +253,9 @@ def reconcile(
     standardisation) straight to the one-sided results instead of letting blanks
     match each other.
 
+    ``carry`` names the columns that the result needs beside keys and compared ones (all
+    by default).  No others are read or written, which matters for wide tables.
+
     Approximate matching needs the order of each side: ``a_order`` and
     ``b_order`` columns (ascending), with ``a_id``/``b_id`` unique row ids.  When
     no id is given one is generated and the side is checkpointed so the id stays
@@ -254,6 +264,10 @@ def reconcile(
     keys = [default_key(a.columns, b.columns)] if keys is None else list(keys)
     compares = list(compares)
     _validate(a, b, keys, compares)
+    if carry is not None:
+        mapped = [*keys, *compares]
+        a = _narrowed(a, [*(m.a for m in mapped), *carry, *a_order, *([a_id] if a_id else [])])
+        b = _narrowed(b, [*(m.b for m in mapped), *carry, *b_order, *([b_id] if b_id else [])])
     key_names = [k.a for k in keys]
     compare_names = [c.a for c in compares]
     raw_needed = set(compare_names) & set(key_names)
@@ -311,7 +325,8 @@ def reconcile(
         side = side.withColumn(IN_B, F.lit(True))
         return side if match_blank_keys else _unmatchable_blanks(side, key_names, "b")
 
-    rows = _outer_join(keyed_a(a), keyed_b(b_al), key_names if match_blank_keys else [*key_names, _ALONE])
+    rows = _outer_join(written(keyed_a(a), "keyed"), written(keyed_b(b_al), "keyed"),
+                       key_names if match_blank_keys else [*key_names, _ALONE])
     if not match_blank_keys:
         rows = rows.drop(_ALONE)
     rows = _add_differences(rows, compares, value_columns, day_first)

@@ -51,11 +51,10 @@ def unmatched_rows(spark: SparkSession, folder: str) -> DataFrame:
     a = a.withColumn("reference", F.col("raw"))
     b = b.withColumn("reference", F.col("raw"))
     r = reconcile(a, b, [KeyPair("reference", "reference")], match_blank_keys=False)
-    only_a = r.only_a().select(F.lit("only_a").alias("side"), F.col("line_id").alias("row_id"),
-                               F.col("raw_A").alias("reference"))
-    only_b = r.only_b().select(F.lit("only_b").alias("side"), F.col("entry_id").alias("row_id"),
-                               F.col("raw_B").alias("reference"))
-    return only_a.unionByName(only_b)
+    left = F.col(STATUS) == LEFT
+    return r.rows.where(F.col(STATUS) != BOTH).select(
+        F.when(left, "only_a").otherwise("only_b").alias("side"), F.when(left, F.col("line_id")).otherwise(F.col("entry_id")).alias("row_id"),
+        F.when(left, F.col("raw_A")).otherwise(F.col("raw_B")).alias("reference"))
 
 
 @job

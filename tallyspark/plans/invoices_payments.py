@@ -81,16 +81,12 @@ def keep_b_keys(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def select_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Matches and differences projected to keys plus chosen columns, without the status."""
-    r = full_reconciliation(spark, folder)
-    chosen = ["supplier_name", "amount_A", "amount_B"]
-    keys = [F.col("supplier_tax_id").alias("tax_id"), F.col("invoice_code")]
-    matches = r.matches().select(
-        F.lit("matches").alias(SECTION), "invoice_id", "payment_id", *keys,
-        F.lit(None).cast("string").alias("diff_columns"), *chosen)
-    diffs = r.matches().filter(F.col("diff_columns") != "").select(
-        F.lit("differences").alias(SECTION), "invoice_id", "payment_id", *keys,
-        "diff_columns", *chosen)
-    return matches.unionByName(diffs)
+    pairs = full_reconciliation(spark, folder).matches()
+    differs = F.col("diff_columns") != ""
+    sections = F.when(differs, F.array(F.lit("matches"), F.lit("differences"))).otherwise(F.array(F.lit("matches")))
+    return pairs.withColumn(SECTION, F.explode(sections)).select(
+        SECTION, "invoice_id", "payment_id", F.col("supplier_tax_id").alias("tax_id"), "invoice_code",
+        F.when(F.col(SECTION) == "differences", F.col("diff_columns")).alias("diff_columns"), "supplier_name", "amount_A", "amount_B")
 
 
 @job

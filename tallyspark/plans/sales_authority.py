@@ -47,11 +47,11 @@ def authority(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tax_authority_records")
 
 
-def reconciliation(spark: SparkSession, folder: str, compares=AMOUNT, a=None, b=None):
-    """The sales-against-register reconciliation (lazy)."""
+def reconciliation(spark: SparkSession, folder: str, compares=AMOUNT, a=None, b=None, carry=None):
+    """The sales-against-register reconciliation; ``carry`` as in ``reconcile``."""
     a = sales_with_codes(spark, folder) if a is None else a
     b = authority(spark, folder) if b is None else b
-    return reconcile(a, b, KEYS, compares)
+    return reconcile(a, b, KEYS, compares, carry=carry)
 
 
 def tagged_sections(result) -> DataFrame:
@@ -74,7 +74,7 @@ def reconcile_sales_authority(spark: SparkSession, folder: str) -> DataFrame:
     Writes the sections matches, only_a, only_b and differences in one job, logs
     their counts, and returns the rows read back from the written data.
     """
-    result = reconciliation(spark, folder)
+    result = reconciliation(spark, folder, carry=["entry_id", "record_id"])
     path = output_dir(spark, "reconcile_sales_authority")
     schema = write_sections(_tag_result(result), path)
     counts = {r["section"]: r["rows"] for r in section_counts(
@@ -95,7 +95,7 @@ def _tag_result(result) -> DataFrame:
 @job
 def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row: matches, only_a, only_b and differing pairs."""
-    return reconciliation(spark, folder).summary()
+    return reconciliation(spark, folder, carry=[]).summary()
 
 
 @job
@@ -105,7 +105,7 @@ def reconcile_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
     Pairs and A-only rows take the month of the sales issue date, B-only rows
     that of the register's issue date.
     """
-    rows = reconciliation(spark, folder).rows
+    rows = reconciliation(spark, folder, carry=["issue_date", "issued_on"]).rows
     rows = add_day(rows, "__a_day", F.col("issue_date"))
     rows = add_day(rows, "__b_day", F.col("issued_on"))
     day = F.when(F.col(STATUS) == RIGHT, F.col("__b_day")).otherwise(F.col("__a_day"))
@@ -124,7 +124,7 @@ def reconcile_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def diff_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per matched pair: the sales amount, the register total and whether they differ."""
-    r = reconciliation(spark, folder)
+    r = reconciliation(spark, folder, carry=["entry_id", "record_id"])
     return r.pairs_with_flags().select(
         "entry_id", "record_id", F.col("amount_A").alias("amount"),
         F.col("amount_B").alias("total"), F.col("__differs__amount").alias("differs"),
@@ -134,7 +134,7 @@ def diff_values(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def diff_report(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs with any difference in amount, issue date or name, with only the differing values."""
-    r = reconciliation(spark, folder, compares=ALL_COMPARES)
+    r = reconciliation(spark, folder, compares=ALL_COMPARES, carry=["entry_id", "record_id"])
     d = r.differences(extra=["entry_id", "record_id"])
     return d.select(
         "voucher_code", F.col("customer_tax_id").alias("tax_id"), "entry_id", "record_id",
@@ -146,7 +146,7 @@ def diff_report(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def diff_column_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For each compared column, the number of pairs that differ in it (zeros included)."""
-    return reconciliation(spark, folder, compares=ALL_COMPARES).difference_counts()
+    return reconciliation(spark, folder, compares=ALL_COMPARES, carry=[]).difference_counts()
 
 
 @job
@@ -208,7 +208,7 @@ def key_overlap_estimate(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def unmatched_with_registry_names(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows missing from the register, named from the latest registry entry per tax ID."""
-    rows = reconciliation(spark, folder).only_a().select(
+    rows = reconciliation(spark, folder, carry=["entry_id", "record_id"]).only_a().select(
         "entry_id", F.col("customer_tax_id").alias("tax_id"))
     reg = add_id_text(read_table(spark, folder, "taxpayer_registry"), "__id", F.col("tax_id"))
     latest = (
@@ -224,7 +224,7 @@ def unmatched_with_registry_names(spark: SparkSession, folder: str) -> DataFrame
 @job
 def preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """First ``n`` rows of each section in key order, with their rank."""
-    rows = _tag_result(reconciliation(spark, folder))
+    rows = _tag_result(reconciliation(spark, folder, carry=["entry_id", "record_id"]))
     w = Window.partitionBy(SECTION).orderBy(
         F.col("voucher_code").asc(), F.col("tax_id").asc(),
         F.col("entry_id").asc_nulls_first(), F.col("record_id").asc_nulls_first())

@@ -68,6 +68,12 @@ def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.scan_workbooks(files(spark, folder))
 
 
+@job
+def read_sheets_by_own_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Every filled cell of the branches' workbooks, under the header of its own sheet."""
+    return uploads.read_sheets(read_table(spark, folder, "branch_uploads"))
+
+
 def _branch_records(branch_files: DataFrame) -> DataFrame:
     """Records of CSV files and workbooks as sales rows, and what could not be read."""
     used = {"Type": "voucher_type", "POS": "point_of_sale", "Number": "voucher_number",

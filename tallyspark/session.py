@@ -11,6 +11,8 @@ import zipfile
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NullType
 
 _OUTPUT_ROOT = "tallyspark-output"
 
@@ -55,8 +57,13 @@ def written(df: DataFrame, job: str) -> DataFrame:
     is, so later joins can broadcast it if it is small.
     """
     path = output_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.select(*[F.col(f"`{f.name}`") for f in df.schema if f.dataType != NullType()])
+    stored.write.parquet(path)
+    table = df.sparkSession.read.schema(stored.schema).parquet(path)
+    if len(stored.columns) == len(df.columns):
+        return table
+    # Columns without a type hold nothing but null and cannot be stored.
+    return table.select(*[F.lit(None).alias(f.name) if f.dataType == NullType() else F.col(f"`{f.name}`") for f in df.schema])
 
 
 def progress_dir(spark: SparkSession, job: str, *inputs: str) -> str:

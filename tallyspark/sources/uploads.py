@@ -21,27 +21,24 @@ from __future__ import annotations
 
 import csv
 import io
-import re
-import zipfile
-import zlib
-from typing import Iterable, Iterator
-from xml.etree import ElementTree
+from itertools import islice
+from typing import Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import strip_ws
+from tallyspark.sources.workbook_reader import UNREADABLE, Workbook
 
 NULL_TOKENS = ("", "NA", "N/A")
+# Texts that stand for a missing value in sheets of any shape.
+MISSING = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+           "NULL", "NaN", "None", "n/a", "nan", "null")
+_ROWS_AT_ONCE = 10_000
 WORKBOOK_ENDINGS = (".xlsx", ".xlsm")
-# What the standard modules raise on workbooks that are cut short, damaged or encrypted.
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError,
-               ValueError, RuntimeError)
 csv.field_size_limit(2 ** 31 - 1)  # a file may be one long cell
 _DELIMITERS = (",", ";", "\t")
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
 def unique_names(names: Iterable[str]) -> list[str]:
@@ -160,69 +157,11 @@ def decimal_comma_number(c) -> F.Column:
 # Workbooks -------------------------------------------------------------------
 
 
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref or "")
-    if not letters:
-        return -1
-    n = 0
-    for ch in letters.group(0):
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    try:
-        root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-    except KeyError:
-        return []
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t"))
-            for si in root.findall("m:si", _NS)]
-
-
-def sheet_list(content: bytes) -> list[tuple[str, str]]:
-    """(sheet name, part path) of a workbook, in the workbook's order."""
-    z = zipfile.ZipFile(io.BytesIO(content))
-    wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
-    rels = {}
-    try:
-        rel_root = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        for rel in rel_root:
-            target = rel.get("Target", "")
-            target = target.lstrip("/")
-            rels[rel.get("Id")] = target if target.startswith("xl/") else f"xl/{target}"
-    except KeyError:
-        pass
-    out = []
-    for i, sheet in enumerate(wb.findall("m:sheets/m:sheet", _NS), start=1):
-        rid = sheet.get(f"{{{_REL_NS}}}id")
-        out.append((sheet.get("name"), rels.get(rid, f"xl/worksheets/sheet{i}.xml")))
-    return out
-
-
-def _sheet_rows(z: zipfile.ZipFile, part: str, shared: list[str]):
-    root = ElementTree.fromstring(z.read(part))
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            kind = c.get("t")
-            if kind == "inlineStr":
-                value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = c.find("m:v", _NS)
-                value = v.text if v is not None else None
-                if kind == "s" and value is not None:
-                    value = shared[int(value)]
-            cells[_column_index(c.get("r"))] = value
-        width = max(cells) + 1 if cells else 0
-        yield int(row.get("r", 0)), [cells.get(i) for i in range(width)]
-
-
 def workbook_sheets(content: bytes):
-    """(position, sheet name, rows iterator) for each sheet of a workbook."""
-    z = zipfile.ZipFile(io.BytesIO(content))
-    shared = _shared_strings(z)
-    for position, (name, part) in enumerate(sheet_list(content), start=1):
-        yield position, name, _sheet_rows(z, part, shared)
+    """(position, sheet name, rows iterator) for each sheet of a workbook; a row is (number, cells)."""
+    book = Workbook(content)
+    for position, (name, part) in enumerate(book.sheets, start=1):
+        yield position, name, ((number, [cells.get(i) for i in range(max(cells, default=-1) + 1)]) for number, cells in book.rows(part))
 
 
 def _workbooks(files: DataFrame) -> DataFrame:
@@ -231,14 +170,20 @@ def _workbooks(files: DataFrame) -> DataFrame:
         "path", "content")
 
 
+def _each_file(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            yield path, bytes(content)
+
+
 def _sheet_catalogue(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
             try:
                 out += [(path, position, name, None)
-                        for position, (name, _) in enumerate(sheet_list(bytes(content)), start=1)]
-            except _UNREADABLE as err:
+                        for position, (name, _) in enumerate(Workbook(bytes(content)).sheets, start=1)]
+            except UNREADABLE as err:
                 out.append((path, None, None, f"{type(err).__name__}: {err}"))
         yield pd.DataFrame(out, columns=["path", "position", "sheet", "reason"]).astype({"position": "Int32"})
 
@@ -249,12 +194,13 @@ def sheet_catalogue(files: DataFrame) -> DataFrame:
         _sheet_catalogue, "path string, position int, sheet string, reason string")
 
 
-def _sheet_records(rows: list[tuple[int, list]], names: list[str]) -> list[list]:
-    """row_no and cells of a sheet whose first row is ``names``; nothing from other sheets."""
-    if not rows or unique_names(["" if c is None else c for c in rows[0][1]]) != names:
-        return []
-    return [[row_no, *[_cell(cells[i]) if i < len(cells) else None for i in range(len(names))]]
-            for row_no, cells in rows[1:]]
+def _read_through(book: Workbook, part: str) -> dict[int, str | None]:
+    """The first row of a sheet that can be read to its end; raises if it can't."""
+    first = {}
+    for number, cells in book.rows(part):
+        if number == 1:
+            first = cells
+    return first
 
 
 def _workbook_batches(names: list[str]):
@@ -266,20 +212,23 @@ def _workbook_batches(names: list[str]):
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nothing = [[None] * (len(names) + 1)]
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
+        for path, content in _each_file(batches):
+            try:
+                book = Workbook(content)
+                sheets = book.sheets
+            except UNREADABLE as err:
+                yield frame(path, None, f"{type(err).__name__}: {err}", nothing)
+                continue
+            for sheet, part in sheets:
                 try:
-                    sheets = list(workbook_sheets(bytes(content)))
-                except _UNREADABLE as err:
-                    yield frame(path, None, f"{type(err).__name__}: {err}", nothing)
+                    first = _read_through(book, part)
+                except UNREADABLE as err:
+                    yield frame(path, sheet, f"{type(err).__name__}: {err}", nothing)
                     continue
-                for _, sheet, rows in sheets:
-                    try:
-                        records = _sheet_records(list(rows), names)
-                    except _UNREADABLE as err:
-                        yield frame(path, sheet, f"{type(err).__name__}: {err}", nothing)
-                        continue
-                    if records:
+                if unique_names([first.get(i) or "" for i in range(max(first, default=-1) + 1)]) == names:
+                    rows = ([number, *(_cell(cells.get(i)) for i in range(len(names)))]
+                            for number, cells in book.rows(part) if number > 1)
+                    while records := list(islice(rows, _ROWS_AT_ONCE)):
                         yield frame(path, sheet, None, records)
 
     return parse
@@ -302,3 +251,46 @@ def scan_workbooks(files: DataFrame, names: list[str] = SALES_HEADER) -> DataFra
     per header name.  Sheets of another shape (a notes sheet) are skipped.
     """
     return read_workbooks(files, names).where("reason IS NULL").drop("reason")
+
+
+def _sheet_cells(sheets: Sequence[str] | None):
+    columns = ["path", "sheet", "row_no", "column_name", "value"]
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for path, content in _each_file(batches):
+            try:
+                book = Workbook(content)
+                chosen = [x for x in book.sheets if sheets is None or x[0] in sheets]
+            except UNREADABLE:
+                continue
+            for sheet, part in chosen:
+                try:
+                    first = _read_through(book, part)
+                except UNREADABLE:
+                    continue
+                header = unique_names([first.get(i) or f"Unnamed: {i}" for i in range(max(first, default=-1) + 1)])
+                cells = ((path, sheet, number, header[i] if i < len(header) else f"Unnamed: {i}", value)
+                         for number, row in book.rows(part) if number > 1
+                         for i, value in row.items() if value is not None and value not in MISSING)
+                while some := list(islice(cells, _ROWS_AT_ONCE)):
+                    yield pd.DataFrame(some, columns=columns)
+
+    return parse
+
+
+def read_sheets(files: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
+    """Filled cells of workbook sheets of any shape, each under its sheet's own header.
+
+    ``sheets`` chooses sheets by name (all by default).  Row 1 is the header; a repeated
+    name gets '.1' and so on, a missing one is 'Unnamed: n', with columns counted from 0.
+    Columns: path, sheet, row_no, column_name and value, as text.  Workbooks that do not
+    open and sheets that break off give no rows.
+    """
+    return _workbooks(files).mapInPandas(
+        _sheet_cells(sheets), "path string, sheet string, row_no long, column_name string, value string")
+
+
+def sheet_table(files: DataFrame, sheet: str) -> DataFrame:
+    """The rows of the sheets named ``sheet`` as a table with a text column per header name."""
+    cells = read_sheets(files, [sheet])
+    return cells.groupBy("path", "row_no").pivot("column_name").agg(F.first("value"))

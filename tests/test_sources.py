@@ -131,3 +131,51 @@ def test_workbook_round_trip(spark):
     with zipfile.ZipFile(io.BytesIO(open(os.path.join(out, "books", "B.xlsx"), "rb").read())) as z:
         diff_sheet = z.read("xl/worksheets/sheet2.xml").decode()
     assert 's="1"' in diff_sheet  # the amount_A cell of the differences sheet is filled
+
+
+def _typed_book(date1904=False, rows=""):
+    """A made-up workbook with shared texts, numbers, dates, truth values, an error and a formula."""
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{ns}"><workbookPr date1904="{int(date1904)}"/><sheets>'
+                                      '<sheet name="Datos" sheetId="1"/></sheets></workbook>')
+        z.writestr("xl/styles.xml", f'<styleSheet xmlns="{ns}"><numFmts><numFmt numFmtId="170" formatCode="[Red]&quot;día&quot; 0.0"/>'
+                                    '<numFmt numFmtId="171" formatCode="dd/mm/yyyy hh:mm"/></numFmts><cellXfs><xf numFmtId="0"/>'
+                                    '<xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs></styleSheet>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}"><si><t>Fecha</t></si><si><r><t>Im</t></r><r><t>porte</t></r></si></sst>')
+        z.writestr("xl/worksheets/sheet1.xml", f"""<worksheet xmlns="{ns}"><sheetData>
+            <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>1</v></c></row>
+            <row r="3"><c r="A3" s="1"><v>46048</v></c><c r="B3" s="2"><v>34.0</v></c><c r="C3"><v>1.5E-3</v></c>
+                <c r="E3" t="b"><v>1</v></c></row>
+            <row r="4"><c r="A4" s="3"><v>46048.75</v></c><c r="B4" t="e"><v>#REF!</v></c><c r="C4" t="str"><f>A1</f><v>x</v></c>
+                <c r="D4" t="inlineStr"><is><t>NA</t></is></c></row>{rows}</sheetData></worksheet>""")
+    return buf.getvalue()
+
+
+def test_sheets_of_any_shape_with_dates(spark):
+    configure(spark)
+    files = _files(spark, [("u/a.xlsx", _typed_book()), ("u/b.XLSM", _typed_book(date1904=True)), ("u/c.xlsx", b"PK"),
+                           ("u/d.xlsx", _typed_book(rows="<row>")), ("u/e.csv", b"A\n1\n")])
+    found = sorted(tuple(r) for r in uploads.read_sheets(files).collect())
+    assert found == [
+        (path, "Datos", row, name, value) for path, day in (("u/a.xlsx", "2026-01-26"), ("u/b.XLSM", "2030-01-27"))
+        for row, name, value in ((3, "Fecha", day), (3, "Importe", "34"), (3, "Importe.1", "0.0015"), (3, "Unnamed: 4", "True"),
+                                 (4, "Fecha", f"{day} 18:00:00"), (4, "Importe.1", "x"))]
+    assert uploads.read_sheets(files, ["Otra"]).count() == 0
+    table = uploads.sheet_table(files, "Datos")
+    assert sorted(table.columns) == ["Fecha", "Importe", "Importe.1", "Unnamed: 4", "path", "row_no"] and table.count() == 4
+
+
+def test_a_large_sheet_is_read_as_a_stream():
+    import tracemalloc
+
+    from tallyspark.sources.workbook_reader import Workbook
+
+    row = '<row><c><v>12345</v></c><c t="inlineStr"><is><t>some text</t></is></c></row>'
+    content = _typed_book(rows=row * 100_000)
+    tracemalloc.start()
+    book = Workbook(content)
+    assert sum(1 for _ in book.rows(book.sheets[0][1])) == 100_003
+    assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    tracemalloc.stop()
