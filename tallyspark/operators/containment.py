@@ -4,8 +4,10 @@ Spark has no index for substring search, and a theta join on ``contains`` plans
 nested loop over all pairs.  Instead each text is cut into its substrings whose
 lengths occur among the other side's texts, and those are equi-joined with the
 other side's whole texts: text x contains text y exactly when y equals one of x's
-substrings of y's length.  Only distinct texts take part, and exact key parts
-join as extra equality keys, so the shuffle carries keys only.
+substrings of y's length.  Of a text y longer than ``_ANCHOR`` characters, only the last
+ones are looked up and the whole is compared afterwards, so the substrings of x grow with
+its length and not with the square of it.  Only distinct texts take part, and exact key
+parts join as extra equality keys, so the shuffle carries keys only.
 """
 
 from __future__ import annotations
@@ -15,38 +17,30 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The lengths table has one row per distinct text length; broadcast it when it is
-# below this many rows, else join it normally.
-_LENGTHS_BROADCAST_ROWS = 100_000
-
-
-def _lengths(df: DataFrame, text: str, min_length: int) -> DataFrame:
-    lengths = (
-        df.select(F.length(text).alias("__len"))
-        .filter(F.col("__len") >= min_length)
-        .distinct()
-    )
-    few = lengths.limit(_LENGTHS_BROADCAST_ROWS + 1).count() <= _LENGTHS_BROADCAST_ROWS
-    return F.broadcast(lengths) if few else lengths
+# Long enough to be rare where it is not part of the same text.
+_ANCHOR = 64
 
 
 def _contained(outer: DataFrame, outer_text: str, inner: DataFrame, inner_text: str,
                exact: Sequence[str], min_length: int) -> DataFrame:
     """Pairs (exact..., outer_text, inner_text) with inner a proper substring of outer."""
-    lengths = _lengths(inner, inner_text, min_length)
+    anchor = max(_ANCHOR, min_length)
+    inner_keys = inner.where(F.length(inner_text) >= min_length).select(
+        *exact, F.expr(f"right({inner_text}, {anchor})").alias("__sub"), F.col(inner_text))
+    # One row for each length up to the anchor's, so the table can be broadcast.
+    lengths = F.broadcast(inner_keys.select(F.length("__sub").alias("__len")).distinct())
     cands = (
         outer.select(*exact, outer_text)
         .withColumn("__olen", F.length(outer_text))
         .filter(F.col("__olen") > min_length)
-        .withColumn("__len", F.explode(F.sequence(F.lit(min_length), F.col("__olen") - 1)))
+        .withColumn("__len", F.explode(F.sequence(F.lit(min_length), F.least(F.lit(anchor), F.col("__olen") - 1))))
         .join(lengths, "__len", "left_semi")
         .withColumn("__at", F.explode(F.sequence(F.lit(1), F.col("__olen") - F.col("__len") + 1)))
         .withColumn("__sub", F.substring(F.col(outer_text), F.col("__at"), F.col("__len")))
         .select(*exact, outer_text, "__sub")
     )
-    inner_keys = inner.select(*exact, F.col(inner_text).alias("__sub"), F.col(inner_text))
-    inner_keys = inner_keys.filter(F.length("__sub") >= min_length)
-    return cands.join(inner_keys, [*exact, "__sub"]).select(*exact, outer_text, inner_text)
+    found = cands.join(inner_keys, [*exact, "__sub"]).where(F.length(outer_text) > F.length(inner_text))
+    return found.where(F.contains(F.col(outer_text), F.col(inner_text))).select(*exact, outer_text, inner_text)
 
 
 def containment_pairs(

@@ -7,7 +7,7 @@ keys; the one-to-one job pairs references that contain each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.compare import blank_text
@@ -96,6 +96,58 @@ def reconcile_bank_ledger(spark: SparkSession, folder: str) -> DataFrame:
         "line_id", "entry_id", STATUS, "amount_differs")
 
 
+@job
+def month_end_bank_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: both totals, what is open on each side, and the differences that explain the rest.
+
+    A pair is open on the side that comes first until the month of its later side, so
+    every row counts in one month and every pair in another, and running sums over the
+    months give each month end.
+    """
+    rows = bank_ledger_reconciliation(spark, folder).rows
+
+    def cents(amount: str):
+        exact = F.nanvl(F.col(amount).cast("double"), F.lit(0.0)).cast("decimal(28,6)")
+        return F.coalesce(exact, F.lit(0)).cast("decimal(28,6)")
+
+    def month(moment: str):
+        return F.trunc(F.col(moment).cast("date"), "month")
+
+    def event(when, kind: str):
+        return F.struct(when.alias("month"), F.lit(kind).alias("kind"), cents("amount_A").alias("bank"), cents("amount_B").alias("ledger"))
+
+    bank, entry = month("value_date"), month("posted_at")
+    events = rows.select(F.explode(F.array(
+        event(bank, "bank"), event(entry, "entry"), event(F.when(F.col(STATUS) == BOTH, F.greatest(bank, entry)), "pair"),
+    )).alias("x")).select("x.*").where("month IS NOT NULL")
+
+    def total(column: str, kind: str):
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(column))), F.lit(0))
+
+    monthly = events.groupBy("month").agg(
+        total("bank", "bank").alias("bank"), total("ledger", "entry").alias("ledger"),
+        total("bank", "pair").alias("paired_bank"), total("ledger", "pair").alias("paired_ledger"),
+        *[F.count_if(F.col("kind") == kind).alias(name) for name, kind in (("lines", "bank"), ("entries", "entry"), ("pairs", "pair"))])
+    monthly = write_dataset(monthly, output_dir(spark, "month_end_bank_reconciliation"))
+    span = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL")
+    months = span.select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    # One row a month: the running sums need no more than a task.
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    sums = months.join(monthly, "month", "left").select("month", *[
+        F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in monthly.columns if c != "month"])
+
+    def rounded(value):
+        return F.round(value, 2).cast("double")
+
+    return sums.select(
+        F.date_format("month", "yyyy-MM").alias("month"), rounded(F.col("bank")).alias("bank_total"),
+        rounded(F.col("ledger")).alias("ledger_total"), (F.col("lines") - F.col("pairs")).alias("open_bank_lines"),
+        rounded(F.col("bank") - F.col("paired_bank")).alias("open_bank"),
+        (F.col("entries") - F.col("pairs")).alias("open_ledger_entries"),
+        rounded(F.col("ledger") - F.col("paired_ledger")).alias("open_ledger"),
+        rounded(F.col("paired_bank") - F.col("paired_ledger")).alias("differences"))
+
+
 @job
 def diff_on_key(spark: SparkSession, folder: str) -> DataFrame:
     """Approximately matched pairs with their raw references and whether those differ."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.staged import add_canonicals, add_key_text, add_number
 from tallyspark.operators.align import align_columns
 from tallyspark.operators.formulas import Formula, Step, add_formulas
+from tallyspark.operators.key_search import shared_values
 from tallyspark.operators.reconcile import BOTH, LEFT, RIGHT, STATUS, ComparePair, KeyPair, reconcile
 from tallyspark.operators.rules import Rule, filter_rows, relative_day
 from tallyspark.plans.reference_sql import standardized
@@ -97,6 +98,13 @@ def calculated_column(spark: SparkSession, folder: str) -> DataFrame:
     return m.select("invoice_id", "payment_id", "paid_ratio")
 
 
+@job
+def suggest_key_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of invoices and payments hold the same values, to choose keys from."""
+    return shared_values(read_table(spark, folder, "purchase_invoices", spread=False),
+                         read_table(spark, folder, "supplier_payments", spread=False))
+
+
 @job
 def reconcile_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Full outer match on invoice code alone (canonical keys); duplicates multiply."""
@@ -290,3 +298,30 @@ KEY_COLLISIONS_SQL = (
     + standardized("SELECT 'a' AS side, invoice_code AS raw FROM purchase_invoices "
                    "UNION ALL SELECT 'b', payment_ref FROM supplier_payments", "raw", "k")
     + ") GROUP BY k_key HAVING count(DISTINCT raw) >= 2")
+
+
+def _shared_values_sql() -> str:
+    def forms(table: str, columns: dict[str, bool]) -> str:
+        """(column, mode, form); the flag says whether the column is text."""
+        parts = []
+        for name, is_text in columns.items():
+            plain = standardized(f"SELECT {name} AS v FROM {table} WHERE {name} IS NOT NULL", "v", "p")
+            ident = plain if is_text else standardized(f"SELECT p_key FROM ({plain})", "p_key", "p")
+            parts += [f"SELECT '{name}' AS c, 'plain' AS mode, p_key AS form FROM ({plain})",
+                      f"SELECT '{name}', 'id', p_id FROM ({ident})"]
+        return "SELECT DISTINCT * FROM (" + " UNION ALL ".join(parts) + ") WHERE form <> ''"
+
+    a = forms("purchase_invoices", {
+        "invoice_id": False, "supplier_tax_id": True, "supplier_name": True, "invoice_code": True, "invoice_date": True,
+        "due_date": True, "currency": True, "amount": True, "status": True})
+    b = forms("supplier_payments", {
+        "payment_id": False, "payee_tax_id": True, "payment_ref": True, "paid_on": False, "amount": False, "method": True})
+    return (
+        f"WITH a AS ({a}), b AS ({b}), na AS (SELECT c, mode, count(*) AS n FROM a GROUP BY ALL), "
+        "nb AS (SELECT c, mode, count(*) AS n FROM b GROUP BY ALL), "
+        "s AS (SELECT a.c AS ca, b.c AS cb, mode, count(*) AS n FROM a JOIN b USING (mode, form) GROUP BY ALL) "
+        "SELECT na.c AS column_a, nb.c AS column_b, mode, na.n AS distinct_a, nb.n AS distinct_b, coalesce(s.n, 0) AS shared "
+        "FROM na JOIN nb USING (mode) LEFT JOIN s ON s.ca = na.c AND s.cb = nb.c AND s.mode = na.mode")
+
+
+SHARED_KEY_VALUES_SQL = _shared_values_sql()

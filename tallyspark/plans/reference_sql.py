@@ -13,7 +13,7 @@ from __future__ import annotations
 # White space as Python's str.strip() sees it.
 _WS = (r"[\t\n\x{000B}\f\r \x{001C}-\x{001F}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}"
        r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
-_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _TIME = r"(?:[ T]([01]?[0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9])(?:\.([0-9]+))?)?)?"
 _YEAR_FIRST = r"([0-9]{4})(?:-([0-9]{1,2})-([0-9]{1,2})|/([0-9]{1,2})/([0-9]{1,2}))" + _TIME
 _DAY_FIRST = r"([0-9]{1,2})(?:-([0-9]{1,2})-|/([0-9]{1,2})/)([0-9]{4})" + _TIME
@@ -64,7 +64,7 @@ def standardized(source: str, column: str, p: str, digits: int = 15) -> str:
     date_text = f"printf('%04d-%02d-%02d', {p}_y, {month}, {day})"
     step3 = (
         f"SELECT *, CASE WHEN lower({s}) IN ('', 'nan', 'none') THEN NULL "
-        f"WHEN regexp_full_match({p}_u, '{_NUMBER}') THEN {p}_u END AS {p}_n, "
+        f"WHEN regexp_full_match({p}_u, '{NUMBER}') THEN {p}_u END AS {p}_n, "
         f"CASE WHEN {p}_yf IS NOT NULL THEN TRY_CAST({date_text} AS DATE) END AS {p}_day, "
         f"CASE WHEN {p}_yf IS NOT NULL THEN TRY_CAST({date_text} || printf(' %02d:%02d:%02d.', "
         f"{p}_hh, {p}_mi, {p}_ss) || rpad(left({p}_ff, 6), 6, '0') AS TIMESTAMP) END AS {p}_mom "
@@ -114,7 +114,7 @@ def voucher_code(source: str) -> str:
     def padded(col: str, width: int) -> str:
         t = f"replace({strip(col)}, ',', '.')"
         d = f"TRY_CAST({t} AS DOUBLE)"
-        ok = f"regexp_full_match({t}, '{_NUMBER}') AND isfinite({d})"
+        ok = f"regexp_full_match({t}, '{NUMBER}') AND isfinite({d})"
         txt = f"CAST(TRY_CAST(trunc({d}) AS HUGEINT) AS VARCHAR)"
         neg = f"starts_with({txt}, '-')"
         body = f"substr({txt}, 2)"

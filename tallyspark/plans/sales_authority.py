@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tallyspark.functions.staged import add_day, add_id_text, add_key_text
 from tallyspark.operators.reconcile import BOTH, LEFT, RIGHT, STATUS, ComparePair, KeyPair, reconcile
 from tallyspark.operators.vouchers import add_voucher_code
-from tallyspark.session import job, output_dir
+from tallyspark.session import job, output_dir, progress_dir
+from tallyspark.sources.publication import Publication
 from tallyspark.sources.sections import SECTION, read_section, section_counts, write_dataset, write_sections
 from tallyspark.sources.tables import read_table
 
@@ -236,25 +237,62 @@ def preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     )
 
 
+REPORT_SECTIONS = ["matches", "differences", "only_a", "only_b"]
+PREPARED_INPUTS = ["prepared_a", "prepared_b"]
+
+
+def _report_rows(result) -> DataFrame:
+    return tagged_sections(result).withColumn("total_B", F.when(F.col(SECTION) == "differences", F.col("amount_B")))
+
+
+def _write_report_to(path: str, a: DataFrame, b: DataFrame, result) -> None:
+    """Write the report sections and both prepared inputs."""
+    write_sections(_report_rows(result), f"{path}/sections")
+    write_dataset(a, f"{path}/prepared_a")
+    write_dataset(b, f"{path}/prepared_b")
+
+
+def _report_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The number of rows written in each section."""
+    counts = section_counts(spark, f"{path}/sections", REPORT_SECTIONS)
+    for name in PREPARED_INPUTS:
+        counts = counts.unionByName(spark.read.parquet(f"{path}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias(SECTION), "rows"))
+    return counts
+
+
 @job
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report sections and prepared inputs; return each section's written row count."""
-    a = sales_with_codes(spark, folder)
-    b = authority(spark, folder)
-    result = reconciliation(spark, folder, a=a, b=b)
-    path = output_dir(spark, "write_report")
-    tagged = tagged_sections(result).withColumn(
-        "total_B", F.when(F.col(SECTION) == "differences", F.col("amount_B")))
-    schema = write_sections(tagged, f"{path}/sections")
-    write_dataset(a, f"{path}/prepared_a")
-    write_dataset(b, f"{path}/prepared_b")
-    counts = section_counts(spark, f"{path}/sections", ["matches", "differences", "only_a", "only_b"])
-    prepared = [
-        spark.read.parquet(f"{path}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias(SECTION), "rows")
-        for name in ("prepared_a", "prepared_b")
-    ]
-    return counts.unionByName(prepared[0]).unionByName(prepared[1])
+    a, b, path = sales_with_codes(spark, folder), authority(spark, folder), output_dir(spark, "write_report")
+    _write_report_to(path, a, b, reconciliation(spark, folder, a=a, b=b))
+    return _report_counts(spark, path)
+
+
+@job
+def publish_report(spark: SparkSession, folder: str, cutoff: str = "2026-01-01") -> DataFrame:
+    """Publish the report as it stood at ``cutoff``, then the one of all rows, and break off a third.
+
+    After each run, a reader asks for the current report and counts its sections; the run
+    that breaks off changes nothing for readers.
+    """
+    place = Publication(spark, progress_dir(spark, "publish_report", folder))
+    a, b = sales_with_codes(spark, folder), authority(spark, folder)
+    runs = [a.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")), a, a]
+    seen = []
+    for run, side in enumerate(runs, start=1):
+        path = place.new_folder()
+        result = reconciliation(spark, folder, a=side, b=b)
+        if run < 3:
+            _write_report_to(path, side, b, result)
+            place.publish(path, str(run))
+        else:
+            first = _report_rows(result).where(F.col(SECTION) == REPORT_SECTIONS[0])
+            write_sections(first, f"{path}/sections")
+        current = place.current()
+        seen.append(_report_counts(spark, current.path).select(
+            F.lit(run).alias("run"), SECTION, F.lit(int(current.label)).alias("shown_run"), "rows"))
+    return seen[0].union(seen[1]).union(seen[2])
 
 
 # Sheets of the per-letter workbooks, in order.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.staged import add_day, add_number
@@ -18,7 +18,7 @@ from tallyspark.operators.profile import numeric_columns as numeric_column_profi
 from tallyspark.operators.rules import Rule, filter_rows, rule_flags
 from tallyspark.operators.updates import Update, apply_updates
 from tallyspark.operators.vouchers import add_voucher_code, add_voucher_letter, voucher_problems
-from tallyspark.plans.reference_sql import standardized
+from tallyspark.plans.reference_sql import NUMBER, standardized, strip
 from tallyspark.plans.reference_sql import voucher_code as sql_voucher_code
 from tallyspark.plans.sales_authority import sales_with_codes
 from tallyspark.session import job, output_dir
@@ -125,21 +125,18 @@ def _export_input(spark: SparkSession, folder: str) -> DataFrame:
     return apply_updates(df, EXPORT_UPDATES)
 
 
-def _export_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return filter_rows(_export_input(spark, folder), EXPORT_RULES, "AND")
-
-
 @job
 def filter_export_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Build voucher codes, rescale dollar amounts, keep rows passing every rule, write them.
 
-    Logs the rows read and the rows kept, both counted by Spark.
+    Logs the rows read and the rows kept, both counted while they are written.
     """
-    path = output_dir(spark, "filter_export_sales")
-    kept = write_dataset(_export_rows(spark, folder), path)
-    log.info("filter_export_sales read %d rows, kept %d, written to %s",
-             sales(spark, folder).count(), kept.count(), path)
-    return kept
+    path, read, kept = output_dir(spark, "filter_export_sales"), Observation(), Observation()
+    rows = _export_input(spark, folder).observe(read, F.count(F.lit(1)).alias("rows"))
+    rows = filter_rows(rows, EXPORT_RULES, "AND").observe(kept, F.count(F.lit(1)).alias("rows"))
+    written = write_dataset(rows, path)
+    log.info("filter_export_sales read %d rows, kept %d, written to %s", read.get["rows"], kept.get["rows"], path)
+    return written
 
 
 @job
@@ -207,3 +204,17 @@ SALES_NAMES_LIKE_ALEZ_SQL = (
 SALES_EXPORT_COUNTS_SQL = (
     "SELECT (SELECT count(*) FROM sales_register), (SELECT count(*) FROM (DESCRIBE sales_register)), "
     f"(SELECT count(*) FROM ({SALES_EXPORT_ROWS_SQL})), 1")
+
+
+def _voucher_problems_sql() -> str:
+    def unread(column: str) -> str:
+        text = f"replace({strip(column)}, ',', '.')"
+        return f"NOT coalesce(regexp_full_match({text}, '{NUMBER}') AND isfinite(TRY_CAST({text} AS DOUBLE)), false)"
+
+    return (
+        "SELECT * FROM (SELECT entry_id, voucher_code, concat_ws(', ', CASE WHEN letter = '' THEN 'letter' END, "
+        f"CASE WHEN {unread('point_of_sale')} THEN 'point_of_sale' END, CASE WHEN {unread('voucher_number')} THEN 'number' END) "
+        f"AS problems FROM ({sql_voucher_code('SELECT * FROM sales_register')})) WHERE problems <> ''")
+
+
+SALES_VOUCHER_PROBLEMS_SQL = _voucher_problems_sql()

@@ -7,14 +7,17 @@ against the tax authority's register, so each branch learns what became of its f
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.compare import blank_text
+from tallyspark.functions.staged import add_canonicals, add_day, add_number
 from tallyspark.operators.reconcile import RIGHT, STATUS
 from tallyspark.operators.vouchers import add_voucher_code
 from tallyspark.plans.reference_sql import standardized, values_differ, voucher_code
-from tallyspark.plans.sales_authority import reconciliation, tagged_sections
+from tallyspark.plans.sales_authority import authority, reconciliation, sales_with_codes, tagged_sections
 from tallyspark.session import job, output_dir
 from tallyspark.sources.sections import SECTION, read_section, write_sections
 from tallyspark.sources.tables import read_table
@@ -130,6 +133,33 @@ def upload_intake_report(spark: SparkSession, folder: str) -> DataFrame:
         count("only_a").alias("only_a"), count("differences").alias("differences"))
 
 
+@job
+def trace_vouchers_across_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For every voucher: how many rows each source has of it, and whether their amounts differ.
+
+    Rows of all sources are standardised alike and grouped once by voucher code and tax
+    ID, so a source more costs no join more.
+    """
+    types = read_table(spark, folder, "voucher_types")
+    records = _branch_records(read_table(spark, folder, "branch_uploads")).where("reason IS NULL")
+    uploaded = add_voucher_code(records, types, "voucher_type", "point_of_sale", "voucher_number", "voucher_code")
+    sources = {"uploads": (uploaded, "customer_tax_id", "amount"),
+               "sales": (sales_with_codes(spark, folder), "customer_tax_id", "amount"),
+               "authority": (authority(spark, folder), "counterpart_tax_id", "total")}
+    rows = reduce(DataFrame.union, [
+        df.select(F.lit(name).alias("source"), "voucher_code", F.col(tax_id).alias("tax_id"), F.col(amount).alias("amount"))
+        for name, (df, tax_id, amount) in sources.items()])
+    rows = add_canonicals(rows, [("voucher_code", "voucher_code", False), ("tax_id", "tax_id", True)])
+    rows = add_day(add_number(rows, "number", "amount"), "day", "amount")
+    # Amounts that are no numbers are equal as days or as texts.
+    other = F.when(F.col("number").isNull(), F.coalesce(F.col("day").cast("string"), blank_text(F.col("amount"))))
+    rows = rows.withColumn("other", other)
+    differ = (F.min("number") != F.max("number")) | (F.min("other") != F.max("other")) | (
+        F.min("number").isNotNull() & F.min("other").isNotNull())
+    return rows.groupBy("voucher_code", "tax_id").agg(
+        *[F.count_if(F.col("source") == name).alias(name) for name in sources], F.coalesce(differ, F.lit(False)).alias("amounts_differ"))
+
+
 # Reference SQL (DuckDB) stating what the intake report counts, over the records of all
 # files as the view ``records`` with the columns of a sales row.
 
@@ -149,3 +179,21 @@ def _intake_counts_sql() -> str:
 
 
 UPLOAD_INTAKE_COUNTS_SQL = _intake_counts_sql()
+
+
+def _voucher_trace_sql() -> str:
+    def source(name: str, rows: str, tax_id: str, amount: str) -> str:
+        return (f"SELECT '{name}' AS source, v_key, t_id, coalesce(m_num::VARCHAR, m_day::VARCHAR, coalesce(m_s, '')) AS amount FROM ("
+                + standardized(standardized(standardized(rows, "voucher_code", "v"), tax_id, "t"), amount, "m") + ")")
+
+    return (
+        "SELECT v_key, t_id, count_if(source = 'uploads'), count_if(source = 'sales'), count_if(source = 'authority'), "
+        "count(DISTINCT amount) > 1 FROM ("
+        + " UNION ALL ".join([
+            source("uploads", voucher_code("SELECT * FROM records"), "customer_tax_id", "amount"),
+            source("sales", voucher_code("SELECT * FROM sales_register"), "customer_tax_id", "amount"),
+            source("authority", "SELECT * FROM tax_authority_records", "counterpart_tax_id", "total")])
+        + ") GROUP BY v_key, t_id")
+
+
+VOUCHERS_ACROSS_SOURCES_SQL = _voucher_trace_sql()

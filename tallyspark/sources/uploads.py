@@ -1,9 +1,9 @@
 """Uploaded spreadsheet files, held as whole binaries in a table (path, content).
 
-A CSV or workbook file cannot be split, so each file is parsed whole inside one
-task with Python's standard ``csv``, ``zipfile`` and XML modules; Spark spreads
-the files over tasks.  Only the distinct column names come to the driver, to fix
-the output columns.
+Each file of the table is parsed inside one task with Python's standard ``csv``,
+``zipfile`` and XML modules; Spark spreads the files over tasks.  Only the distinct column
+names come to the driver, to fix the output columns.  A CSV file too large for that stays
+in its store and is read in ranges (``scan_large_csv``).
 
 CSV: the delimiter (',', ';' or tab) is sniffed per file from its header line; a
 byte-order mark is dropped; quoted fields may hold delimiters, quotes and line
@@ -25,7 +25,7 @@ from itertools import islice
 from typing import Iterable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import strip_ws
@@ -60,6 +60,24 @@ def unique_names(names: Iterable[str]) -> list[str]:
     return out
 
 
+def header_names(cells: Iterable[str]) -> list[str]:
+    """The names of a header's columns; a missing one is 'Unnamed: n'."""
+    return unique_names([name or f"Unnamed: {i}" for i, name in enumerate(cells)])
+
+
+def _column_names(names: Sequence[str]) -> list[str]:
+    """Output names for header names: case does not tell columns apart, and two are taken."""
+    taken, out = {"path", "row_no"}, []
+    for name in names:
+        new, n, others = name, 0, {x.lower() for x in names if x != name}
+        while new.lower() in taken or n and new.lower() in others:
+            n += 1
+            new = f"{name}.{n}"
+        taken.add(new.lower())
+        out.append(new)
+    return out
+
+
 # Columns of a sales sheet; the second Amount is told apart by its number.
 SALES_HEADER = ["Type", "POS", "Number", "Date", "TaxID", "Amount", "Amount.1", "Comment"]
 
@@ -79,7 +97,7 @@ def csv_records(content: bytes) -> tuple[list[str], Iterator[tuple[int, list[str
     text = _decode(content)
     first = text.split("\n", 1)[0].rstrip("\r")
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=sniff_delimiter(first))
-    header = unique_names(next(reader, []))
+    header = header_names(next(reader, []))
 
     def rows():
         row_no = 1
@@ -114,20 +132,17 @@ def csv_columns(files: DataFrame) -> list[str]:
 
 
 def _csv_batches(names: list[str]):
+    columns = ["path", "row_no", *(f"c{i}" for i in range(len(names)))]
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                header, rows = csv_records(bytes(content))
-                index = {n: i for i, n in enumerate(header)}
-                out = {"path": [], "row_no": [], **{n: [] for n in names}}
-                for row_no, cells in rows:
-                    out["path"].append(path)
-                    out["row_no"].append(row_no)
-                    for n in names:
-                        i = index.get(n)
-                        out[n].append(_cell(cells[i]) if i is not None and i < len(cells) else None)
-                if out["path"]:
-                    yield pd.DataFrame(out)
+        for path, content in _each_file(batches):
+            header, rows = csv_records(content)
+            place = {name: i for i, name in enumerate(header)}
+            places = [place.get(name, len(header)) for name in names]
+            records = ([path, row_no, *(_cell(cells[i]) if i < min(len(cells), len(header)) else None for i in places)]
+                       for row_no, cells in rows)
+            while some := list(islice(records, _ROWS_AT_ONCE)):
+                yield pd.DataFrame(some, columns=columns)
 
     return parse
 
@@ -141,11 +156,60 @@ def scan_csv(files: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Data records of every '.csv' file: path, row_no and one text column per header name.
 
     Columns are ``names`` or, by default, those of all files; cells are matched by
-    header name, and absent ones are null.
+    header name, and absent ones are null.  A name that is taken, if only in other case, gets
+    a number: 'path' becomes 'path.1'.
     """
     csv_files = files.filter(F.lower(F.col("path")).endswith(".csv")).select("path", "content")
     names = names if names is not None else csv_columns(csv_files)
-    return csv_files.mapInPandas(_csv_batches(names), _schema(names))
+    cells = "".join(f", c{i} string" for i in range(len(names)))
+    rows = csv_files.mapInPandas(_csv_batches(names), f"path string, row_no long{cells}")
+    return rows.toDF("path", "row_no", *_column_names(names))
+
+
+def scan_large_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The records of one large CSV file in a store, read by many tasks, as ``scan_csv`` gives them.
+
+    Each task reads a range of lines.  A line starts a record where the quotes before it
+    are even in number; they are summed by range, so no task needs the file before its own.
+    Fields with a quote inside must be quoted themselves.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    head = lines.where("block = 0").orderBy("line").select("value").first()
+    first = head[0].lstrip("\ufeff").rstrip("\r") if head else ""
+    delimiter = sniff_delimiter(first)
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    lines = lines.withColumn("quotes", quotes.cast("long"))
+
+    def before(df: DataFrame, count: str) -> DataFrame:
+        """``count`` summed over all lines up to each one, by blocks and then within them."""
+        blocks = df.groupBy("block").agg(F.sum(count).alias("sum"))
+        earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # a row for each range of the file
+        blocks = blocks.select("block", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("earlier"))
+        within = Window.partitionBy("block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+        return df.join(F.broadcast(blocks), "block").withColumn(f"{count}_so_far", F.sum(count).over(within) + F.col("earlier")).drop("earlier")
+
+    lines = before(lines, "quotes")
+    starts = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
+    blank = starts & F.col("value").isin("", "\r", "\ufeff")
+    lines = before(lines.where(~blank).withColumn("start", starts.cast("long")), "start")
+    records = lines.groupBy(F.col("start_so_far").alias("row_no")).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("block", "line", "value"))), lambda x: x["value"]), "\n").alias("record"))
+
+    header_record = records.where("row_no = 1").first()
+    names = header_names(next(csv.reader([header_record["record"].lstrip("\ufeff").rstrip("\r")], delimiter=delimiter))) if header_record else []
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cells = (next(csv.reader(io.StringIO(record, newline=""), delimiter=delimiter)) for record in batch["record"])
+            rows = [[_cell(row[i]) if i < len(row) else None for i in range(len(names))] for row in cells]
+            out = pd.DataFrame(rows, columns=[f"c{i}" for i in range(len(names))], index=batch.index)
+            out.insert(0, "row_no", batch["row_no"])
+            yield out
+
+    cells = "".join(f", c{i} string" for i in range(len(names)))
+    rows = records.where("row_no > 1").mapInPandas(parse, f"row_no long{cells}")
+    return rows.select(F.lit(path).alias("path"), "*").toDF("path", "row_no", *_column_names(names))
 
 
 def decimal_comma_number(c) -> F.Column:

@@ -94,3 +94,34 @@ def test_reconcile_sellers_registry(spark, folder):
     got = registry.reconcile_sellers_registry(spark, folder).collect()
     assert {r["seller_code"]: r["registry_id"] for r in got if r["matched"]} == want
     assert len(got) == len(sellers)
+
+
+def test_diff_on_key_and_month_ends(spark, folder):
+    """Both jobs against the pairs of the reconciliation, in plain Python."""
+    configure(spark)
+    bank = _read(folder, "bank_statement").set_index("line_id")
+    ledger = _read(folder, "ledger_entries").drop_duplicates("entry_id").set_index("entry_id")
+    rows = bank_ledger.reconcile_bank_ledger(spark, folder).toPandas()
+    pairs = rows[rows.match_status == "both"]
+    want = sorted((line, entry, _strip(bank.reference[line]), _strip(ledger.reference[entry]))
+                  for line, entry in zip(pairs.line_id, pairs.entry_id))
+    got = bank_ledger.diff_on_key(spark, folder).collect()
+    assert sorted((r["line_id"], r["entry_id"], _strip(r["reference_A"]), _strip(r["reference_B"])) for r in got) == want
+    for r in got:
+        a, b = _strip(r["reference_A"]), _strip(r["reference_B"])
+        same = a == b or a.isdigit() and b.isdigit() and int(a) == int(b)
+        assert r["differs"] == (not same)
+
+    bank["signed"] = bank.amount.where(bank.kind != "DEBITO", -bank.amount).fillna(0)
+    ends = bank_ledger.month_end_bank_reconciliation(spark, folder).orderBy("month").collect()
+    months = pd.period_range(min(bank.value_date.min(), ledger.posted_at.min()), max(bank.value_date.max(), ledger.posted_at.max()), freq="M")
+    assert [r["month"] for r in ends] == [str(m) for m in months]
+    sides = [(None if pd.isna(r.line_id) else (bank.value_date[r.line_id].to_period("M"), float(bank.signed[r.line_id])),
+              None if pd.isna(r.entry_id) else (ledger.posted_at[r.entry_id].to_period("M"), float(ledger.amount[r.entry_id])))
+             for r in rows.itertuples()]
+    for month, row in list(zip(months, ends))[::5]:
+        here = [(a if a and a[0] <= month else None, b if b and b[0] <= month else None) for a, b in sides]
+        open_a, open_b = [a[1] for a, b in here if a and not b], [b[1] for a, b in here if b and not a]
+        want = [sum(a[1] for a, _ in here if a), sum(b[1] for _, b in here if b), len(open_a), sum(open_a), len(open_b), sum(open_b),
+                sum(a[1] - b[1] for a, b in here if a and b)]
+        assert list(row)[1:] == pytest.approx(want, abs=0.011)

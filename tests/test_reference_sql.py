@@ -85,6 +85,8 @@ CASES = {
     "key_overlap": (sales_authority.key_overlap_estimate, sales_authority.DISTINCT_VOUCHER_CODES_SQL),
     "reconcile_summary_by_month": (sales_authority.reconcile_summary_by_month,
                                    sales_authority.COUNTS_BY_MONTH_SQL),
+    "voucher_code_problems": (sales_register.voucher_code_problems, sales_register.SALES_VOUCHER_PROBLEMS_SQL),
+    "suggest_key_columns": (invoices_payments.suggest_key_columns, invoices_payments.SHARED_KEY_VALUES_SQL),
     "diff_column_counts": (sales_authority.diff_column_counts, sales_authority.DIFFERING_COLUMNS_SQL),
 }
 
@@ -95,7 +97,7 @@ def _norm(v):
     if isinstance(v, float):
         if v != v:
             return "nan"
-        return float(f"{v:.9g}") + 0.0
+        return float(f"{v:.14g}") + 0.0
     if isinstance(v, datetime.datetime):
         return v.isoformat(sep=" ")
     if isinstance(v, datetime.date):
@@ -128,10 +130,8 @@ def test_job_equals_reference_sql(spark, data_dir, name):
         assert _bag(got.collect()) == _bag(want), f"{name} differs on {sub}"
 
 
-def test_intake_report_equals_reference_sql(spark, data_dir):
-    """The counts of each branch file, stated over the records that the readers give."""
-    configure(spark)
-    folder = os.path.join(data_dir, "sf0.01")
+def _duck_with_records(spark, folder):
+    """The tables, and the records of all branch files as the readers give them."""
     con = _duck(folder)
     files = spark.read.parquet(f"{folder}/branch_uploads.parquet")
     columns = ["path", "Type AS voucher_type", "POS AS point_of_sale", "Number AS voucher_number",
@@ -139,6 +139,21 @@ def test_intake_report_equals_reference_sql(spark, data_dir):
     records = uploads.uploads.scan_csv(files).selectExpr(*columns).union(
         uploads.uploads.scan_workbooks(files).selectExpr(*columns)).toArrow()
     con.register("records", records)
+    return con
+
+
+def test_vouchers_across_sources_equal_reference_sql(spark, data_dir):
+    configure(spark)
+    folder = os.path.join(data_dir, "sf0.01")
+    want = _duck_with_records(spark, folder).execute(uploads.VOUCHERS_ACROSS_SOURCES_SQL).fetchall()
+    assert _bag(uploads.trace_vouchers_across_sources(spark, folder).collect()) == _bag(want)
+
+
+def test_intake_report_equals_reference_sql(spark, data_dir):
+    """The counts of each branch file, stated over the records that the readers give."""
+    configure(spark)
+    folder = os.path.join(data_dir, "sf0.01")
+    con = _duck_with_records(spark, folder)
     got = uploads.upload_intake_report(spark, folder).collect()
     assert _bag([r[:1] + r[2:] for r in got]) == _bag(con.execute(uploads.UPLOAD_INTAKE_COUNTS_SQL).fetchall())
     assert {r["state"] for r in got} == {"read", "partial", "unreadable"}

@@ -5,6 +5,8 @@ import subprocess
 import sys
 import tempfile
 
+from tallyspark.session import configure
+
 # A session of its own, as the checkpoint folder is fixed when a session starts.  viewfs is
 # a file system that only Hadoop sees, mounted on a folder made for the test.
 SCRIPT = """
@@ -42,3 +44,33 @@ def test_shared_folder_that_is_not_mounted():
 
 def test_private_folder_in_local_mode():
     assert _folder_used().startswith("file:")
+
+
+def test_readers_find_the_last_complete_report(spark, tmp_path):
+    from tallyspark.sources.publication import Publication
+
+    configure(spark)
+    place = Publication(spark, f"{tmp_path}/reports of the month")
+    assert place.current() is None
+    first, second, third = (place.new_folder() for _ in range(3))
+    spark.range(3).write.parquet(first)
+    place.publish(first, "january")
+    spark.range(5).write.parquet(second)
+    assert (place.current().label, spark.read.parquet(place.current().path).count()) == ("january", 3)
+    place.publish(second, "february")
+    spark.range(7).write.parquet(third)  # a run that stops before it publishes
+    again = Publication(spark, place.place)
+    assert (again.current().number, again.current().label, spark.read.parquet(again.current().path).count()) == (2, "february", 5)
+    again.publish(first, "january")
+    assert place.current().path == first
+
+
+def test_published_sections_are_those_of_the_last_complete_run(spark, data_dir):
+    from tallyspark.plans import sales_authority
+
+    configure(spark)
+    found = {(r["run"], r["section"]): (r["shown_run"], r["rows"]) for r in sales_authority.publish_report(
+        spark, f"{data_dir}/sf0.001").collect()}
+    whole = {r["section"]: r["rows"] for r in sales_authority.write_report(spark, f"{data_dir}/sf0.001").collect()}
+    assert len(found) == 18 and {found[1, name][0] for name in whole} == {1}
+    assert all(found[run, name] == (2, rows) for run in (2, 3) for name, rows in whole.items())

@@ -179,3 +179,39 @@ def test_a_large_sheet_is_read_as_a_stream():
     assert sum(1 for _ in book.rows(book.sheets[0][1])) == 100_003
     assert tracemalloc.get_traced_memory()[1] < 5_000_000
     tracemalloc.stop()
+
+
+def test_any_header_can_be_stored(spark):
+    configure(spark)
+    # Made-up upload files for the test: names that are taken, quoted oddly or differ in case only.
+    files = _files(spark, [("u/a.csv", b"path,row_no,a`b,Amount,\n1,2,3,4,5\n"), ("u/b.csv", b"amount;PATH;Amount;Amount\n6;7;8;9\n")])
+    rows = uploads.scan_csv(files)
+    target = os.path.join(tempfile.mkdtemp(prefix="csv-"), "rows")
+    rows.write.parquet(target)
+    back = spark.read.parquet(target)
+    assert back.columns == rows.columns == ["path", "row_no", "path.1", "row_no.1", "a`b", "Amount", "Unnamed: 4", "amount.2", "PATH.2", "Amount.1"]
+    assert {r["path"]: tuple(r)[1:] for r in back.collect()} == {
+        "u/a.csv": (2, "1", "2", "3", "4", "5", None, None, None), "u/b.csv": (2, None, None, None, "8", None, "6", "7", "9")}
+
+
+def test_a_large_csv_file_is_read_in_ranges(spark):
+    configure(spark)
+    # A made-up file for the test, with line breaks and delimiters inside quotes and blank lines between.
+    lines = ["﻿Type;Text;Text"]
+    for i in range(3000):
+        lines.append(f'{i};"línea {i}\r\n""cortada""; dos\n";{"NA" if i % 3 else "x"}')
+        lines += [""] * (i % 50 == 0)
+    content = "\r\n".join(lines).encode()
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "large.csv")
+    with open(path, "wb") as out:
+        out.write(content)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        rows = uploads.scan_large_csv(spark, path)
+        assert spark.read.text(path, lineSep="\n").rdd.getNumPartitions() > 5
+        found = sorted(tuple(r)[1:] for r in rows.select("path", "row_no", "Type", "Text", F.coalesce("`Text.1`", F.lit("-"))).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    whole = uploads.scan_csv(_files(spark, [("a.csv", content)]))
+    assert found == sorted(tuple(r)[1:] for r in whole.select("path", "row_no", "Type", "Text", F.coalesce("`Text.1`", F.lit("-"))).collect())
+    assert len(found) == 3000
