@@ -5,15 +5,18 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.S)
+_OPEN_COMMENT = re.compile(r"<[!?].*", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -23,6 +26,8 @@ _UNSEEN = frozenset("head script style template noscript title iframe noframes n
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote".split())
 _BLOCKS = _PARAGRAPHS | frozenset("address article aside body center dd details dialog div dt fieldset figcaption figure "
                                   "footer form header hgroup hr html legend li main menu nav section summary caption".split())
+_MOST_SPANNED = 100  # columns or rows of a table that one cell may take
+
 # An opening tag closes the open elements named here, up to the one that bounds the search.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -34,18 +39,27 @@ _CLOSES = {
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "start", "children")
+    """``hidden`` elements take no part with all they hold; ``visible`` holds until a child sets it anew."""
+
+    __slots__ = ("tag", "hidden", "visible", "start", "columns", "rows", "children")
 
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1):
-        self.tag, self.hidden, self.start = tag, hidden, start
+    def __init__(self, tag: str, hidden: bool = False, visible: bool | None = None, start: int = 1, columns: int = 1, rows: int = 1):
+        self.tag, self.hidden, self.visible, self.start, self.columns, self.rows = tag, hidden, visible, start, columns, rows
         self.children: list[Element | str] = []
 
 
 def _opened(tag: str, attributes: str) -> Element:
     found = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-    hidden = tag in _UNSEEN or "hidden" in found or bool(_INVISIBLE.search(found.get("style", "")))
-    start = found.get("start", "1") if tag == "ol" else "1"
-    return Element(tag, hidden, int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1)
+    style = found.get("style", "")
+    hidden = tag in _UNSEEN or "hidden" in found or bool(_NOT_SHOWN.search(style))
+    visibility = _VISIBILITY.findall(style)
+
+    def number(name: str, default: int = 1) -> int:
+        value = found.get(name, "")
+        return int(value) if re.fullmatch(r"-?[0-9]{1,9}", value) else default
+
+    return Element(tag, hidden, visibility[-1].lower() == "visible" if visibility else None, number("start"),
+                   min(max(number("colspan"), 1), _MOST_SPANNED), min(max(number("rowspan"), 1), _MOST_SPANNED))
 
 
 def build_tree(source: str) -> Element:
@@ -58,15 +72,17 @@ def build_tree(source: str) -> Element:
             open_count[element.tag] -= 1
         del stack[depth:]
 
+    last_end = source.rfind(">")
     while at < len(source):
-        token = _TOKEN.search(source, at)
+        # Behind the last '>' there is only text, unless a comment is left open.
+        token = (_TOKEN if at <= last_end else _OPEN_COMMENT).search(source, at)
         text = source[at:token.start() if token else len(source)]
         if text:
             stack[-1].children.append(html.unescape(text))
         if not token:
             break
         at = token.end()
-        closing, tag = token[1], (token[2] or "").lower()
+        closing, tag = (token[1], (token[2] or "").lower()) if token.re is _TOKEN else ("", "")
         if not tag or tag == "html":
             continue
         if closing:
@@ -122,24 +138,74 @@ class _Flow:
             self.space = plain.endswith(" ")
 
 
-def _aligned(rows: list[list[str]], widest: int) -> list[str]:
-    """Cells of a column below each other; longer ones than ``widest`` are not padded for."""
-    widths: dict[int, int] = {}
+class _Cell(NamedTuple):
+    text: str
+    columns: int
+    rows: int
+
+
+def _placed(rows: list[list[_Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """(column, columns taken, lines) of every cell, beside the cells of earlier rows that reach down."""
+    taken: dict[int, int] = {}  # rows that a column is still taken for
+    placed = []
     for row in rows:
-        for i, cell in enumerate(row):
-            if len(cell) <= widest:
-                widths[i] = max(widths.get(i, 0), len(cell))
-    return ["  ".join(cell.ljust(widths.get(i, 0)) for i, cell in enumerate(row)).rstrip() for row in rows]
+        column, cells, reaching = 0, [], {}
+        for cell in row:
+            while taken.get(column):
+                column += 1
+            cells.append((column, cell.columns, [line for line in cell.text.split("\n") if line.strip()]))
+            if cell.rows > 1:
+                reaching.update(dict.fromkeys(range(column, column + cell.columns), cell.rows))
+            column += cell.columns
+        taken = {c: n - 1 for c, n in (taken | reaching).items() if n > 1}
+        placed.append(cells)
+    return placed
+
+
+def _aligned(rows: list[list[_Cell]], widest: int) -> list[str]:
+    """The lines of a table, cells of a column below each other.
+
+    A cell that stands alone in its row keeps its blank lines.  Lines longer than ``widest``
+    are not padded for.
+    """
+    placed = _placed(rows)
+    widths: dict[int, int] = {}
+    for spanning in (False, True):
+        for column, columns, lines in (cell for cells in placed for cell in cells if (cell[1] > 1) == spanning):
+            need = max((len(line) for line in lines if len(line) <= widest), default=0)
+            have = sum(widths.get(c, 0) + 2 for c in range(column, column + columns)) - 2
+            if need > have:
+                last = column + columns - 1
+                widths[last] = widths.get(last, 0) + need - max(have, 0)
+    starts, at = {}, 0
+    for column in range(max((c + n for cells in placed for c, n, _ in cells), default=0)):
+        starts[column] = at
+        at += widths.get(column, 0) + 2
+    out = []
+    for row, cells in zip(rows, placed):
+        filled = [cell for cell in cells if cell[2]]
+        if len(filled) == 1 and filled[0][0] == 0:
+            out += next(cell.text for cell in row if cell.text.strip()).split("\n")
+            continue
+        for i in range(max((len(lines) for _, _, lines in filled), default=0)):
+            line = ""
+            for column, _, lines in filled:
+                if i < len(lines):
+                    line = (line + "  " if line else "").ljust(starts[column]) + lines[i]
+            out.append(line)
+    return out
 
 
 def render(root: Element, widest: int = 40) -> str:
     """All visible text: paragraphs apart, list items marked, table cells aligned."""
     flows, tables, lists = [_Flow()], [], []
-    pre, work = 0, [(root, False)]
+    pre, seen, work = 0, [True], [(root, False)]
     while work:
         node, leaving = work.pop()
         flow = flows[-1]
         if isinstance(node, str):
+            if not seen[-1]:
+                continue
             if pre:
                 flow.write(node) if node.strip("\n") else flow.feed(1)
             else:
@@ -149,6 +215,7 @@ def render(root: Element, widest: int = 40) -> str:
         if node.hidden:
             continue
         if not leaving:
+            visible = seen[-1] if node.visible is None else node.visible
             if tag == "br":
                 flow.breaks, flow.space = flow.breaks + 1, False
                 continue
@@ -158,7 +225,8 @@ def render(root: Element, widest: int = 40) -> str:
                 lists.append([tag, node.start])
             elif tag == "li":
                 kind = lists[-1] if lists else ["ul", 1]
-                flow.prefix = "  " * max(len(lists) - 1, 0) + (f"{kind[1]}. " if kind[0] == "ol" else "- ")
+                if visible:
+                    flow.prefix = "  " * max(len(lists) - 1, 0) + (f"{kind[1]}. " if kind[0] == "ol" else "- ")
                 kind[1] += 1
             elif tag == "table":
                 tables.append([])
@@ -167,24 +235,25 @@ def render(root: Element, widest: int = 40) -> str:
             elif tag in ("td", "th") and tables:
                 flows.append(_Flow())
             pre += tag == "pre"
+            seen.append(visible)
             work.append((node, True))
             work.extend((child, False) for child in reversed(node.children))
             continue
         pre -= tag == "pre"
+        seen.pop()
         if tag in ("ul", "ol"):
             lists.pop()
         elif tag == "li":
             flow.prefix = ""  # an empty item marks nothing that follows
         elif tag in ("td", "th") and tables:
-            cell = _SPACE.sub(" ", "".join(flows.pop().parts)).strip()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(cell)
+            tables[-1][-1].append(_Cell("".join(flows.pop().parts), node.columns, node.rows))
         elif tag == "table":
             for line in _aligned(tables.pop(), widest):
                 if line:
                     flow.write(line)
-                    flow.feed(1)
+                flow.feed(1 if line else 2)
         if tag in _BLOCKS:
             flows[-1].feed(2 if tag in _PARAGRAPHS and not (tag in ("ul", "ol") and lists) else 1)
     return "".join(flows[0].parts)

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -391,6 +392,26 @@ def test_broken_pages(page, text):
     assert page_text.page_text(page) == text
 
 
+@pytest.mark.parametrize("page, lines", [
+    ("<table><tr><td><h2>Head</h2><p>One.<p>Two.<ul><li>a<li>b</ul></table>", ["Head", "", "One.", "", "Two.", "", "- a", "- b"]),
+    ("<table><tr><td>x<td colspan=2>wide cell<td>z<tr><td>1<td>2<td>3<td>4</table>", ["x  wide cell  z", "1  2  3       4"]),
+    ("<table><tr><td rowspan=2>both<td>1<tr><td>2</table>", ["both  1", "      2"]),
+    ("<table><tr><td><p>a<p>b<td>c</table>", ["a  c", "b"]),
+    ("<div style='visibility:hidden'>no<p style='visibility: visible'>yes</p>no<li>no</div>end", ["yes", "", "end"]),
+    ("<div style='display:none'>no<p style='visibility:visible'>no</p></div>end", ["end"]),
+    ("<p title=\"open>a</p><p>b", ["a", "", "b"])])
+def test_cells_spans_and_visibility(page, lines):
+    assert page_text.page_text(page).split("\n") == lines
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '", '<a "', "<!", "<a b=", "<td colspan=1000 rowspan=1000>", "</a", "<li>"])
+def test_long_broken_pages_take_linear_time(part):
+    started = time.perf_counter()
+    page_text.page_text(part * (1_000_000 // len(part)))
+    page_text.page_text(part * (500_000 // len(part)) + '">')
+    assert time.perf_counter() - started < 30
+
+
 def test_pages_keep_null(session):
     pages = session.createDataFrame([(1, None), (None, "<p>x"), (2, "")], "page_id long, html string")
     assert {(r["page_id"], r["text"]) for r in page_text.extract_pages(pages).collect()} == {(1, None), (None, "x"), (2, "")}
