@@ -34,22 +34,21 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 5, doc_id: str = "doc_
     a null site counts for no line, but its documents are cleaned like others.  Repeated
     rows are all returned.
     """
-    body = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"),
-                       F.xxhash64(F.col(site)).alias("site_hash"), F.col(site).isNull().alias("no_site"))
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\v ")))
+    lines_of = F.split(F.col(text).cast("string"), "\n")
+    body = docs.select(F.col(doc_id).alias("doc_id"), lines_of.alias("lines"), F.xxhash64(text).alias("body"),
+                       F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"))
+    trimmed = F.transform("lines", lambda line: F.btrim(line, F.lit(" \t\r\f\v ")))
     keys = F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
-    lines = body.select(F.xxhash64("text").alias("body"), F.when(~F.col("no_site"), F.col("site_hash")).alias("site"),
-                        F.explode(keys).alias("line")).where("line is not null")
+    lines = body.select("body", "site", F.posexplode(keys).alias("place", "line")).where("line is not null")
     boilerplate = shared_lines(lines.select("line", "site"), min_sites)
-    removed = lines.select("body", "line").distinct().join(boilerplate, "line").groupBy("body").agg(
-        F.collect_set("line").alias("removed"))
-
-    found = body.withColumn("body", F.xxhash64("text")).join(removed, "body", "left")
-    kept = F.filter(F.arrays_zip(F.split("text", "\n").alias("line"), keys.alias("key")),
-                    lambda x: x["key"].isNull() | ~F.array_contains("removed", x["key"]))
-    cleaned = found.withColumn("kept", F.when(F.col("removed").isNotNull(), kept["line"]))
-    count = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
-    count = F.when(F.col("text").isNull(), 0).otherwise(count)
-    return cleaned.select(
-        "doc_id", F.coalesce(F.array_join("kept", "\n"), F.col("text")).alias("text"), count.alias("n_lines"),
-        F.when(F.col("kept").isNull(), 0).otherwise(count - F.size("kept")).alias("n_removed"))
+    removed = lines.select("body", "place", "line").distinct().join(boilerplate, "line").groupBy("body").agg(
+        F.sort_array(F.collect_list("place")).alias("removed"))
+
+    # What is left are the stretches between removed lines, so a text is cut once for each.
+    found = body.join(removed, "body", "left").withColumn("ends", F.concat(F.array(F.lit(-1)), "removed", F.array(F.size("lines"))))
+    stretches = F.transform(F.sequence(F.lit(0), F.size("removed")), lambda i: F.slice(
+        "lines", F.get("ends", i) + 2, F.get("ends", i + 1) - F.get("ends", i) - 1))
+    kept = F.when(F.col("removed").isNotNull(), F.flatten(stretches)).otherwise(F.col("lines"))
+    return found.select(
+        "doc_id", F.array_join(kept, "\n").alias("text"), F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("n_lines"),
+        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).alias("n_removed"))

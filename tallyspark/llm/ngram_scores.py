@@ -7,12 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.rows import row_key
 from tallyspark.llm.words import find_words, mix, text_slices
-from tallyspark.session import ensure_checkpoint_dir
+from tallyspark.session import written
 
 _ORDER_SEEDS = mix(np.arange(1, 65, dtype=np.uint64))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -72,16 +73,54 @@ def _unpacked(data: bytes, kind=np.uint64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def _counted(block: pa.Table, order: int, parts: int) -> pa.Table:
-    """One row for each part of the hash range that the block has grams in: the grams and their counts."""
-    grams = _Grams(block["text"], order)
+def _by_part(grams: _Grams, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of the hash range that a block has grams in, and where each one's begin."""
     part = ((grams.keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-    keys = [_packed(np.diff(x, prepend=np.uint64(0))) for x in np.split(grams.keys, first[1:])]
-    counts = [_packed(x) for x in np.split(grams.counts, first[1:])]
-    return pa.table({"block": pa.array([block["block"][0].as_py()] * len(first), pa.int64()),
-                     "part": pa.array(part[first]), "grams": pa.array(keys, pa.binary()),
-                     "counts": pa.array(counts, pa.binary())})
+    return part[first], first
+
+
+def _fingerprinted(block: pa.Table, order: int, parts: int, bits: int) -> pa.Table:
+    """The first ``bits`` of all the block's grams, a row for each part."""
+    grams = _Grams(block["text"], order)
+    part, first = _by_part(grams, parts)
+    short = [_packed(np.diff(x >> np.uint64(64 - bits), prepend=np.uint64(0))) for x in np.split(grams.keys, first[1:])]
+    return pa.table({"block": pa.array([block["block"][0].as_py()] * len(first), pa.int64()), "part": pa.array(part),
+                     "grams": pa.array(short, pa.binary())})
+
+
+def _met(part: pa.Table) -> pa.Table:
+    """For each block, which of its grams another block may have too, as a bit for each."""
+    keys = [np.cumsum(_unpacked(x.as_py())) for x in part["grams"]]
+    every = np.concatenate([np.unique(k) for k in keys])
+    values, blocks = np.unique(every, return_counts=True)
+    several = values[blocks > 1]
+    return pa.table({"block": part["block"], "part": part["part"],
+                     "met": pa.array([np.packbits(np.isin(k, several)).tobytes() for k in keys], pa.binary())})
+
+
+def _flags(met: pa.Table, first: np.ndarray, count: int) -> np.ndarray:
+    """The bits of ``_met`` for all grams of a block."""
+    rows = met.sort_by("part")["met"].to_pylist()
+    sizes = np.diff(np.r_[first, count])
+    return np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(rows, sizes)]).astype(bool)
+
+
+def _counted(block: pa.Table, met: pa.Table, order: int, parts: int) -> pa.Table:
+    """The full hashes and the counts of the grams that other blocks may have, a row for each part."""
+    if not block.num_rows:
+        return _NO_COUNTS
+    grams = _Grams(block["text"], order)
+    part, first = _by_part(grams, parts)
+    flags = _flags(met, first, len(grams.keys))
+    keys = [_packed(np.diff(x[f], prepend=np.uint64(0))) for x, f in zip(np.split(grams.keys, first[1:]), np.split(flags, first[1:]))]
+    counts = [_packed(x[f]) for x, f in zip(np.split(grams.counts, first[1:]), np.split(flags, first[1:]))]
+    return pa.table({"block": pa.array([block["block"][0].as_py()] * len(first), pa.int64()), "part": pa.array(part),
+                     "grams": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary())})
+
+
+_NO_COUNTS = pa.table({"block": pa.array([], pa.int64()), "part": pa.array([], pa.int64()),
+                       "grams": pa.array([], pa.binary()), "counts": pa.array([], pa.binary())})
 
 
 def _summed(part: pa.Table) -> pa.Table:
@@ -90,24 +129,27 @@ def _summed(part: pa.Table) -> pa.Table:
     counts = np.concatenate([_unpacked(x.as_py(), np.int64) for x in part["counts"]])
     every = np.concatenate(keys)
     order = np.argsort(every)
-    first = np.flatnonzero(np.r_[True, every[order][1:] != every[order][:-1]])
+    first = np.flatnonzero(np.r_[True, every[order][1:] != every[order][:-1]][:len(every)])
     sizes = np.diff(np.r_[first, len(every)])
     total = np.empty(len(every), np.int64)
-    total[order] = np.repeat(np.add.reduceat(counts[order], first), sizes)
+    if len(every):
+        total[order] = np.repeat(np.add.reduceat(counts[order], first), sizes)
     ends = np.cumsum([len(k) for k in keys])[:-1]
     return pa.table({"block": part["block"], "part": part["part"],
                      "totals": pa.array([_packed(x) for x in np.split(total, ends)], pa.binary())})
 
 
-def _scored(block: pa.Table, totals: pa.Table, order: int, backoff: float) -> pa.Table:
+def _scored(block: pa.Table, found: pa.Table, order: int, backoff: float, parts: int) -> pa.Table:
     """Scores of a block's documents from the counts of all their n-grams."""
     grams = _Grams(block["text"], order)
     texts = block.num_rows
     words = np.bincount(grams.text, minlength=texts)
     log_score = np.zeros(texts)
     if len(grams.text):
-        parts = [x.as_py() for x in totals.sort_by("part")["totals"]]
-        total = np.concatenate([_unpacked(x, np.int64) for x in parts])
+        totals = found.filter(pc.is_valid(found["totals"])).sort_by("part")["totals"].to_pylist()
+        flags = _flags(found.filter(pc.is_valid(found["met"])), _by_part(grams, parts)[1], len(grams.keys))
+        total = grams.counts.copy()
+        total[flags] = np.concatenate([_unpacked(x, np.int64) for x in totals])
         others = [np.where(place >= 0, total[place] - own, 0) for place, own in zip(grams.places, grams.own)]
         context = [others[0], *[np.r_[0, x[:-1]] for x in others[1:]]]
         unseen = math.log(backoff) * order - np.log(np.maximum(others[0], 1))
@@ -131,10 +173,11 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_
     the factor ``backoff``.  A document's own occurrences are left out.  A word that no
     other document has scores as one occurrence in the corpus, after every shortening.
 
-    Documents are dealt by hash into blocks of about ``block_bytes`` of text.  A block
-    sends each of its n-grams once, with its count, to the part of the count table that
-    holds the gram's hash; the parts add up the counts and join them back to the blocks,
-    where every document sums its words' logarithms.  So a frequent n-gram costs one row a
+    Documents are dealt by hash into blocks of about ``block_bytes`` of text.  Most n-grams
+    occur in one block only.  So a block first sends short fingerprints of its n-grams, to
+    learn which of them other blocks may have.  Those it sends once, with their counts, to
+    the part of the count table that holds the gram's hash; the parts add up the counts and
+    join them back to the blocks, where every document sums its words' logarithms.  So a frequent n-gram costs one row a
     block, and no part is larger than others.  N-grams are told apart by
     64-bit hashes, and one counts as found only where its first n-1 words are found too.
 
@@ -142,16 +185,20 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_
     words).  Null texts have no words; repeated rows count as documents of their own; an
     empty table gives an empty result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"),
                        row_key(doc_id, text).alias("key"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, parts = size // block_bytes + 1, size // (2 * block_bytes) + 1
     dealt = rows.select("doc_id", "text", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).alias("block"))
-    counts = dealt.groupBy("block").applyInArrow(
-        lambda block: _counted(block, order, parts), "block long, part long, grams binary, counts binary")
+    bits = min(64, size.bit_length() + 4)  # as few chance matches at every size
+    met = dealt.groupBy("block").applyInArrow(
+        lambda block: _fingerprinted(block, order, parts, bits), "block long, part long, grams binary")
+    met = written(met.groupBy("part").applyInArrow(_met, "block long, part long, met binary"), "ngram-scores")
+    counts = dealt.groupBy("block").cogroup(met.groupBy("block")).applyInArrow(
+        lambda block, found: _counted(block, found, order, parts), "block long, part long, grams binary, counts binary")
     totals = counts.groupBy("part").applyInArrow(_summed, "block long, part long, totals binary")
+    totals = totals.unionByName(met, allowMissingColumns=True)
     kind = rows.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        lambda block, found: _scored(block, found, order, backoff),
+        lambda block, found: _scored(block, found, order, backoff, parts),
         f"doc_id {kind}, n_words long, log_score double, mean_log_score double")

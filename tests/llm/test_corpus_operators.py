@@ -116,6 +116,16 @@ def test_shared_lines_are_removed(session):
         assert (found[i]["n_lines"], found[i]["n_removed"]) == (len(every), len(every) - len(kept))
 
 
+def test_long_texts_of_shared_lines(session):
+    text = "\n".join(f"line {i % 40_000}" if i % 5 else f"own {i}" for i in range(100_000))
+    docs = table(session, [text] * 5, sources=list("abcde"), ids=range(5)).union(table(session, [text + "\nend", "one"], ids=[5, 6]))
+    started = time.perf_counter()
+    found = {r["doc_id"]: r for r in lines.remove_shared_lines(docs, min_sites=5).collect()}
+    assert time.perf_counter() - started < 60
+    assert [(found[i]["n_removed"], found[i]["text"]) for i in (0, 5, 6)] == [(100_000, ""), (100_000, "end"), (0, "one")]
+    assert lines.remove_shared_lines(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_shards_hold_equal_bytes_and_gapless_slots(session, hot):
     rng = random.Random(5)
@@ -240,8 +250,9 @@ def test_backoff_scores_need_the_context_of_an_ngram():
     grams = ngram_scores._Grams(block["text"], 3)
     counts = grams.counts.copy()
     counts[grams.places[3][2]] += 1  # as if another trigram had the same hash
-    totals = pa.table({"part": [0], "totals": [ngram_scores._packed(counts)]})
-    scores = ngram_scores._scored(block, totals, 3, 0.4)["mean_log_score"].to_pylist()
+    every = np.packbits(np.ones(len(counts), bool)).tobytes()  # all n-grams may be in other blocks
+    found = pa.table({"part": [0, 0], "totals": [ngram_scores._packed(counts), None], "met": [None, every]})
+    scores = ngram_scores._scored(block, found, 3, 0.4, 1)["mean_log_score"].to_pylist()
     assert scores == pytest.approx([3 * math.log(0.4), 3 * math.log(0.4) - math.log(3)])
 
 
