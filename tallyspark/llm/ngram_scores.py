@@ -92,11 +92,16 @@ def _fingerprinted(block: pa.Table, order: int, parts: int, bits: int) -> pa.Tab
 def _met(part: pa.Table) -> pa.Table:
     """For each block, which of its grams another block may have too, as a bit for each."""
     keys = [np.cumsum(_unpacked(x.as_py())) for x in part["grams"]]
-    every = np.concatenate([np.unique(k) for k in keys])
-    values, blocks = np.unique(every, return_counts=True)
-    several = values[blocks > 1]
+    every, owner = np.concatenate(keys), np.repeat(np.arange(len(keys), dtype=np.int32), [len(k) for k in keys])
+    order = np.argsort(every, kind="stable")  # so a gram's blocks ascend
+    every, owner = every[order], owner[order]
+    first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
+    end = np.r_[first[1:], len(every)]
+    met = np.empty(len(every), bool)
+    met[order] = np.repeat(owner[first] != owner[end - 1], end - first)
+    ends = np.cumsum([len(k) for k in keys])[:-1]
     return pa.table({"block": part["block"], "part": part["part"],
-                     "met": pa.array([np.packbits(np.isin(k, several)).tobytes() for k in keys], pa.binary())})
+                     "met": pa.array([np.packbits(x).tobytes() for x in np.split(met, ends)], pa.binary())})
 
 
 def _flags(met: pa.Table, first: np.ndarray, count: int) -> np.ndarray:
