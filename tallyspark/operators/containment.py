@@ -39,7 +39,8 @@ def _contained(outer: DataFrame, outer_text: str, inner: DataFrame, inner_text:
         .withColumn("__sub", F.substring(F.col(outer_text), F.col("__at"), F.col("__len")))
         .select(*exact, outer_text, "__sub")
     )
-    found = cands.join(inner_keys, [*exact, "__sub"]).where(F.length(outer_text) > F.length(inner_text))
+    # Spark takes the substrings for no larger than their texts and would broadcast them.
+    found = cands.join(inner_keys.hint("merge"), [*exact, "__sub"]).where(F.length(outer_text) > F.length(inner_text))
     return found.where(F.contains(F.col(outer_text), F.col(inner_text))).select(*exact, outer_text, inner_text)
 
 

@@ -30,6 +30,14 @@ def test_containment_equals_theta_join(spark):
     assert got == want
 
 
+def test_substrings_are_not_broadcast(spark):
+    texts = spark.range(100).selectExpr("concat('invoice ', id) AS t")
+    pairs = containment_pairs(texts, texts.withColumnRenamed("t", "u"), "t", "u")
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [__sub" in plan
+    assert "BroadcastHashJoin [__sub" not in plan
+
+
 def _sequential(a_keys, b_keys):
     used, pairs = set(), []
     for i, ka in enumerate(a_keys):
