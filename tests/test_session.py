@@ -5,7 +5,9 @@ import subprocess
 import sys
 import tempfile
 
-from tallyspark.session import configure
+from pyspark.sql import functions as F
+
+from tallyspark.session import configure, written
 
 # A session of its own, as the checkpoint folder is fixed when a session starts.  viewfs is
 # a file system that only Hadoop sees, mounted on a folder made for the test.
@@ -74,3 +76,10 @@ def test_published_sections_are_those_of_the_last_complete_run(spark, data_dir):
     whole = {r["section"]: r["rows"] for r in sales_authority.write_report(spark, f"{data_dir}/sf0.001").collect()}
     assert len(found) == 18 and {found[1, name][0] for name in whole} == {1}
     assert all(found[run, name] == (2, rows) for run in (2, 3) for name, rows in whole.items())
+
+
+def test_written_table_of_many_rows_is_not_broadcast(spark):
+    configure(spark)
+    hashes = written(spark.range(400_000).select(F.xxhash64("id").alias("k")), "test")
+    plan = hashes.join(hashes.withColumn("v", F.lit(1)), "k")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
