@@ -3,8 +3,8 @@
 A sheet holds at most ``MAX_SHEET_ROWS`` data rows; longer sections continue on
 sheets named with ' 2', ' 3' and so on.  Each sheet part is rendered by its own
 task from at most that many rows, and written to the shared folder; one small
-task per workbook then streams its parts into the zip container.  No task holds
-more than one sheet's rows, whatever the size of a group.
+task per workbook then streams its parts into the zip container.  Rows are rendered
+as they arrive, so no task holds a sheet in memory.
 
 Cells are inline strings or numbers; in sheets marked for highlighting, the
 cells of columns named '*_A' and '*_B' are filled light yellow.  Part files must
@@ -16,14 +16,19 @@ from __future__ import annotations
 import os
 import shutil
 import zipfile
+from itertools import groupby
+from operator import itemgetter
 from typing import Iterator, Sequence
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tallyspark.operators.ordering import ordinal_within_group
+from tallyspark.session import written
 
 MAX_SHEET_ROWS = 1_048_575
 MAX_SHEET_NAME = 31
@@ -73,22 +78,21 @@ def sheet_name(base: str, chunk: int) -> str:
 
 
 def _part_writer(staging: str, columns: list[str], titles: dict[str, str], highlight: set[str]):
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        group, section, chunk = pdf["__group"].iloc[0], pdf["__section"].iloc[0], int(pdf["__chunk"].iloc[0])
-        pdf = pdf.sort_values("__pos")
-        folder = os.path.join(_local(staging), str(group))
-        os.makedirs(folder, exist_ok=True)
-        path = os.path.join(folder, f"{section}-{chunk}.xml")
-        values = pdf[columns].astype(object).where(pdf[columns].notna(), None)
-        with open(path + ".part", "w", encoding="utf-8") as fh:
-            for line in render_rows(columns, values.itertuples(index=False, name=None),
-                                    section in highlight):
-                fh.write(line)
-        os.replace(path + ".part", path)
-        return pd.DataFrame({
-            "group": [group], "section": [section], "chunk": [chunk],
-            "sheet": [sheet_name(titles[section], chunk)], "rows": [len(pdf)], "part": [path],
-        })
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        # Rows come sheet by sheet and in order, so each is written as it arrives.
+        for (group, section, chunk), sheet in groupby(rows, key=itemgetter(0, 1, 2)):
+            folder = os.path.join(_local(staging), str(group))
+            os.makedirs(folder, exist_ok=True)
+            path = os.path.join(folder, f"{section}-{chunk}.xml")
+            with open(path + ".part", "w", encoding="utf-8") as fh:
+                for n, line in enumerate(render_rows(columns, (row[3:] for row in sheet), section in highlight)):
+                    fh.write(line)
+            os.replace(path + ".part", path)
+            yield pa.RecordBatch.from_pydict({
+                "group": pa.array([group], pa.string()), "section": [section], "chunk": [chunk],
+                "sheet": [sheet_name(titles[section], chunk)], "rows": [n], "part": [path],
+            })
 
     return write
 
@@ -146,9 +150,14 @@ def write_workbooks(rows: DataFrame, group_col: str, section_col: str, order_col
     numbered = ordinal_within_group(keyed, "__gs", "__ord", out="__pos").withColumn(
         "__chunk", ((F.col("__pos") - 1) / MAX_SHEET_ROWS).cast("long"))
     part_schema = "group string, section string, chunk long, sheet string, rows long, part string"
-    parts = numbered.drop("__gs", "__ord").groupBy("__group", "__section", "__chunk").applyInPandas(
-        _part_writer(staging, columns, titles, highlight), part_schema)
-    groups = rows.select(F.col(group_col).alias("group")).distinct()
+    # Moments are written as the session's local time.
+    values = [F.col(c).cast("timestamp_ntz").alias(c) if isinstance(rows.schema[c].dataType, TimestampType) else F.col(c)
+              for c in columns]
+    sheet = [F.col("__group").cast("string").alias("__group"), "__section", "__chunk"]
+    sorted_rows = numbered.repartition("__group", "__section", "__chunk").sortWithinPartitions(
+        "__group", "__section", "__chunk", "__pos").select(*sheet, *values)
+    parts = written(sorted_rows.mapInArrow(_part_writer(staging, columns, titles, highlight), part_schema), "workbook-parts")
+    groups = parts.select("group").distinct()
     every = groups.withColumn("section", F.explode(F.array(*[F.lit(s) for s in order])))
     empty = every.join(parts.select("group", "section"), ["group", "section"], "left_anti").select(
         "group", "section", F.lit(0).cast("long").alias("chunk"),

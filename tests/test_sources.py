@@ -5,11 +5,12 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallyspark.session import configure
 from tallyspark.sources import uploads
-from tallyspark.sources.workbook_writer import write_workbooks
+from tallyspark.sources.workbook_writer import _part_writer, write_workbooks
 
 
 def _files(spark, items):
@@ -133,6 +134,24 @@ def test_workbook_round_trip(spark):
     assert 's="1"' in diff_sheet  # the amount_A cell of the differences sheet is filled
 
 
+def test_sheet_rows_are_written_as_they_arrive(tmp_path):
+    sizes = []
+
+    def batches():
+        for start in range(0, 5000, 1000):
+            part = tmp_path / "A" / "m-0.xml.part"
+            sizes.append(part.stat().st_size if part.exists() else 0)
+            yield pa.RecordBatch.from_pydict({
+                "__group": ["A"] * 1000, "__section": ["m"] * 1000, "__chunk": [0] * 1000,
+                "n": [None, *range(start + 1, start + 1000)]})
+
+    sheet, = _part_writer(str(tmp_path), ["n"], {"m": "Matches"}, set())(batches())
+    assert sheet.to_pylist() == [{"group": "A", "section": "m", "chunk": 0, "sheet": "Matches", "rows": 5000,
+                                  "part": str(tmp_path / "A" / "m-0.xml")}]
+    assert sizes == sorted(set(sizes))
+    assert (tmp_path / "A" / "m-0.xml").read_text().endswith('<row r="5001"><c r="A5001"><v>4999</v></c></row>')
+
+
 def _typed_book(date1904=False, rows=""):
     """A made-up workbook with shared texts, numbers, dates, truth values, an error and a formula."""
     ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
