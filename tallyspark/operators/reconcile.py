@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,12 +103,24 @@ class Reconciliation:
     """
 
     def __init__(self, rows: DataFrame, keys: list[str], compares: list[str],
-                 value_columns: dict[str, tuple[str, str]]):
+                 value_columns: dict[str, tuple[str, str]],
+                 match_again: Callable[[Column], Reconciliation] | None = None):
         self._rows = rows
+        self._match_again = match_again
         self.keys = keys
         self.compares = compares
         self.value_columns = value_columns
 
+    def with_a_rows(self, condition: Column) -> Reconciliation:
+        """The reconciliation of only those A rows that meet ``condition`` with all of B.
+
+        It matches and compares anew, but reads the keys standardised before.  ``condition``
+        sees A's columns under their output names.  For exact keys only.
+        """
+        if self._match_again is None:
+            raise ValueError("a one-to-one match depends on all rows; reconcile the filtered rows instead")
+        return self._match_again(condition)
+
     @property
     def rows_with_flags(self) -> DataFrame:
         """All rows with the per-column difference flags (``__differs__<column>``)."""
@@ -325,13 +337,18 @@ def reconcile(
         side = side.withColumn(IN_B, F.lit(True))
         return side if match_blank_keys else _unmatchable_blanks(side, key_names, "b")
 
-    rows = _outer_join(written(keyed_a(a), "keyed"), written(keyed_b(b_al), "keyed"),
-                       key_names if match_blank_keys else [*key_names, _ALONE])
-    if not match_blank_keys:
-        rows = rows.drop(_ALONE)
-    rows = _add_differences(rows, compares, value_columns, day_first)
-    return _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
-                   value_columns)
+    a_side, b_side = written(keyed_a(a), "keyed"), written(keyed_b(b_al), "keyed")
+
+    def match(condition: Column | None = None) -> Reconciliation:
+        rows = _outer_join(a_side if condition is None else a_side.filter(condition), b_side,
+                           key_names if match_blank_keys else [*key_names, _ALONE])
+        if not match_blank_keys:
+            rows = rows.drop(_ALONE)
+        rows = _add_differences(rows, compares, value_columns, day_first)
+        return _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
+                       value_columns, match)
+
+    return match()
 
 
 def _outer_join(a_side: DataFrame, b_side: DataFrame, names: list[str]) -> DataFrame:
@@ -360,7 +377,7 @@ def _unmatchable_blanks(side: DataFrame, key_names: list[str], tag: str) -> Data
 
 
 def _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
-            value_columns) -> Reconciliation:
+            value_columns, match_again=None) -> Reconciliation:
     key_names = [k.a for k in keys]
     status = (F.when(_both_present(), F.lit(BOTH)).when(F.col(IN_A).isNotNull(), F.lit(LEFT))
               .otherwise(F.lit(RIGHT)))
@@ -376,7 +393,7 @@ def _finish(rows, keys, a_names, b_names, a_raw, b_raw, b_keep, compare_names,
     order += [b_raw[k] for k in key_names if k in b_raw]
     flags = [_FLAG + n for n in compare_names]
     rows = rows.select(*[F.col(quoted(c)) for c in order + ["diff_columns"] + flags + [IN_A, IN_B]])
-    return Reconciliation(rows, key_names, compare_names, value_columns)
+    return Reconciliation(rows, key_names, compare_names, value_columns, match_again)
 
 
 def _reconcile_approximate(a, b_al, keys, compares, a_names, b_names, a_raw, b_raw, b_keep,

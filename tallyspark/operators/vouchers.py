@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.staged import add_integer_texts
 from tallyspark.functions.text import as_text
-from tallyspark.functions.vouchers import padded_integer, readable_integer, type_code_text
+from tallyspark.functions.vouchers import padded_text, readable_integer, type_code_text
 from tallyspark.operators.joins import broadcast_if_small
 
 
@@ -44,10 +45,11 @@ def add_voucher_code(df: DataFrame, voucher_types: DataFrame, type_col: str, pos
     """
     letter = letter_out or "__voucher_letter_out"
     df = add_voucher_letter(df, voucher_types, type_col, letter)
+    pos, number = "__voucher_pos", "__voucher_number"
+    df = add_integer_texts(df, [(pos, F.col(pos_col)), (number, F.col(number_col))])
     df = df.withColumn(
-        out, F.concat(padded_integer(F.col(pos_col), 4), padded_integer(F.col(number_col), 8),
-                      F.col(letter))
-    )
+        out, F.concat(padded_text(F.col(pos), 4), padded_text(F.col(number), 8), F.col(letter))
+    ).drop(pos, number)
     return df if letter_out else df.drop(letter)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.staged import add_day, add_id_text, add_key_text
 from tallyspark.operators.reconcile import BOTH, LEFT, RIGHT, STATUS, ComparePair, KeyPair, reconcile
 from tallyspark.operators.vouchers import add_voucher_code
-from tallyspark.session import job, output_dir, progress_dir
+from tallyspark.session import job, output_dir, progress_dir, written
 from tallyspark.sources.publication import Publication
 from tallyspark.sources.sections import SECTION, read_section, section_counts, write_dataset, write_sections
 from tallyspark.sources.tables import read_table
@@ -274,15 +274,17 @@ def publish_report(spark: SparkSession, folder: str, cutoff: str = "2026-01-01")
     """Publish the report as it stood at ``cutoff``, then the one of all rows, and break off a third.
 
     After each run, a reader asks for the current report and counts its sections; the run
-    that breaks off changes nothing for readers.
+    that breaks off changes nothing for readers.  Every run matches, compares and writes
+    anew; voucher codes and keys depend on single rows and are worked out once for all runs.
     """
     place = Publication(spark, progress_dir(spark, "publish_report", folder))
-    a, b = sales_with_codes(spark, folder), authority(spark, folder)
-    runs = [a.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")), a, a]
+    a, b = written(sales_with_codes(spark, folder), "coded"), authority(spark, folder)
+    everything = reconciliation(spark, folder, a=a, b=b)
+    loaded = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    runs = [(a.where(loaded), everything.with_a_rows(loaded)), (a, everything), (a, everything)]
     seen = []
-    for run, side in enumerate(runs, start=1):
+    for run, (side, result) in enumerate(runs, start=1):
         path = place.new_folder()
-        result = reconciliation(spark, folder, a=side, b=b)
         if run < 3:
             _write_report_to(path, side, b, result)
             place.publish(path, str(run))

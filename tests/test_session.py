@@ -78,6 +78,30 @@ def test_published_sections_are_those_of_the_last_complete_run(spark, data_dir):
     assert all(found[run, name] == (2, rows) for run in (2, 3) for name, rows in whole.items())
 
 
+def test_publishing_standardises_each_side_once(spark, tmp_path, monkeypatch):
+    from tallyspark.operators import reconcile
+    from tallyspark.plans import sales_authority
+
+    # Vouchers made up for this test: the second one was loaded after the cutoff.
+    tables = {
+        "voucher_types": "SELECT '001' AS type_code, 'A' AS letter, 'invoice' AS description",
+        "sales_register": """SELECT id AS entry_id, '1 - invoice' AS voucher_type, '2,0' AS point_of_sale,
+            string(id) AS voucher_number, '20-1' AS customer_tax_id, '1,5' AS amount,
+            timestamp_ntz'2025-12-30' + make_dt_interval(int(id) * 2) AS loaded_at FROM range(2)""",
+        "tax_authority_records": """SELECT id AS record_id, concat('00020000000', id, 'A') AS voucher_code,
+            '201' AS counterpart_tax_id, string(id + 1.5) AS total FROM range(3)""",
+    }
+    for name, query in tables.items():
+        spark.sql(query).write.parquet(f"{tmp_path}/{name}.parquet")
+    sides, write = [], reconcile.written
+    monkeypatch.setattr(reconcile, "written", lambda df, job: sides.append(job) or write(df, job))
+    found = {(r["run"], r["section"]): r["rows"] for r in sales_authority.publish_report(spark, str(tmp_path)).collect()}
+    assert sides == ["keyed", "keyed"]
+    names = ["matches", "differences", "only_a", "only_b", "prepared_a", "prepared_b"]
+    assert [[found[run, name] for name in names] for run in (1, 2, 3)] == [
+        [1, 0, 0, 2, 1, 3], [2, 1, 0, 1, 2, 3], [2, 1, 0, 1, 2, 3]]
+
+
 def test_written_table_of_many_rows_is_not_broadcast(spark):
     configure(spark)
     hashes = written(spark.range(400_000).select(F.xxhash64("id").alias("k")), "test")
